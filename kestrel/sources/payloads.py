@@ -33,54 +33,47 @@ def parse_object(text: Column) -> Column:
     return F.from_json(text, "map<string,variant>")
 
 
-def _value(m: Column, key: str) -> Column:
-    return F.try_element_at(m, F.lit(key))
+def _cells(obj: Column, features: Sequence[str]) -> Column:
+    """Per feature, in order: has (key present), t (JSON type), raw (variant) and v (double if a JSON number).
 
+    Written once as a lambda over the feature names, so the per-value logic is
+    compiled once instead of once per feature.
+    """
+    names = F.array(*[F.lit(f) for f in features])
 
-def _type(v: Column) -> Column:
-    return F.schema_of_variant(v)
+    def cell(k: Column) -> Column:
+        raw = F.try_element_at(obj, k)
+        return F.struct(F.map_contains_key(obj, k).alias("has"), raw.alias("raw"), F.schema_of_variant(raw).alias("t"))
 
+    return F.transform(names, cell)
 
-def is_json_number(v: Column) -> Column:
-    t = _type(v)
-    return t.isin(*NUMBER_TYPES) | t.startswith("DECIMAL")
 
+def _with_number(cells: Column) -> Column:
+    def add(c: Column) -> Column:
+        num = c["t"].isin(*NUMBER_TYPES) | c["t"].startswith("DECIMAL")
+        return c.withField("num", num).withField("v", F.when(num, F.try_variant_get(c["raw"], "$", "double")))
 
-def typed(df: DataFrame, text: Column, features: Sequence[str] = spec.FEATURES) -> DataFrame:
-    """Add ``_obj`` (the parsed object) and, per feature, ``_has_<f>``, ``_num_<f>`` and ``_v_<f>``.
+    return F.transform(cells, add)
 
-    ``_num_<f>`` says the value is a JSON number and ``_v_<f>`` is that number as a double.
-    """
+
+def typed(df: DataFrame, text: Column, features: Sequence[str] = spec.FEATURES) -> DataFrame:
+    """Add ``_obj`` (the parsed object) and ``_cells``: per feature has, t, raw, num and v."""
     out = df.withColumn("_obj", parse_object(text))
-    cols = []
-    for f in features:
-        v = _value(F.col("_obj"), f)
-        cols += [
-            F.map_contains_key(F.col("_obj"), F.lit(f)).alias(f"_has_{f}"),
-            is_json_number(v).alias(f"_num_{f}"),
-            v.alias(f"_raw_{f}"),
-        ]
-    out = out.select("*", *cols)
-    return out.select(
-        "*",
-        *[
-            F.when(F.col(f"_num_{f}"), F.try_variant_get(F.col(f"_raw_{f}"), "$", "double")).alias(f"_v_{f}")
-            for f in features
-        ],
-    )
+    out = out.withColumn("_cells", _cells(F.col("_obj"), features))
+    return out.withColumn("_cells", _with_number(F.col("_cells")))
 
 
-def _coerce(raw: Column, is_num: Column, num_value: Column) -> tuple[Column, Column]:
-    """Request rule for one value: (code, double). Quoted numbers parse, booleans are 1 and 0."""
-    t = _type(raw)
-    from_text = parse_number(F.try_variant_get(raw, "$", "string"))
-    value = (
-        F.when(is_num, num_value)
-        .when(t == "BOOLEAN", F.when(F.try_variant_get(raw, "$", "boolean"), F.lit(1.0)).otherwise(F.lit(0.0)))
-        .when(t == "STRING", from_text)
+def _coerced(c: Column) -> Column:
+    """Request rule for one value as a double: JSON numbers, numeric text, booleans as 1 and 0; else null."""
+    return (
+        F.when(c["num"], c["v"])
+        .when(c["t"] == "BOOLEAN", F.when(F.try_variant_get(c["raw"], "$", "boolean"), F.lit(1.0)).otherwise(F.lit(0.0)))
+        .when(c["t"] == "STRING", parse_number(F.try_variant_get(c["raw"], "$", "string")))
     )
-    code = F.when(value.isNull(), F.lit(NON_NUMERIC)).when(~is_finite(value), F.lit(NON_FINITE)).otherwise(F.lit(OK))
-    return code, value
+
+
+def _code(x: Column) -> Column:
+    return F.when(x.isNull(), F.lit(NON_NUMERIC)).when(~is_finite(x), F.lit(NON_FINITE)).otherwise(F.lit(OK))
 
 
 def request_check(df: DataFrame, payload: str = "payload", features: Sequence[str] = spec.FEATURES) -> DataFrame:
@@ -90,43 +83,43 @@ def request_check(df: DataFrame, payload: str = "payload", features: Sequence[st
     absent keys listed); non_numeric or non_finite (the first faulty feature in
     order decides); negative_amount. Coerced features are kept only for valid rows.
     """
+    names = F.array(*[F.lit(f) for f in features])
+    amount = list(features).index(spec.AMOUNT) if spec.AMOUNT in features else None
     t = typed(df, F.col(payload), features)
-    codes, values = {}, {}
-    for f in features:
-        codes[f], values[f] = _coerce(F.col(f"_raw_{f}"), F.col(f"_num_{f}"), F.col(f"_v_{f}"))
-    t = t.select("*", *[codes[f].alias(f"_code_{f}") for f in features], *[values[f].alias(f"_x_{f}") for f in features])
-
-    absent = F.filter(
-        F.array(*[F.when(~F.col(f"_has_{f}"), F.lit(f)) for f in features]), lambda x: x.isNotNull()
+    t = t.withColumn("_x", F.transform(F.col("_cells"), _coerced))
+    t = t.withColumn("_code", F.transform(F.col("_x"), _code))
+    t = t.select(
+        "*",
+        F.filter(names, lambda k: ~F.map_contains_key(F.col("_obj"), k)).alias("_absent"),
+        F.array_position(F.transform(F.col("_code"), lambda c: c != OK), True).cast("int").alias("_bad"),
     )
-    first_bad = None
-    for f in features:
-        cond = F.col(f"_code_{f}") != OK
-        pair = F.struct(F.col(f"_code_{f}").alias("code"), F.lit(f).alias("column"))
-        first_bad = F.when(cond, pair) if first_bad is None else first_bad.when(cond, pair)
-    t = t.select("*", absent.alias("_absent"), first_bad.alias("_bad"))
+    neg = F.col("_x")[amount] < 0 if amount is not None else F.lit(False)
     reason = (
         F.when(F.col("_obj").isNull(), F.lit("malformed"))
         .when(F.size("_absent") > 0, F.lit("missing"))
-        .when(F.col("_bad").isNotNull(), F.when(F.col("_bad.code") == NON_NUMERIC, "non_numeric").otherwise("non_finite"))
-        .when(F.col(f"_x_{spec.AMOUNT}") < 0, F.lit("negative_amount"))
+        .when(
+            F.col("_bad") > 0,
+            F.when(F.element_at("_code", F.greatest(F.col("_bad"), F.lit(1))) == NON_NUMERIC, "non_numeric").otherwise(
+                "non_finite"
+            ),
+        )
+        .when(neg, F.lit("negative_amount"))
     )
+    t = t.withColumn("reason", reason)
     empty = F.array().cast("array<string>")
     columns = (
-        F.when(F.col("_obj").isNull(), empty)
-        .when(F.size("_absent") > 0, F.col("_absent"))
-        .when(F.col("_bad").isNotNull(), F.array(F.col("_bad.column")))
-        .when(F.col(f"_x_{spec.AMOUNT}") < 0, F.array(F.lit(spec.AMOUNT)))
+        F.when(F.col("reason") == "missing", F.col("_absent"))
+        .when(F.col("reason").isin("non_numeric", "non_finite"), F.array(F.element_at(names, F.greatest(F.col("_bad"), F.lit(1)))))
+        .when(F.col("reason") == "negative_amount", F.array(F.lit(spec.AMOUNT)))
         .otherwise(empty)
     )
-    t = t.withColumn("reason", reason).withColumn("columns", columns).withColumn("valid", F.col("reason").isNull())
-    keep = [c for c in df.columns]
+    t = t.withColumn("columns", columns).withColumn("valid", F.col("reason").isNull())
     return t.select(
-        *keep,
+        *df.columns,
         "valid",
         "reason",
         "columns",
-        *[F.when(F.col("valid"), F.col(f"_x_{f}")).alias(f) for f in features],
+        *[F.when(F.col("valid"), F.col("_x")[i]).alias(f) for i, f in enumerate(features)],
     )
 
 
@@ -140,21 +133,14 @@ def message_outcome(df: DataFrame, value: str = "value", features: Sequence[str]
     """Add ``outcome`` (valid, null_value, malformed, missing_key, not_number, non_finite),
     ``source_payload`` (the value as text) and the parsed features for valid messages."""
     raw = F.col(value)
-    text = decode_utf8(raw)
-    t = typed(df.withColumn("source_payload", raw.cast("string")), text, features)
-    any_absent = F.lit(False)
-    any_not_number = F.lit(False)
-    any_non_finite = F.lit(False)
-    for f in features:
-        any_absent = any_absent | ~F.col(f"_has_{f}")
-        any_not_number = any_not_number | ~F.col(f"_num_{f}")
-        any_non_finite = any_non_finite | ~is_finite(F.col(f"_v_{f}"))
+    t = typed(df.withColumn("source_payload", raw.cast("string")), decode_utf8(raw), features)
+    cells = F.col("_cells")
     outcome = (
         F.when(raw.isNull() | (F.length(raw) == 0), F.lit("null_value"))
         .when(F.col("_obj").isNull(), F.lit("malformed"))
-        .when(any_absent, F.lit("missing_key"))
-        .when(any_not_number, F.lit("not_number"))
-        .when(any_non_finite, F.lit("non_finite"))
+        .when(F.exists(cells, lambda c: ~c["has"]), F.lit("missing_key"))
+        .when(F.exists(cells, lambda c: ~c["num"]), F.lit("not_number"))
+        .when(F.exists(cells, lambda c: ~is_finite(c["v"])), F.lit("non_finite"))
         .otherwise(F.lit("valid"))
     )
     t = t.withColumn("outcome", outcome)
@@ -162,5 +148,5 @@ def message_outcome(df: DataFrame, value: str = "value", features: Sequence[str]
         *df.columns,
         "source_payload",
         "outcome",
-        *[F.when(F.col("outcome") == "valid", F.col(f"_v_{f}")).alias(f) for f in features],
+        *[F.when(F.col("outcome") == "valid", F.col("_cells")[i]["v"]).alias(f) for i, f in enumerate(features)],
     )
