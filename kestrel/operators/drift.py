@@ -122,7 +122,7 @@ def rolling_means(
     bsum = blocks.groupBy(*groups, "_block").agg(
         F.count("*").alias("_n"), *[F.sum(f).alias(f"_s{i}") for i, f in enumerate(features)]
     )
-    totals = blocks.groupBy(*groups).agg(F.count("*").alias("_total"))
+    totals = bsum.groupBy(*groups).agg(F.sum("_n").alias("_total"))
     # One row per group; adaptive execution broadcasts it from its measured size.
     bsum = bsum.join(totals, groups)
     # Block b covers positions ((b-1)g, bg]; it lies in the window of checkpoint j·I

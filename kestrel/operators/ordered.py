@@ -42,12 +42,17 @@ def running_totals(
 ) -> DataFrame:
     """Add ``<prefix><v>``: the sum of `v` over the group's rows up to and including this one.
 
+    Pass only the columns needed; the input is materialised once in the shared
+    checkpoint folder so upstream work is not repeated.
+
     Rows are ordered by `key` (numeric; descending if asked), then by `tiebreak`
     ascending. `key` must not be null. `groups` should be low-cardinality
     (models, snapshots, classes); many rows per group is the intended case.
     """
     ensure_checkpoint_dir(df.sparkSession)
     groups = list(groups)
+    # The input is read three times (bounds, bucket totals, running sums); write it once.
+    df = df.checkpoint(eager=True)
     if not groups:
         df = df.withColumn("_rt_all", F.lit(0))
         groups = ["_rt_all"]

@@ -4,20 +4,19 @@ Sizes follow a fixed rule: test takes ceil(0.2 n) rows, validation ceil(0.2 m)
 of the remaining m, each sharing fraud rows in proportion (rounded half up).
 Within each class, rows are ordered by a seeded 64-bit hash of their key and
 dealt to test, then validation, then train. The order depends only on the seed
-and the key, so the split never changes with partitioning or file order. The
-class-wide ranks come from ``ordered.positions`` (quantile buckets of the hash),
-never from a window holding a whole class in one task.
+and the key, so the split never changes with partitioning or file order, and
+no window ever holds a whole class in one task.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel import spec
-from kestrel.operators.ordered import positions
+from kestrel.operators.joins import checked_broadcast
 
 SPLITS = ["train", "validation", "test"]
 
@@ -55,22 +54,51 @@ def split_sizes(spark: SparkSession, rows: DataFrame, label: str = spec.LABEL) -
     return spark.createDataFrame(data, "split string, rows bigint, positives bigint, negatives bigint")
 
 
+def _bucket_bits(n: int, rows_per_bucket: int = 1 << 20) -> int:
+    """Hash buckets per class: enough that a bucket holds about `rows_per_bucket` rows."""
+    return min(20, max(4, math.ceil(math.log2(max(n, 1) / rows_per_bucket)) + 4))
+
+
 def stratified_split(rows: DataFrame, key: str = "txn_id", label: str = spec.LABEL, seed: int = spec.SEED) -> DataFrame:
-    """Add ``split`` to every row (rows are trainable, one per key, labels 0 or 1)."""
+    """Add ``split`` to every row (rows are trainable, one per key, labels 0 or 1).
+
+    Each class is ordered by (seeded hash, key). The hash's top bits cut that
+    order into equal buckets; a small table of bucket counts gives each
+    bucket's first rank. Buckets wholly before, between or after the class's
+    cutoffs are assigned directly; only the few buckets that straddle a cutoff
+    are ranked row by row. Most rows are never shuffled.
+    """
     n, p = class_counts(rows, label)
     plan = split_plan(n, p)
     test = {1: plan["test"][1], 0: plan["test"][0] - plan["test"][1]}
     val = {1: plan["validation"][1], 0: plan["validation"][0] - plan["validation"][1]}
-    hashed = rows.withColumn("_h", F.xxhash64(F.lit(seed), F.col(key)))
-    ranked = positions(hashed, [label], "_h", ["_h", key], name="_rank")
+    bits = _bucket_bits(n)
+    h = F.xxhash64(F.lit(seed), F.col(key))
+    # Arithmetic shift keeps the order of the signed hash; the offset makes buckets non-negative.
+    hashed = rows.withColumn("_h", h).withColumn("_b", F.shiftright(F.col("_h"), 64 - bits) + (1 << (bits - 1)))
+    counts = hashed.groupBy(label, "_b").agg(F.count("*").alias("_n"))
+    before = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    # At most 2 × 2^bits rows: one per (class, bucket).
+    starts = counts.select(label, "_b", "_n", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
     t_c = F.when(F.col(label) == 1, F.lit(test[1])).otherwise(F.lit(test[0]))
     v_c = F.when(F.col(label) == 1, F.lit(val[1])).otherwise(F.lit(val[0]))
-    split = (
-        F.when(F.col("_rank") <= t_c, F.lit("test"))
-        .when(F.col("_rank") <= t_c + v_c, F.lit("validation"))
-        .otherwise(F.lit("train"))
+    first, last = F.col("_start") + 1, F.col("_start") + F.col("_n")
+    cut1, cut2 = t_c, t_c + v_c
+    whole = (
+        F.when(last <= cut1, F.lit("test"))
+        .when((first > cut1) & (last <= cut2), F.lit("validation"))
+        .when(first > cut2, F.lit("train"))
     )
-    return ranked.withColumn("split", split).drop("_h", "_rank")
+    starts = checked_broadcast(starts.withColumn("_whole", whole), max_rows=2 << bits, materialize=True)
+    tagged = hashed.join(starts.drop("_n"), [label, "_b"])
+    direct = tagged.filter(F.col("_whole").isNotNull()).withColumn("split", F.col("_whole"))
+    w = Window.partitionBy(label, "_b").orderBy("_h", key)
+    edge = tagged.filter(F.col("_whole").isNull()).withColumn("_rank", F.col("_start") + F.row_number().over(w))
+    edge = edge.withColumn(
+        "split",
+        F.when(F.col("_rank") <= cut1, F.lit("test")).when(F.col("_rank") <= cut2, F.lit("validation")).otherwise(F.lit("train")),
+    ).drop("_rank")
+    return direct.unionByName(edge).drop("_h", "_b", "_start", "_whole")
 
 
 def write_splits(split_rows: DataFrame, path: str, fmt: str = "parquet") -> None:

@@ -96,7 +96,8 @@ def fit_logistic(
     total_weight = sum(weights[c] * counts[c] for c in weights)
     cols = [((F.col(f) - F.lit(sc[f][0])) / F.lit(sc[f][1])).alias(f) for f in features]
     x = _weighted(rows, weights, label).select(*cols, WEIGHT, "_label")
-    assembled = VectorAssembler(inputCols=list(features), outputCol=VECTOR).transform(x)
+    # The optimiser passes over the data once per iteration: keep the vectors in memory.
+    assembled = VectorAssembler(inputCols=list(features), outputCol=VECTOR).transform(x).select(VECTOR, WEIGHT, "_label").cache()
     lr = LogisticRegression(
         featuresCol=VECTOR,
         labelCol="_label",
@@ -110,6 +111,7 @@ def fit_logistic(
         family="binomial",
     )
     model = lr.fit(assembled)
+    assembled.unpersist()
     coef = model.coefficients.toArray()
     return LogisticTerms(
         intercept=float(model.intercept),
@@ -136,7 +138,7 @@ def fit_forest(
     counts = class_counts(rows, label)
     _check_classes(counts)
     weights = balanced_weights(counts)
-    x = _weighted(rows, weights, label)
+    x = _weighted(rows, weights, label).select(*features, WEIGHT, "_label").cache()
     pipe = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(features), outputCol=VECTOR),
@@ -151,7 +153,9 @@ def fit_forest(
             ),
         ]
     )
-    return pipe.fit(x)
+    model = pipe.fit(x)
+    x.unpersist()
+    return model
 
 
 def forest_probability(model: PipelineModel, rows: DataFrame, keep: Sequence[str]) -> DataFrame:

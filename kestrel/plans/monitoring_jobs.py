@@ -78,15 +78,7 @@ def _served_baselines(t: Tables) -> DataFrame:
     return runs.join(base, "job_id").drop("job_id")
 
 
-def request_drift_monitor(
-    spark: SparkSession,
-    folder: str,
-    window: int = spec.DRIFT_WINDOW,
-    interval: int = spec.DRIFT_INTERVAL,
-) -> DataFrame:
-    """Rolling drift of successful requests per served model, every `interval` requests."""
-    t = Tables(spark, folder)
-    ok = monitoring.successes(monitoring.score_requests(t.api_requests, t.model_runs, t.model_terms))
+def _monitor(t: Tables, ok: DataFrame, window: int, interval: int) -> DataFrame:
     ok = ok.withColumn("_ts", F.unix_micros("received_at"))
     means = drift.rolling_means(ok, ["served_run_id"], "_ts", ["request_id"], spec.FEATURES, window, interval)
     joined = means.join(_served_baselines(t), ["served_run_id", "feature"])
@@ -102,15 +94,33 @@ def request_drift_monitor(
     )
 
 
+def _successful(t: Tables, scored: DataFrame | None = None) -> DataFrame:
+    scored = scored if scored is not None else monitoring.score_requests(t.api_requests, t.model_runs, t.model_terms)
+    return monitoring.successes(scored).select("served_run_id", "received_at", "request_id", *spec.FEATURES)
+
+
+def request_drift_monitor(
+    spark: SparkSession,
+    folder: str,
+    window: int = spec.DRIFT_WINDOW,
+    interval: int = spec.DRIFT_INTERVAL,
+) -> DataFrame:
+    """Rolling drift of successful requests per served model, every `interval` requests."""
+    t = Tables(spark, folder)
+    return _monitor(t, _successful(t), window, interval)
+
+
 def drift_snapshot(
     spark: SparkSession,
     folder: str,
     window: int = spec.DRIFT_WINDOW,
     interval: int = spec.DRIFT_INTERVAL,
+    scored: DataFrame | None = None,
 ) -> DataFrame:
     """The monitor's state at the end of the log: current counts, last computed scores."""
     t = Tables(spark, folder)
-    ok = monitoring.successes(monitoring.score_requests(t.api_requests, t.model_runs, t.model_terms))
+    # Counts and the rolling monitor both read the successful requests: parse the log once.
+    ok = _successful(t, scored).checkpoint(eager=True)
     counts = ok.groupBy("served_run_id").agg(F.count("*").alias("total_observations"))
     counts = counts.select(
         "served_run_id",
@@ -122,11 +132,11 @@ def drift_snapshot(
             (F.floor(F.col("total_observations") / interval) * interval).cast("long"),
         ).alias("last_checkpoint"),
     )
-    monitor = request_drift_monitor(spark, folder, window, interval).select(
+    monitor = _monitor(t, ok, window, interval).select(
         "served_run_id", F.col("checkpoint").alias("last_checkpoint"), "feature", "mean_shift_std_units", "drift_flag"
     )
-    scored = counts.join(monitor, ["served_run_id", "last_checkpoint"], "left")
-    return scored.select(
+    scored_state = counts.join(monitor, ["served_run_id", "last_checkpoint"], "left")
+    return scored_state.select(
         "served_run_id",
         "total_observations",
         "window_size",
@@ -158,7 +168,7 @@ def traffic_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     type), model_loaded (share of prediction requests served by a loaded model),
     drift_score and drift_flag (latest checkpoint per served model and feature).
     """
-    scored = scored_requests(spark, folder).cache()
+    scored = scored_requests(spark, folder).checkpoint(eager=True)
     rate = monitoring.request_rate(scored).select(
         F.lit("request_rate").alias("panel"),
         F.concat_ws(" ", "endpoint", "status").alias("series"),
@@ -185,7 +195,7 @@ def traffic_dashboard(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(None).cast("timestamp").alias("window_start"),
         "value",
     )
-    snap = drift_snapshot(spark, folder).filter(F.col("feature").isNotNull())
+    snap = drift_snapshot(spark, folder, scored=scored).filter(F.col("feature").isNotNull())
     dscore = snap.select(
         F.lit("drift_score").alias("panel"),
         F.concat_ws(" ", "served_run_id", "feature").alias("series"),
