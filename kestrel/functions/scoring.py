@@ -60,8 +60,11 @@ class LogisticTerms:
 
     def rows(self, features: Sequence[str] = spec.FEATURES) -> list[tuple]:
         """(term, center, scale, weight) rows, intercept first."""
-        out = [("intercept", None, None, float(self.intercept))]
-        out += [(f, float(self.center[f]), float(self.scale[f]), float(self.weight[f])) for f in features]
+        def num(v):
+            return None if v is None else float(v)
+
+        out = [("intercept", None, None, num(self.intercept))]
+        out += [(f, num(self.center[f]), num(self.scale[f]), num(self.weight[f])) for f in features]
         return out
 
 

@@ -61,7 +61,7 @@ def save_bundle(
     folder: str,
     version: str,
     model_type: str,
-    threshold: float,
+    threshold: float | None,
     job_id: str | None,
     run_id: str | None,
     trained_at: datetime | None,
@@ -74,7 +74,8 @@ def save_bundle(
         raise ValueError("a bundle holds exactly one of terms or pipeline")
     path = _bundle_path(folder, version)
     kind = "terms" if terms is not None else "pipeline"
-    meta = [(version, model_type, float(threshold), list(features), job_id, run_id, trained_at, fingerprint, kind)]
+    th = None if threshold is None else float(threshold)
+    meta = [(version, model_type, th, list(features), job_id, run_id, trained_at, fingerprint, kind)]
     if terms is not None:
         rows = terms.rows(features)
         spark.createDataFrame(rows, "term string, center double, scale double, weight double").write.mode(
