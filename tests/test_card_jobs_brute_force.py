@@ -58,15 +58,15 @@ def test_transaction_replay_round_trips(spark, folder, txns):
     got = data_jobs.transaction_replay(spark, folder).toPandas().sort_values("seq")
     assert list(got["seq"]) == list(range(1, len(txns) + 1))
     assert list(got["txn_id"]) == sorted(txns["txn_id"])
-    first = txns.drop_duplicates("txn_id").set_index("txn_id")
+    first = {r["txn_id"]: r for r in spark.read.parquet(f"{folder}/card_txns.parquet").collect()}
     for r in got.itertuples():
         obj = json.loads(r.value)
         assert list(obj) == FEATURES
         for f in FEATURES:
-            a, b = obj[f], first.loc[r.txn_id, f]
-            assert (a is None and pd.isna(b) and not (isinstance(b, float) and math.isnan(b)) and b is None) or (
-                a is None and b is None
-            ) or (a is not None and (a == b or (math.isnan(a) and math.isnan(b)))), (r.txn_id, f, a, b)
+            a, b = obj[f], first[r.txn_id][f]
+            assert (a is None and b is None) or (
+                a is not None and b is not None and (a == b or (math.isnan(a) and math.isnan(b)))
+            ), (r.txn_id, f, a, b)
     limited = data_jobs.transaction_replay(spark, folder, limit=7).toPandas()
     assert sorted(limited["seq"]) == list(range(1, 8))
 
@@ -90,21 +90,23 @@ def test_top_risk_and_score_quantiles(spark, folder, txns):
     df = txns.drop_duplicates(["snapshot", "txn_id"]).copy()
     df["p"] = probabilities(df, t)
     df = df[df["p"].notna()]
-    got = training_top = scoring_jobs.top_risk_transactions(spark, folder, k=5).toPandas()
+    got = scoring_jobs.top_risk_transactions(spark, folder, k=5).toPandas()
     want = (
         df.sort_values(["snapshot", "p", "txn_id"], ascending=[True, False, True]).groupby("snapshot").head(5)
     )
     assert sorted(zip(got["snapshot"], got["txn_id"])) == sorted(zip(want["snapshot"], want["txn_id"]))
-    assert training_top["rank"].max() <= 5 if len(training_top) else True
+    assert got.groupby("snapshot")["rank"].apply(lambda r: sorted(r) == list(range(1, len(r) + 1))).all()
     for r in scoring_jobs.approx_score_quantiles(spark, folder).collect():
         vals = np.sort(df[df["snapshot"] == r["snapshot"]]["p"].to_numpy())
         n = len(vals)
         assert r["n"] == n
-        lo = np.searchsorted(vals, r["fraud_probability"], side="left") + 1
-        hi = np.searchsorted(vals, r["fraud_probability"], side="right")
+        v = r["fraud_probability"]
+        # Scores here and in Spark may differ in the last bits (summation order).
+        lo = np.searchsorted(vals, v - 1e-12 * abs(v), side="left") + 1
+        hi = np.searchsorted(vals, v + 1e-12 * abs(v), side="right")
         target = r["q"] * n
-        assert lo - 0.001 * n - 1e-9 <= target or hi + 0.001 * n + 1e-9 >= target
-        assert min(abs(k - target) for k in range(lo, hi + 1)) <= 0.001 * n + 1e-9
+        # Ranks are whole numbers: allow one rank of discreteness on small snapshots.
+        assert min(abs(k - target) for k in range(lo, hi + 1)) <= max(1.0, 0.001 * n) + 1e-9
 
 
 def test_threshold_per_snapshot_matches_python(spark, folder, txns):
