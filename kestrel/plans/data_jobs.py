@@ -15,7 +15,18 @@ from kestrel.sources.payloads import message_outcome
 from kestrel.sources.records import to_messages
 from kestrel.sources.tables import Tables
 
-BACKFILL_SNAPSHOT = "backfill/2026-03/full-extract.csv"
+BACKFILL_PREFIX = "backfill/"
+
+
+def backfill_snapshot(txns: DataFrame) -> str:
+    """The backfill extract: the latest snapshot under ``backfill/``, else the largest snapshot."""
+    name = txns.select("snapshot").filter(F.col("snapshot").startswith(BACKFILL_PREFIX)).agg(F.max("snapshot")).first()[0]
+    if name is not None:
+        return name
+    row = txns.groupBy("snapshot").count().orderBy(F.col("count").desc(), F.col("snapshot")).first()
+    if row is None:
+        raise ValueError("card_txns has no snapshot")
+    return row["snapshot"]
 
 
 def validate_dataset(spark: SparkSession, folder: str, report_only: bool = True) -> DataFrame:
@@ -84,12 +95,13 @@ def rolling_drift(
     spark: SparkSession,
     folder: str,
     job_id: str | None = None,
-    snapshot: str = BACKFILL_SNAPSHOT,
+    snapshot: str | None = None,
     window: int = spec.DRIFT_WINDOW,
     interval: int = spec.DRIFT_INTERVAL,
 ) -> DataFrame:
-    """The drift monitor replayed over one snapshot in (Time, txn_id) order."""
+    """The drift monitor replayed over one snapshot (default: the backfill extract) in (Time, txn_id) order."""
     t = Tables(spark, folder)
+    snapshot = snapshot or backfill_snapshot(t.card_txns)
     job_id = job_id or drift.default_job(t.model_runs, t.drift_baselines)
     base = drift.single_row_baseline(spark, job_id, t.drift_baselines).drop("job_id")
     rows = validation.trainable_rows(t.card_txns.filter(F.col("snapshot") == snapshot))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kestrel import spec
 from kestrel.operators import bundle, curves, drift, models, selection, split, thresholds, training, validation
 from kestrel.operators.fingerprint import snapshot_fingerprints
-from kestrel.plans.data_jobs import BACKFILL_SNAPSHOT
+from kestrel.plans.data_jobs import backfill_snapshot
 from kestrel.session import work_dir
 from kestrel.sources.tables import Tables
 
@@ -129,7 +129,7 @@ def _evaluate(scored: DataFrame, threshold: float) -> dict[str, dict]:
 def retrain_champion(
     spark: SparkSession,
     folder: str,
-    snapshot: str = BACKFILL_SNAPSHOT,
+    snapshot: str | None = None,
     out: str | None = None,
     seed: int = spec.SEED,
     min_recall: float = spec.MIN_RECALL,
@@ -140,11 +140,13 @@ def retrain_champion(
 ) -> DataFrame:
     """Validate, split, fit both candidates, tune, evaluate, select, register, promote, refresh the baseline.
 
+    The snapshot defaults to the backfill extract.
     Writes under `out`: splits/ (partitioned by split), runs/ (a record per
     candidate), bundles/ (the winner), registry/, baselines/ and report/.
     Returns one row per (candidate, split) of validation and test metrics.
     """
     t = Tables(spark, folder)
+    snapshot = snapshot or backfill_snapshot(t.card_txns)
     now = now or datetime.now(timezone.utc).replace(tzinfo=None)
     job_id = f"retrain-{now.strftime('%Y%m%dT%H%M%S')}"
     out = out or work_dir(spark, "retrain")
