@@ -26,10 +26,18 @@ from kestrel.functions.columns import sorted_bucket
 from kestrel.operators.joins import BROADCAST_ROWS, checked_broadcast
 from kestrel.session import ensure_checkpoint_dir
 
-DEFAULT_BUCKETS = 256
+# Rows a bucket should hold; the bucket count follows the largest group.
+ROWS_PER_BUCKET = 1 << 20
+MIN_BUCKETS, MAX_BUCKETS = 16, 1 << 16
 QUANTILE_ACCURACY = 10_000
 
 
+def bucket_count(largest_group: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """A power of two giving buckets of about `rows_per_bucket` rows in the largest group."""
+    want = max(1, -(-largest_group // rows_per_bucket))
+    return min(MAX_BUCKETS, max(MIN_BUCKETS, 1 << (want - 1).bit_length()))
+
+
 def running_totals(
     df: DataFrame,
     groups: Sequence[str],
@@ -37,7 +45,7 @@ def running_totals(
     values: Sequence[str],
     tiebreak: Sequence[str] = (),
     descending: bool = False,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
     prefix: str = "cum_",
 ) -> DataFrame:
     """Add ``<prefix><v>``: the sum of `v` over the group's rows up to and including this one.
@@ -48,6 +56,7 @@ def running_totals(
     Rows are ordered by `key` (numeric; descending if asked), then by `tiebreak`
     ascending. `key` must not be null. `groups` should be low-cardinality
     (models, snapshots, classes); many rows per group is the intended case.
+    Without `buckets`, the count is sized from the largest group.
     """
     ensure_checkpoint_dir(df.sparkSession)
     groups = list(groups)
@@ -56,10 +65,14 @@ def running_totals(
     if not groups:
         df = df.withColumn("_rt_all", F.lit(0))
         groups = ["_rt_all"]
+    if buckets is None:
+        largest = df.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
+        buckets = bucket_count(largest)
     k = "_rt_key"
     x = df.withColumn(k, (-F.col(key) if descending else F.col(key)).cast("double"))
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = x.groupBy(*groups).agg(F.percentile_approx(k, probs, QUANTILE_ACCURACY).alias("_rt_bounds"))
+    accuracy = max(QUANTILE_ACCURACY, 4 * buckets)
+    bounds = x.groupBy(*groups).agg(F.percentile_approx(k, probs, accuracy).alias("_rt_bounds"))
     bounds = checked_broadcast(bounds, max_rows=max(1, BROADCAST_ROWS // buckets), materialize=True)
     x = x.join(bounds, groups).withColumn("_rt_b", sorted_bucket(F.col("_rt_bounds"), F.col(k), buckets)).drop(
         "_rt_bounds"

@@ -40,3 +40,10 @@ def test_filters_and_columns_reach_the_scan(spark, folder):
     counts = monitoring_jobs.outcome_counts(spark, folder)
     scan = [line for line in formatted(counts).splitlines() if line.startswith("ReadSchema") and "payload" in line]
     assert scan and all("endpoint" in line and "payload" in line for line in scan)
+
+
+def test_top_k_limits_before_the_shuffle(spark, folder):
+    from kestrel.plans import data_jobs
+
+    for df in (scoring_jobs.top_risk_transactions(spark, folder), data_jobs.first_rows(spark, folder)):
+        assert "WindowGroupLimit" in formatted(df)
