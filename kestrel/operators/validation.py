@@ -28,6 +28,11 @@ class DatasetValidationError(ValueError):
         self.count = count
 
 
+def project_features(df: DataFrame, features: Sequence[str] = spec.FEATURES, label: str = spec.LABEL) -> DataFrame:
+    """The features in model order and the label as an int; other columns are dropped."""
+    return df.select(*[F.col(f).cast("double").alias(f) for f in features], F.col(label).cast("int").alias(label))
+
+
 def trainable_rows(
     df: DataFrame, key: str = "txn_id", features: Sequence[str] = spec.FEATURES, label: str = spec.LABEL
 ) -> DataFrame:

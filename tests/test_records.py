@@ -188,3 +188,19 @@ def test_number_text_rules(spark):
     assert got[8:11] == [-0.5, 0.5, float("inf")]
     labels = [r[0] for r in df.select(uploads.parse_label(F.col("t"))).collect()]
     assert labels[0] == 1 and labels[1] is None and labels[8] == 0
+
+
+def test_csv_files_read_by_header_name(spark, scratch):
+    rec = {**base_record(V1=2.5, Amount=7.25), "Class": 1}
+    order = list(reversed(spec.LABELLED_COLUMNS)) + ["note"]
+    path = f"{scratch}/upload.csv"
+    with open(path, "w") as fh:
+        fh.write(",".join(order) + "\n")
+        fh.write(values_line(rec, order[:-1], '"made up, note"') + "\n")
+    from kestrel.sources.csv_files import read_labelled_csv
+
+    row = read_labelled_csv(spark, path).first()
+    assert (row["V1"], row["Amount"], row["Class"]) == (2.5, 7.25, 1)
+    from kestrel.operators.validation import project_features
+
+    assert project_features(read_labelled_csv(spark, path)).columns == spec.LABELLED_COLUMNS
