@@ -12,7 +12,7 @@ long AS (
 ),
 z AS (
     SELECT l.txn_id,
-           CASE WHEN count(l.x) = 30 AND NOT bool_or(isnan(l.x))
+           CASE WHEN count(l.x) = 30 AND NOT bool_or((isnan(l.x) OR l.x::VARCHAR IN ('nan', '-nan')))
                 THEN (SELECT weight FROM terms WHERE term = 'intercept') + sum(t.weight * (l.x - t.center) / t.scale) END AS z
     FROM long l JOIN terms t USING (term) GROUP BY l.txn_id
 ),
