@@ -4,7 +4,7 @@ A bundle is one folder per version holding a one-row metadata table (model
 type, version, threshold, feature list, job, training time, data fingerprint)
 and the model: logistic terms as a table, or a saved MLlib pipeline. The
 registry is an append-only table of versions; a version row is appended only
-after its bundle is saved. Loading takes a version, or the champion (the
+after its bundle is saved. A saved version is never rewritten. Loading takes a version, or the champion (the
 latest promoted version) when none is named.
 """
 
@@ -79,12 +79,12 @@ def save_bundle(
     if terms is not None:
         rows = terms.rows(features)
         spark.createDataFrame(rows, "term string, center double, scale double, weight double").write.mode(
-            "overwrite"
+            "errorifexists"
         ).parquet(f"{path}/terms")
     else:
-        pipeline.write().overwrite().save(f"{path}/model")
+        pipeline.write().save(f"{path}/model")
     # Metadata last: a bundle with metadata is complete.
-    spark.createDataFrame(meta, META_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{path}/metadata")
+    spark.createDataFrame(meta, META_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(f"{path}/metadata")
     return path
 
 

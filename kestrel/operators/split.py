@@ -102,5 +102,5 @@ def stratified_split(rows: DataFrame, key: str = "txn_id", label: str = spec.LAB
 
 
 def write_splits(split_rows: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Save the split rows, features and label together, partitioned by split."""
-    split_rows.write.mode("overwrite").partitionBy("split").format(fmt).save(path)
+    """Save the split rows, features and label together, partitioned by split (to a new folder)."""
+    split_rows.write.mode("errorifexists").partitionBy("split").format(fmt).save(path)

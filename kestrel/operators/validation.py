@@ -151,16 +151,26 @@ def row_quarantine(df: DataFrame, key: str = "txn_id") -> DataFrame:
 def write_quarantine(df: DataFrame, trainable_path: str, rejected_path: str, key: str = "txn_id") -> None:
     """Write trainable rows and rejected rows (with reason) as two outputs."""
     good, bad = quarantine(df, key)
-    good.write.mode("overwrite").parquet(trainable_path)
-    bad.write.mode("overwrite").parquet(rejected_path)
+    good.write.mode("errorifexists").parquet(trainable_path)
+    bad.write.mode("errorifexists").parquet(rejected_path)
 
 
 def dataset_summary(df: DataFrame, group: str = "snapshot", key: str = "txn_id", label: str = spec.LABEL) -> DataFrame:
-    """Rows, fraud rows and distinct keys per snapshot plus a total row (snapshot null)."""
-    aggs = [
+    """Rows, fraud rows and distinct keys per snapshot plus a total row (snapshot null).
+
+    Repeated keys are copies of one row, so a key lives in one snapshot and the
+    total's distinct count is the sum of the snapshots' counts: one aggregation
+    over the data, and the total is summed from its small result.
+    """
+    per = df.groupBy(group).agg(
         F.count("*").alias("rows"),
         F.count_if(F.col(label) == 1).alias("fraud_rows"),
         F.countDistinct(key).alias("distinct_txns"),
-    ]
-    # Grouping sets give the per-snapshot rows and the grand total in one pass.
-    return df.rollup(group).agg(*aggs)
+    )
+    total = per.agg(
+        F.lit(None).cast("string").alias(group),
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows"),
+        F.coalesce(F.sum("fraud_rows"), F.lit(0)).cast("long").alias("fraud_rows"),
+        F.coalesce(F.sum("distinct_txns"), F.lit(0)).cast("long").alias("distinct_txns"),
+    )
+    return per.unionByName(total)

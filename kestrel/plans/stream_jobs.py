@@ -66,13 +66,21 @@ def _requests_stream(
     return monitor.scored_stream(src, t.model_runs, t.model_terms, delay)
 
 
-def _overwrite_each_batch(path: str):
-    def write(batch: DataFrame, _epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+def _append_each_batch(path: str):
+    """Append each micro-batch's complete result, tagged with its batch id (nothing is rewritten)."""
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        batch.withColumn("batch_id", F.lit(epoch).cast("long")).write.mode("append").parquet(path)
 
     return write
 
 
+def _latest_batch(spark: SparkSession, path: str) -> DataFrame:
+    snapshots = spark.read.parquet(path)
+    latest = snapshots.agg(F.max("batch_id")).first()[0]
+    return snapshots.filter(F.col("batch_id") == latest).drop("batch_id")
+
+
 def stream_outcome_counts(
     spark: SparkSession, folder: str, out: str | None = None, source_path: str | None = None, max_files: int | None = None
 ) -> DataFrame:
@@ -83,13 +91,13 @@ def stream_outcome_counts(
     )
     q = (
         counts.writeStream.outputMode("complete")
-        .foreachBatch(_overwrite_each_batch(f"{out}/counts"))
+        .foreachBatch(_append_each_batch(f"{out}/counts"))
         .option("checkpointLocation", f"{out}/_checkpoints/counts")
         .trigger(availableNow=True)
         .start()
     )
     q.awaitTermination()
-    return spark.read.parquet(f"{out}/counts")
+    return _latest_batch(spark, f"{out}/counts")
 
 
 def _append(df: DataFrame, path: str, checkpoint: str) -> None:

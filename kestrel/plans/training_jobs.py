@@ -64,7 +64,7 @@ def fit_forest(
     out = out or work_dir(spark, "fit_forest")
     parts = _persisted_split(spark, _trainable(Tables(spark, folder), snapshot), f"{out}/splits")
     model = training.fit_forest(parts.filter(F.col("split") == "train"), num_trees=num_trees, max_depth=max_depth)
-    model.write().overwrite().save(f"{out}/forest")
+    model.write().save(f"{out}/forest")
     loaded = training.PipelineModel.load(f"{out}/forest")
     held = parts.filter(F.col("split") != "train")
     return training.forest_probability(loaded, held, ["txn_id", spec.LABEL, "split"])
