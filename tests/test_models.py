@@ -11,7 +11,7 @@ from kestrel import spec
 from kestrel.operators import selection, split, training
 
 
-def test_split_rule_reference_sizes():
+def test_split_rule_sizes_of_a_large_table():
     plan = split.split_plan(284_807, 492)
     assert plan["train"] == (182_276, 315)
     assert plan["validation"] == (45_569, 79)

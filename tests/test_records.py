@@ -30,7 +30,7 @@ def row(i, snapshot="s", cls=0, **over):
     return (i, snapshot, *[rec[f] for f in spec.FEATURES], cls)
 
 
-def test_validate_dataset_reference_cases(spark):
+def test_validate_dataset_basic_cases(spark):
     ok = validation.validate_dataset(spark, labelled(spark, [row(1)]))
     assert [r["failed"] for r in ok.collect()] == [False] * 6
     bad = labelled(spark, [row(1, Amount=-1.0)])
