@@ -63,3 +63,19 @@ def test_stream_counts_equal_batch_across_batches(spark, data_root, scratch):
     pd.testing.assert_frame_equal(
         streamed.sort_values(key).reset_index(drop=True), batch.sort_values(key).reset_index(drop=True), check_dtype=False
     )
+
+
+def test_stream_drift_survives_restart_across_batches(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.01"
+    chunks = split_table(spark, f"{folder}/api_requests.parquet", 4, ["received_at", "request_id"])
+    src, out = f"{scratch}/log", f"{scratch}/drift"
+    land(chunks[:2], src)
+    stream_jobs.stream_request_drift(spark, folder, out=out, source_path=f"{src}/part=*", max_files=1)
+    land(chunks[2:], src, start=2)
+    stream = stream_jobs.stream_request_drift(spark, folder, out=out, source_path=f"{src}/part=*", max_files=1).toPandas()
+    batch = monitoring_jobs.request_drift_monitor(spark, folder).toPandas()
+    key = ["served_run_id", "checkpoint", "feature"]
+    a = batch.sort_values(key).reset_index(drop=True)
+    b = stream.sort_values(key).reset_index(drop=True)[a.columns]
+    assert len(a) == len(b) and len(a) > 0
+    pd.testing.assert_frame_equal(a, b, check_dtype=False, rtol=1e-9)
