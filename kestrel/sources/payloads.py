@@ -58,7 +58,11 @@ def _with_number(cells: Column) -> Column:
 
 def typed(df: DataFrame, text: Column, features: Sequence[str] = spec.FEATURES) -> DataFrame:
     """Add ``_obj`` (the parsed object) and ``_cells``: per feature has, t, raw, num and v."""
-    out = df.withColumn("_obj", parse_object(text))
+    # The parsed object is the output of a generator (one row in, one row out).
+    # A filter on anything derived from it cannot be pushed below a generator,
+    # so the optimiser never copies the parse into a pushed-down filter and each
+    # body is parsed exactly once.
+    out = df.select("*", F.inline(F.array(F.struct(parse_object(text).alias("_obj")))))
     out = out.withColumn("_cells", _cells(F.col("_obj"), features))
     return out.withColumn("_cells", _with_number(F.col("_cells")))
 
@@ -129,19 +133,32 @@ def decode_utf8(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
+OUTCOMES = ["valid", "non_finite", "not_number", "missing_key", "malformed"]
+
+
+def _severity(c: Column) -> Column:
+    """0 finite number, 1 non-finite number, 2 not a number, 3 key absent."""
+    return (
+        F.when(~c["has"], F.lit(3))
+        .when(~c["num"], F.lit(2))
+        .when(~is_finite(c["v"]), F.lit(1))
+        .otherwise(F.lit(0))
+    )
+
+
 def message_outcome(df: DataFrame, value: str = "value", features: Sequence[str] = spec.FEATURES) -> DataFrame:
     """Add ``outcome`` (valid, null_value, malformed, missing_key, not_number, non_finite),
-    ``source_payload`` (the value as text) and the parsed features for valid messages."""
+    ``source_payload`` (the value as text) and the parsed features for valid messages.
+
+    The outcome reads the parsed cells once: the worst severity over all features.
+    """
     raw = F.col(value)
     t = typed(df.withColumn("source_payload", raw.cast("string")), decode_utf8(raw), features)
-    cells = F.col("_cells")
-    outcome = (
-        F.when(raw.isNull() | (F.length(raw) == 0), F.lit("null_value"))
-        .when(F.col("_obj").isNull(), F.lit("malformed"))
-        .when(F.exists(cells, lambda c: ~c["has"]), F.lit("missing_key"))
-        .when(F.exists(cells, lambda c: ~c["num"]), F.lit("not_number"))
-        .when(F.exists(cells, lambda c: ~is_finite(c["v"])), F.lit("non_finite"))
-        .otherwise(F.lit("valid"))
+    worst = F.aggregate(F.col("_cells"), F.lit(0), lambda acc, c: F.greatest(acc, _severity(c)))
+    malformed = len(OUTCOMES) - 1
+    code = F.when(F.col("_obj").isNull(), F.lit(malformed)).otherwise(F.coalesce(worst, F.lit(malformed)))
+    outcome = F.when(raw.isNull() | (F.length(raw) == 0), F.lit("null_value")).otherwise(
+        F.element_at(F.array(*[F.lit(o) for o in OUTCOMES]), code + 1)
     )
     t = t.withColumn("outcome", outcome)
     return t.select(
