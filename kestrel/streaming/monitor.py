@@ -6,7 +6,13 @@
 * the count-based drift monitor kept as per-model state
   (``applyInPandasWithState``): a running count and the last W feature rows.
   Requests count when they arrive, by (received_at, request_id) inside a
-  micro-batch, as the live service counts them.
+  micro-batch, as the live service counts them. A model's rows of one
+  micro-batch are sorted together by its handler, so bound micro-batches with
+  ``maxOffsetsPerTrigger`` / ``maxFilesPerTrigger``; the work across models
+  runs in parallel, one model's sequence is inherently serial.
+
+Windowed outputs use append mode: a window is written once the watermark
+(latest request time minus the allowed delay) passes its end.
 """
 
 from __future__ import annotations

@@ -164,3 +164,41 @@ def test_version_traffic_matches_python(spark, folder):
         want[(day, None if served == "<none>" else served)] = (len(g), int(ok.sum()), int((~ok).sum()), alerts)
     got = {(r["day"], r["served_run_id"]): (r["requests"], r["successes"], r["failures"], r["alerts"]) for r in monitoring_jobs.version_traffic(spark, folder).collect()}
     assert got == want
+
+
+def test_counters_and_histograms_match_python(spark, folder):
+    log = monitoring_jobs.api_request_scoring(spark, folder).toPandas()
+    ok = log[log["status"] == "success"]
+    types = {"model_missing": "model_missing", "validation_error": "validation_error", "error": "internal_error"}
+    want_errors = log[log["status"] != "success"]["status"].map(types).value_counts().to_dict()
+    got_errors = {r["type"]: r["errors"] for r in monitoring_jobs.error_counts(spark, folder).collect()}
+    assert got_errors == want_errors
+    want_classes = ok["predicted_class"].dropna().astype(int).astype(str).value_counts().to_dict()
+    if ok["predicted_class"].isna().any():
+        want_classes[None] = int(ok["predicted_class"].isna().sum())
+    got_classes = {r["predicted_class"]: r["predictions"] for r in monitoring_jobs.predictions_by_class(spark, folder).collect()}
+    assert got_classes == want_classes
+    for job, column, bounds in (
+        (monitoring_jobs.probability_histogram, "fraud_probability", spec.PROBABILITY_BOUNDS),
+        (monitoring_jobs.latency_histogram, "latency_seconds", spec.LATENCY_BOUNDS),
+    ):
+        vals = ok[column].dropna()
+        got = {r["upper_bound"]: r for r in job(spark, folder).collect()}
+        assert set(got) == set(bounds) | {float("inf")}
+        for b, r in got.items():
+            assert r["cumulative_count"] == int((vals <= b).sum())
+            assert r["total_count"] == len(vals) and r["total_sum"] == pytest.approx(vals.sum(), rel=1e-12)
+
+
+def test_daily_latency_quantiles_within_a_rank(spark, folder):
+    log = monitoring_jobs.api_request_scoring(spark, folder).toPandas()
+    ok = log[(log["status"] == "success") & log["latency_seconds"].notna()].copy()
+    ok["day"] = pd.to_datetime(ok["received_at"]).dt.tz_localize(None).dt.date
+    rows = monitoring_jobs.approx_latency_quantiles(spark, folder).collect()
+    assert {(r["day"], r["q"]) for r in rows} == {(d, q) for d in ok["day"].unique() for q in (0.5, 0.95, 0.99)}
+    for r in rows:
+        vals = sorted(ok[ok["day"] == r["day"]]["latency_seconds"])
+        n = len(vals)
+        assert r["n"] == n
+        ranks = [i + 1 for i, v in enumerate(vals) if v == r["latency_seconds"]]
+        assert ranks and min(abs(k - r["q"] * n) for k in ranks) <= max(1.0, 0.01 * n)

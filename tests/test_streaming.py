@@ -79,3 +79,23 @@ def test_stream_drift_survives_restart_across_batches(spark, data_root, scratch)
     b = stream.sort_values(key).reset_index(drop=True)[a.columns]
     assert len(a) == len(b) and len(a) > 0
     pd.testing.assert_frame_equal(a, b, check_dtype=False, rtol=1e-9)
+
+
+def test_stream_windows_equal_batch_where_closed(spark, data_root, scratch):
+    """Windows the watermark has closed equal the batch windows; only the last open ones are missing."""
+    folder = f"{data_root}/sf0.01"
+    log = spark.read.parquet(f"{folder}/api_requests.parquet").toPandas()
+    watermark = pd.to_datetime(log["received_at"]).dt.tz_localize(None).max() - pd.Timedelta(minutes=10)
+    lat = stream_jobs.stream_latency_p95(spark, folder, out=f"{scratch}/lat").toPandas()
+    batch = monitoring_jobs.latency_p95(spark, folder).toPandas()
+    merged = batch.merge(lat, on=["window_start", "window_end"], how="left", suffixes=("", "_s"))
+    closed = merged[pd.to_datetime(merged["window_end"]) <= watermark]
+    assert closed["n_s"].notna().all() and (closed["n"] == closed["n_s"]).all()
+    assert (closed["latency_seconds"] - closed["latency_seconds_s"]).abs().max() < 1e-12
+    assert len(lat) <= len(batch)
+    rates = stream_jobs.stream_request_rates(spark, folder, out=f"{scratch}/rates").toPandas()
+    req = monitoring_jobs.request_rate(spark, folder).toPandas()
+    req["series"] = req["endpoint"] + " " + req["status"]
+    m = req.merge(rates[rates["kind"] == "requests"], on=["window_start", "series"], how="left")
+    closed = m[pd.to_datetime(m["window_end_x"]) <= watermark]
+    assert closed["count"].notna().all() and (closed["requests"] == closed["count"]).all()
