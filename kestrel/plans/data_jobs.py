@@ -12,7 +12,7 @@ from kestrel.operators.fingerprint import snapshot_fingerprints
 from kestrel.operators.joins import checked_broadcast
 from kestrel.sources import uploads
 from kestrel.sources.payloads import message_outcome
-from kestrel.sources.records import to_messages
+from kestrel.sources.records import publish, to_messages
 from kestrel.sources.tables import Tables
 
 BACKFILL_PREFIX = "backfill/"
@@ -39,8 +39,12 @@ def validate_by_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return validation.validate_by_snapshot(Tables(spark, folder).card_txns)
 
 
-def row_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return validation.row_quarantine(Tables(spark, folder).card_txns)
+def row_quarantine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Rejected transactions with their first fault; with `out`, also write trainable/ and quarantined/."""
+    txns = Tables(spark, folder).card_txns
+    if out is not None:
+        validation.write_quarantine(txns, f"{out}/trainable", f"{out}/quarantined")
+    return validation.row_quarantine(txns)
 
 
 def dataset_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,17 +71,31 @@ def first_rows(spark: SparkSession, folder: str, n: int = 1000) -> DataFrame:
     return uploads.first_rows(uploads.csv_ingest(Tables(spark, folder).upload_lines), n)
 
 
-def transaction_replay(spark: SparkSession, folder: str, limit: int | None = None) -> DataFrame:
-    """Labelled rows as topic messages of the 30 features, in txn_id order."""
-    return to_messages(Tables(spark, folder).card_txns, limit=limit)
+def transaction_replay(
+    spark: SparkSession, folder: str, limit: int | None = None, target: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """Labelled rows as topic messages of the 30 features, in txn_id order; with `target`,
+    also append them to that topic (``fmt="kafka"``) or folder."""
+    messages = to_messages(Tables(spark, folder).card_txns, limit=limit)
+    if target is not None:
+        publish(messages, target, fmt)
+    return messages
 
 
-def baseline_stats(spark: SparkSession, folder: str, snapshot: str | None = None) -> DataFrame:
-    """Drift baseline over trainable rows (optionally one snapshot)."""
+def baseline_stats(
+    spark: SparkSession, folder: str, snapshot: str | None = None, job_id: str | None = None, store: str | None = None
+) -> DataFrame:
+    """Drift baseline over trainable rows (optionally one snapshot); with `store` and `job_id`,
+    also append it to the baseline table under that job."""
     df = Tables(spark, folder).card_txns
     if snapshot is not None:
         df = df.filter(F.col("snapshot") == snapshot)
-    return drift.baseline_stats(validation.trainable_rows(df))
+    base = drift.baseline_stats(validation.trainable_rows(df))
+    if store is not None:
+        if job_id is None:
+            raise ValueError("storing a baseline needs the training job's id")
+        drift.write_baseline(base, job_id, store)
+    return base
 
 
 def drift_score(spark: SparkSession, folder: str, job_id: str | None = None, snapshot: str | None = None) -> DataFrame:

@@ -22,9 +22,13 @@ def scored_requests(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.score_requests(t.api_requests, t.model_runs, t.model_terms)
 
 
-def api_request_scoring(spark: SparkSession, folder: str) -> DataFrame:
-    """Every prediction request with a status, and a score or a rejection reason."""
-    return monitoring.request_log(scored_requests(spark, folder))
+def api_request_scoring(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every prediction request with a status, and a score or a rejection reason; with `out`,
+    the request log table (no raw features) is also written there."""
+    log = monitoring.request_log(scored_requests(spark, folder))
+    if out is not None:
+        log.write.mode("errorifexists").parquet(out)
+    return log
 
 
 def outcome_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,8 +24,14 @@ def _trainable(t: Tables, snapshot: str | None = None) -> DataFrame:
     return validation.trainable_rows(df)
 
 
-def stratified_split(spark: SparkSession, folder: str, snapshot: str | None = None, seed: int = spec.SEED) -> DataFrame:
+def stratified_split(
+    spark: SparkSession, folder: str, snapshot: str | None = None, seed: int = spec.SEED, out: str | None = None
+) -> DataFrame:
+    """Each trainable transaction's split; with `out`, the rows (features and label) are written
+    partitioned by split and the assignment is read back from them."""
     rows = _trainable(Tables(spark, folder), snapshot)
+    if out is not None:
+        return _persisted_split(spark, rows, out, seed).select("txn_id", spec.LABEL, "split")
     return split.stratified_split(rows, seed=seed).select("txn_id", spec.LABEL, "split")
 
 

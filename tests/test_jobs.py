@@ -41,3 +41,22 @@ def test_retrain_writes_every_output(spark, data_root, scratch):
     assert reg["run_id"] == report["winner_run_id"] and reg["version"] == 11
     loaded = bundle.load_bundle(spark, scratch, report["winner_run_id"])
     assert loaded.metadata["fingerprint"] == report["fingerprint"]
+
+
+def test_jobs_write_their_outputs(spark, data_root, scratch):
+    from kestrel.plans import data_jobs, monitoring_jobs
+
+    folder = f"{data_root}/sf0.01"
+    q = data_jobs.row_quarantine(spark, folder, out=f"{scratch}/q")
+    kept = spark.read.parquet(f"{scratch}/q/trainable").count()
+    rejected = spark.read.parquet(f"{scratch}/q/quarantined")
+    assert rejected.count() == q.count() and "reason" in rejected.columns
+    assert kept + q.count() == spark.read.parquet(f"{folder}/card_txns.parquet").select("txn_id").distinct().count()
+    data_jobs.baseline_stats(spark, folder, job_id="job-a", store=f"{scratch}/baselines")
+    assert spark.read.parquet(f"{scratch}/baselines").filter("job_id = 'job-a'").count() == 6
+    parts = training_jobs.stratified_split(spark, folder, out=f"{scratch}/splits")
+    assert parts.count() == spark.read.parquet(f"{scratch}/splits").count()
+    log = monitoring_jobs.api_request_scoring(spark, folder, out=f"{scratch}/log")
+    assert spark.read.parquet(f"{scratch}/log").count() == log.count()
+    data_jobs.transaction_replay(spark, folder, limit=10, target=f"{scratch}/topic")
+    assert spark.read.parquet(f"{scratch}/topic").count() == 10
