@@ -20,6 +20,8 @@ from kestrel.operators.joins import checked_broadcast
 
 # A model has one term per feature plus the intercept; more rows than this is not a model.
 MAX_TERMS = 1024
+# Marks the rows of a model table (a run whose terms exist), whatever the terms hold.
+HAS_TERMS = "_has_terms"
 
 
 class ModelError(ValueError):
@@ -77,9 +79,10 @@ def model_table(runs: DataFrame, terms: DataFrame, features: Sequence[str] = spe
             F.max(F.when(hit, F.col("center"))).alias(center_col(f)),
             F.max(F.when(hit, F.col("scale"))).alias(scale_col(f)),
         ]
-    wide = terms.groupBy("run_id").agg(*aggs)
+    wide = terms.groupBy("run_id").agg(*aggs).withColumn(HAS_TERMS, F.lit(True))
     meta = runs.select("run_id", "job_id", "candidate", "threshold")
-    return meta.join(wide, "run_id")
+    # Every run with terms can score; its registry row supplies threshold and lineage.
+    return wide.join(meta, "run_id", "left")
 
 
 def models_for_join(runs: DataFrame, terms: DataFrame, features: Sequence[str] = spec.FEATURES) -> DataFrame:

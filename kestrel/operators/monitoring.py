@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel import spec
-from kestrel.functions.scoring import INTERCEPT_COL, alert, joined_probability
-from kestrel.operators.models import models_for_join
+from kestrel.functions.scoring import alert, joined_probability
+from kestrel.operators.models import HAS_TERMS, models_for_join
 from kestrel.sources.payloads import request_check
 
 ERROR_TYPES = {
@@ -44,7 +44,7 @@ def score_requests(requests: DataFrame, runs: DataFrame, terms: DataFrame) -> Da
     table = models_for_join(runs, terms).withColumnRenamed("run_id", "served_run_id")
     joined = checked.join(table, "served_run_id", "left")
     status = (
-        F.when(F.col("served_run_id").isNull() | F.col(INTERCEPT_COL).isNull(), F.lit(spec.MODEL_MISSING))
+        F.when(F.col("served_run_id").isNull() | F.col(HAS_TERMS).isNull(), F.lit(spec.MODEL_MISSING))
         .when(~F.col("valid"), F.lit(spec.VALIDATION_ERROR))
         .when(F.col("fault").isNotNull(), F.lit(spec.ERROR))
         .otherwise(F.lit(spec.SUCCESS))
