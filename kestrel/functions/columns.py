@@ -123,3 +123,17 @@ def sorted_bucket(bounds: Column, value: Column, size: int) -> Column:
 
     widths = F.array(*[F.lit(size >> i) for i in range(1, levels + 1)])
     return F.aggregate(widths, F.lit(0), step)
+
+
+MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_DAY = 24 * MICROS_PER_HOUR
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def utc_hour(ts: Column) -> Column:
+    """The timestamp truncated to its UTC hour, whatever the session time zone."""
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR)).cast("long") * MICROS_PER_HOUR)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel import spec
+from kestrel.functions.columns import utc_day
 from kestrel.functions.scoring import alert, joined_probability
 from kestrel.operators.models import HAS_TERMS, models_for_join
 from kestrel.sources.payloads import request_check
@@ -221,7 +222,7 @@ def latency_quantile(
 def version_traffic(scored: DataFrame) -> DataFrame:
     """Daily traffic, failures and alerts per served model (null served model is its own group)."""
     ok = F.col("status") == spec.SUCCESS
-    agg = scored.groupBy(F.to_date("received_at").alias("day"), "served_run_id").agg(
+    agg = scored.groupBy(utc_day(F.col("received_at")).alias("day"), "served_run_id").agg(
         F.count("*").alias("requests"),
         F.count_if(ok).alias("successes"),
         F.count_if(~ok).alias("failures"),
@@ -237,7 +238,7 @@ def approx_latency_quantiles(
 ) -> DataFrame:
     """Daily latency quantiles of successes, rank error at most n / accuracy; n exact."""
     ok = successes(scored).filter(F.col("latency_seconds").isNotNull())
-    agg = ok.groupBy(F.to_date("received_at").alias("day")).agg(
+    agg = ok.groupBy(utc_day(F.col("received_at")).alias("day")).agg(
         F.percentile_approx("latency_seconds", list(qs), accuracy).alias("_v"), F.count("*").alias("n")
     )
     qarr = F.array(*[F.lit(float(q)) for q in qs])

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel import spec
+from kestrel.functions.columns import utc_hour
 from kestrel.operators import drift, validation
 from kestrel.operators.fingerprint import snapshot_fingerprints
 from kestrel.operators.joins import checked_broadcast
@@ -134,4 +135,4 @@ def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly counts of topic messages by validation outcome, each (topic, partition, offset) once."""
     msgs = Tables(spark, folder).txn_messages.dropDuplicates(["topic", "partition", "offset"])
     checked = message_outcome(msgs)
-    return checked.groupBy(F.date_trunc("hour", "msg_ts").alias("hour"), "outcome").agg(F.count("*").alias("messages"))
+    return checked.groupBy(utc_hour(F.col("msg_ts")).alias("hour"), "outcome").agg(F.count("*").alias("messages"))

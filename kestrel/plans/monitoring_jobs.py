@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel import spec
+from kestrel.functions.columns import utc_day
 from kestrel.operators import drift, monitoring
 from kestrel.sources.payloads import request_check
 from kestrel.sources.tables import Tables
@@ -156,7 +157,7 @@ def drift_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Daily drift of successful requests against the baseline of the model that served them."""
     t = Tables(spark, folder)
     ok = monitoring.successes(monitoring.score_requests(t.api_requests, t.model_runs, t.model_terms))
-    ok = ok.withColumn("day", F.to_date("received_at"))
+    ok = ok.withColumn("day", utc_day(F.col("received_at")))
     means = drift.feature_means(ok, ["served_run_id", "day"]).withColumnRenamed("_n", "requests")
     joined = means.join(_served_baselines(t), ["served_run_id", "feature"])
     return drift.scored_drift(joined).select(

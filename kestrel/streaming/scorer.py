@@ -74,14 +74,15 @@ def dead_letters(checked: DataFrame) -> DataFrame:
 
 
 def display_columns(pred: DataFrame) -> DataFrame:
-    """The console view: six formatted columns."""
+    """The console view: six formatted columns; the processing time is written in UTC."""
+    zone = pred.sparkSession.conf.get("spark.sql.session.timeZone")
     return pred.select(
         F.col("Time").cast("bigint").alias("Time"),
         F.round("Amount", 2).alias("Amount"),
         F.round("fraud_probability", 6).alias("fraud_probability"),
         "predicted_class",
         F.substring("model_version", 1, 16).alias("model_version"),
-        F.date_format("processed_at", "yyyy-MM-dd HH:mm:ss").alias("processed_at"),
+        F.date_format(F.to_utc_timestamp("processed_at", zone), "yyyy-MM-dd HH:mm:ss").alias("processed_at"),
     )
 
 
