@@ -60,3 +60,17 @@ def test_jobs_write_their_outputs(spark, data_root, scratch):
     assert spark.read.parquet(f"{scratch}/log").count() == log.count()
     data_jobs.transaction_replay(spark, folder, limit=10, target=f"{scratch}/topic")
     assert spark.read.parquet(f"{scratch}/topic").count() == 10
+
+
+def test_file_digests_are_plain_sha256(spark, scratch):
+    import hashlib
+
+    from kestrel.operators.fingerprint import file_digests
+
+    # Made-up file contents for the test.
+    contents = {"a.csv": b"Time,V1\n1,2\n", "b.csv": b"x" * 5000}
+    for name, data in contents.items():
+        with open(os.path.join(scratch, name), "wb") as fh:
+            fh.write(data)
+    got = {os.path.basename(r["path"]): r["sha256"] for r in file_digests(spark, scratch).collect()}
+    assert got == {name: hashlib.sha256(data).hexdigest() for name, data in contents.items()}
