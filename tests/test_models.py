@@ -125,3 +125,23 @@ def test_promotion_sequence(spark):
     out = selection.champion_promotion(winners).orderBy("version").collect()
     assert [r["promoted"] for r in out] == [True, False, True, False]
     assert [r["champion_version"] for r in out] == [1, 1, 3, 3]
+
+
+def test_logistic_on_labelled_rows_matches_direct_solve(spark, data_root):
+    from kestrel.operators.validation import trainable_rows
+    from kestrel.plans import training_jobs
+
+    folder = f"{data_root}/sf0.01"
+    got = {r["term"]: r for r in training_jobs.fit_logistic(spark, folder).collect()}
+    rows = trainable_rows(spark.read.parquet(f"{folder}/card_txns.parquet")).toPandas()
+    x = rows[spec.FEATURES].to_numpy(dtype=float)
+    y = rows["Class"].to_numpy()
+    xs = x.copy()
+    for j, f in enumerate(spec.FEATURES):
+        xs[:, j] = (x[:, j] - got[f]["center"]) / got[f]["scale"]
+    n, p = len(y), int(y.sum())
+    w = np.where(y == 1, n / (2 * p), n / (2 * (n - p)))
+    beta = numpy_logistic(xs, y, w)
+    assert got["intercept"]["weight"] == pytest.approx(beta[0], rel=1e-4, abs=1e-6)
+    for j, f in enumerate(spec.FEATURES):
+        assert got[f]["weight"] == pytest.approx(beta[j + 1], rel=1e-4, abs=1e-6), f
