@@ -1,0 +1 @@
+"""DataFrame-in, DataFrame-out operators: validation, splits, training, metrics, drift, monitoring, selection."""
