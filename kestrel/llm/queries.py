@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kestrel.llm import exact_dedup, licenses, near_dedup, url_filter
+from kestrel.llm import bpe, decontamination, exact_dedup, licenses, near_dedup, toxicity, url_filter
+from kestrel.llm.text import held_out
 from kestrel.sources.tables import read_table
 
 #: Host, start of path, and verdict.
@@ -17,6 +21,42 @@ URL_RULES = (
 )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic each document is, by a model that saw no label of the held-out fifth."""
+    docs = read_table(spark, folder, "documents")
+    labels = read_table(spark, folder, "labels").where(~held_out("doc_id", 5, 0))
+    scores = toxicity.score_documents(docs, toxicity.learn(docs, labels))
+    return scores.select("doc_id", held_out("doc_id", 5, 0).alias("held_out"), "score", "predicted")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark passages, with the items found."""
+    found = decontamination.contaminated_passages(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    )
+    return found.groupBy("doc_id").agg(
+        F.array_sort(F.collect_set("item_id")).alias("item_ids"), F.max("n_equal").alias("n_equal")
+    )
+
+
+TOKENIZER = "word_bpe_49k.json"
+
+
+def token_digests(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Number and digest of each document's tokens, and the digest of the text they decode to.
+
+    The tokenizer folder is that of the environment variable TOKENIZER_DIR by default.
+    """
+    file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    encoded = bpe.encode_documents(read_table(spark, folder, "documents"), file)
+    return encoded.select(
+        "doc_id",
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are copies, and which copy stays."""
     return exact_dedup.exact_duplicates(read_table(spark, folder, "documents"))

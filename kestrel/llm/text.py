@@ -8,6 +8,7 @@ and ``bytes.lower()`` lowers A-Z only, so texts travel to Python as bytes.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 
 #: Words whose hashes a Python worker remembers at once (about 60 MB).
 REMEMBERED_WORDS = 300_000
+#: Documents that a Python worker reads and returns at once.
+ROWS = 500
 
 
 class WordHashes(dict):
@@ -50,6 +53,11 @@ def window_hashes(hashes: np.ndarray, offsets: tuple[int, ...]) -> np.ndarray:
     return mix(total)
 
 
+def lower_latin(text: Column) -> Column:
+    """A-Z in lower case; unlike lower(), its cost follows the length of a long text."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def held_out(doc_id: Column | str, parts: int, part: int) -> Column:
     """Whether a document belongs to the held-out part, by the CRC-32 of its id as text."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % parts == part, F.lit(False))
@@ -69,7 +77,8 @@ def map_texts(
     arrow = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (tuple(column.to_pylist() for column in batch.columns) for batch in batches)
+        slices = (batch.slice(start, ROWS) for batch in batches for start in range(0, len(batch), ROWS))
+        rows = (tuple(column.to_pylist() for column in part.columns) for part in slices)
         for columns in work(rows):
             yield pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) for f in arrow], schema=arrow)
 

@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.llm.text import lower_latin
+
 #: Filter bits per rule, and bits set for each rule within its block.
 BITS_PER_RULE = 16
 BITS_SET = 8
@@ -25,7 +27,7 @@ BROADCAST_BLOCKS = 500_000
 def address(url: Column) -> tuple[Column, Column]:
     """Host and path of a URL; both empty without '://'."""
     rest = F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://(.*)\z", 1)
-    host = F.translate(F.regexp_extract(rest, r"(?s)^([^/?#]*)", 1), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    host = lower_latin(F.regexp_extract(rest, r"(?s)^([^/?#]*)", 1))
     return host, F.regexp_extract(rest, r"(?s)^[^/?#]*([^?#]*)", 1)
 
 
