@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import bpe, decontamination, exact_dedup, licenses, near_dedup, toxicity, url_filter
+from kestrel.llm import bpe, decontamination, exact_dedup, html_text, language_model, licenses, near_dedup, substrings, toxicity, url_filter
 from kestrel.llm.text import held_out
 from kestrel.sources.tables import read_table
 
@@ -72,6 +72,26 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_dedup.near_duplicates(read_table(spark, folder, "documents"), similarity=0.85)
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article on each web page, and its length."""
+    return html_text.main_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each text is under a model of six sevenths of the documents."""
+    docs = read_table(spark, folder, "documents")
+    scores = language_model.score_texts(docs, ~held_out("doc_id", 7, 2))
+    return scores.withColumn("held_out", held_out("doc_id", 7, 2)).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 20 words that stand earlier in the corpus."""
+    left = substrings.without_repeats(read_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's address may be used, and by which rule."""
     rules = spark.createDataFrame(list(URL_RULES), "host string, path string, verdict string")
