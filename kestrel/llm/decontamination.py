@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.text import WordHashes, map_texts, window_hashes
+from kestrel.llm.text import map_texts, window_hashes, word_hashes
 
 #: Positions that each mask looks at.
 MASKS = ((0, 1, 2, 3, 4, 5), (0, 1, 3, 4, 6, 7), (0, 2, 3, 5, 7, 8))
@@ -31,17 +31,16 @@ BLOCK_BYTES = 4_000_000
 PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
-def plain_words(text: bytes) -> list[bytes]:
-    """Words without ASCII punctuation, A-Z in lower case."""
-    return text.lower().translate(None, PUNCTUATION).split()
+def plain_words(text: bytes) -> np.ndarray:
+    """Hashes of words without ASCII punctuation, A-Z in lower case."""
+    return word_hashes(text.translate(None, PUNCTUATION), lower=True)
 
 
 class SeedIndex:
     """Seeds of one block of benchmark items."""
 
     def __init__(self, items: list[tuple[int, bytes]]):
-        hashes = WordHashes()
-        texts = [(item, hashes.of(plain_words(text))) for item, text in items]
+        texts = [(item, plain_words(text)) for item, text in items]
         self.items = [(item, words) for item, words in texts if len(words) >= LEAST_WORDS]
         self.seeds = []
         for mask in MASKS:
@@ -98,12 +97,11 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         sent = spark.sparkContext.broadcast(SeedIndex([(r.item_id, bytes(r.text)) for r in part]))
 
         def work(batches):
-            hashes = WordHashes()
             for ids, texts in batches:
                 rows = [
                     (doc, item, *found)
                     for doc, text in zip(ids, texts, strict=True)
-                    for item, found in sorted(sent.value.overlaps(hashes.of(plain_words(text))).items())
+                    for item, found in sorted(sent.value.overlaps(plain_words(text)).items())
                 ]
                 yield {name: [row[i] for row in rows] for i, name in enumerate(("doc_id", "item_id", "start_word", "n_words", "n_equal"))}
 

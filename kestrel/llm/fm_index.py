@@ -1,4 +1,4 @@
-"""A compressed full-text index over numbers: Burrows-Wheeler transform in a wavelet tree."""
+"""A full-text index over numbers: the Burrows-Wheeler transform in a wavelet tree."""
 
 from __future__ import annotations
 
@@ -45,12 +45,13 @@ class FmIndex:
     def __init__(self, text: np.ndarray, depth: int):
         self.suffixes = suffix_array(text, depth)
         self.tree = WaveletTree(text[self.suffixes - 1])
-        self.smaller = np.concatenate([[0], np.cumsum(np.bincount(text))])
+        self.smaller = np.concatenate([[0], np.cumsum(np.bincount(text))]).astype(np.int32)
 
     def search(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each row of `patterns`, the range of suffixes that start with it."""
-        low = np.zeros(len(patterns), np.int64)
-        high = np.full(len(patterns), len(self.suffixes), np.int64)
+        patterns = patterns.astype(np.int32)
+        low = np.zeros(len(patterns), np.int32)
+        high = np.full(len(patterns), len(self.suffixes), np.int32)
         for number in patterns.T[::-1]:
             low = self.smaller[number] + self.tree.rank(number, low)
             high = self.smaller[number] + self.tree.rank(number, high)

@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.components import connected_components
-from kestrel.llm.text import WordHashes, map_texts, stored, window_hashes
+from kestrel.llm.text import map_texts, mix, stored, window_hashes, word_hashes
 
 SHINGLE_WORDS = 5
 BAND_ROWS = 4
@@ -45,12 +45,12 @@ SET_SKETCH_BITS = 1024
 COMPARISONS = (64, 2_000_000)
 
 
-def shingles(text: bytes, hashes: WordHashes) -> np.ndarray:
+def shingles(text: bytes) -> np.ndarray:
     """The sorted distinct shingle hashes of one text."""
-    words = text.lower().split()
-    if not words:
-        return np.zeros(0, np.uint64)
-    return np.unique(window_hashes(hashes.of(words), tuple(range(min(SHINGLE_WORDS, len(words))))))
+    words = word_hashes(text, lower=True)
+    if not len(words):
+        return words
+    return np.unique(window_hashes(words, tuple(range(min(SHINGLE_WORDS, len(words))))))
 
 
 def bands_for(similarity: float) -> int:
@@ -88,20 +88,20 @@ class Signer:
         least = np.full(self.samples, 2**32 - 1, np.uint32)
         for start in range(0, len(short), 2048):
             np.minimum(least, (short[start : start + 2048, None] * self.factors + self.shifts).min(axis=0), out=least)
-        salted = least.astype(np.uint64) + self.salts
+        salted = mix(least.astype(np.uint64) + self.salts)
         keys = window_hashes(salted, self.band_offsets)[::BAND_ROWS]
-        return keys.view(np.int64), odd_sketch(window_hashes(salted, (0,)), SKETCH_BITS)
+        return keys.view(np.int64), odd_sketch(salted, SKETCH_BITS)
 
 
 def signatures(docs: DataFrame, similarity: float) -> DataFrame:
     """One row per document: set size, digest of the set, band keys and odd sketches."""
 
     def work(batches):
-        hashes, signer = WordHashes(), Signer(bands_for(similarity))
+        signer = Signer(bands_for(similarity))
         for ids, texts in batches:
             out = {"doc_id": ids, "n_shingles": [], "set_key": [], "bands": [], "sketch": [], "set_sketch": []}
             for text in texts:
-                items = shingles(text, hashes)
+                items = shingles(text)
                 keys, sketch = signer.sign(items) if len(items) else (None, None)
                 out["n_shingles"].append(len(items))
                 out["set_key"].append(xxhash.xxh3_128_digest(items.tobytes()))
@@ -116,9 +116,8 @@ def signatures(docs: DataFrame, similarity: float) -> DataFrame:
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
     def work(batches):
-        hashes = WordHashes()
         for ids, texts in batches:
-            yield {"doc_id": ids, "items": [shingles(text, hashes).view(np.int64) for text in texts]}
+            yield {"doc_id": ids, "items": [shingles(text).view(np.int64) for text in texts]}
 
     return map_texts(docs, "doc_id long, items array<long>", work)
 

@@ -30,13 +30,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.fm_index import FmIndex
-from kestrel.llm.text import WordHashes, map_texts, stored, window_hashes
+from kestrel.llm.text import POWERS, map_texts, mix, stored, window_hashes, word_hashes
 
 WINDOW = 20
 #: Words in the groups whose least hash is a window's anchor.
 GROUP = 5
 #: Different stretches with one anchor that a shard takes, and stretches in a shard on average.
-SHARED, SHARD = 2_000, 20_000
+SHARED, SHARD = 2_000, 3_000
 
 
 def stretches(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -56,20 +56,17 @@ def stretches(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray,
     starts = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
     sizes = np.diff(np.append(starts, len(place)))
     # A digest of any stretch of words, from sums over the beginnings of the document.
-    powers = np.cumprod(np.full(len(hashes) + 1, 0x9E3779B97F4A7C15, np.uint64))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(window_hashes(hashes, (0,)) * powers[:-1])])
-    inverse = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
-    back = np.cumprod(np.full(len(hashes) + 1, inverse, np.uint64))
-    digest = (sums[starts + sizes + window - 1] - sums[starts]) * back[starts]
-    digest = window_hashes(digest + (place[starts] - starts).astype(np.uint64) + (sizes.astype(np.uint64) << np.uint64(32)), (0,))
+    POWERS.reach(len(hashes))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * POWERS.up[: len(hashes)])])
+    digest = (sums[starts + sizes + window - 1] - sums[starts]) * POWERS.down[starts]
+    digest = mix(digest + mix((place[starts] - starts + (sizes << 32)).astype(np.uint64)))
     return groups[place[starts]].view(np.int64), digest.view(np.int64), starts, sizes
 
 
 def anchored(docs: DataFrame, window: int) -> DataFrame:
     def work(batches):
-        hashes = WordHashes()
         for ids, texts in batches:
-            found = [stretches(hashes.of(text.split()), window) for text in texts]
+            found = [stretches(word_hashes(text), window) for text in texts]
             columns = [np.concatenate(c) for c in zip(*found, strict=True)]
             doc_ids = [doc for doc, f in zip(ids, found, strict=True) for _ in range(len(f[0]))]
             yield dict(zip(("doc_id", "anchor", "digest", "start", "n"), (doc_ids, *columns), strict=True))
@@ -111,11 +108,10 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     wanted = partial.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "kinds", "start", "n")).alias("wanted"))
 
     def cut(batches):
-        hashes = WordHashes()
         for ids, texts, lists in batches:
             out = {name: [] for name in ("doc_id", "start", "anchor", "words")}
             for doc, text, wanted in zip(ids, texts, lists, strict=True):
-                words = hashes.of(text.split())
+                words = word_hashes(text)
                 single = window_hashes(words, tuple(range(window))).view(np.int64)
                 for w in wanted:
                     start, n = w["start"], w["n"]

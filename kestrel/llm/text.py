@@ -12,29 +12,13 @@ from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Words whose hashes a Python worker remembers at once (about 60 MB).
-REMEMBERED_WORDS = 300_000
 #: Documents that a Python worker reads and returns at once.
 ROWS = 500
 
 
-class WordHashes(dict):
-    """Hash of each word; remembers a bounded number of them."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
-
-
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 bits."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -42,6 +26,57 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def powers_of(base: int, n: int) -> np.ndarray:
+    factors = np.full(n, base, np.uint64)
+    factors[0] = 1
+    return np.cumprod(factors)
+
+
+class Powers:
+    """Powers of an odd number and of its inverse, modulo 2^64, as far as they have been needed."""
+
+    base = 0x9E3779B97F4A7C15
+
+    def __init__(self):
+        self.up = self.down = np.ones(1, np.uint64)
+
+    def reach(self, n: int) -> None:
+        if n > len(self.up):
+            n = max(n, 2 * len(self.up))
+            self.up, self.down = (powers_of(b, n) for b in (self.base, pow(self.base, -1, 2**64)))
+
+
+POWERS = Powers()
+#: A random number for each byte; the second table reads A-Z as a-z.
+CODES = np.random.default_rng(11).integers(1, 2**63, 256, np.uint64) | np.uint64(1)
+LOWER_CODES = CODES[np.frombuffer(bytes(range(256)).lower(), np.uint8)]
+LETTER = np.array([not bytes([b]).isspace() for b in range(256)])
+#: Bytes that are hashed together; a longer text is cut between words.
+PIECE = 1 << 20
+
+
+def word_hashes(text: bytes, lower: bool = False) -> np.ndarray:
+    """A 64-bit hash of each word, all words of a text at once."""
+    if len(text) > PIECE:
+        cut = next((i for i in range(PIECE, len(text)) if not LETTER[text[i]]), len(text))
+        if cut < len(text):
+            parts = [word_hashes(text[:cut], lower)]
+            while cut < len(text):
+                end = next((i for i in range(cut + PIECE, len(text)) if not LETTER[text[i]]), len(text))
+                parts.append(word_hashes(text[cut:end], lower))
+                cut = end
+            return np.concatenate(parts)
+    letters = np.frombuffer(text, np.uint8)
+    inside = np.zeros(len(letters) + 2, np.int8)
+    inside[1:-1] = LETTER[letters]
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    POWERS.reach(len(letters) + 1)
+    sums = np.zeros(len(letters) + 1, np.uint64)
+    np.cumsum((LOWER_CODES if lower else CODES)[letters] * POWERS.up[: len(letters)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * POWERS.down[starts])
+
+
 def window_hashes(hashes: np.ndarray, offsets: tuple[int, ...]) -> np.ndarray:
     """One hash for each start position, over the words at `offsets` from it, in order."""
     n = len(hashes) - offsets[-1]
@@ -49,7 +84,7 @@ def window_hashes(hashes: np.ndarray, offsets: tuple[int, ...]) -> np.ndarray:
         return np.zeros(0, np.uint64)
     total = np.zeros(n, np.uint64)
     for offset in offsets:
-        total = total * np.uint64(0x9E3779B97F4A7C15) + mix(hashes[offset : offset + n])
+        total = total * np.uint64(POWERS.base) + hashes[offset : offset + n]
     return mix(total)
 
 
