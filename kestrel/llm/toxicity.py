@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from kestrel.llm.text import map_texts
 
 #: Labelled documents to learn from, and features of the model, at most.
-SAMPLE = 20_000
+SAMPLE = 8_000
 FEATURES = 512
 BEGINNINGS = (3, 4, 5, 6, 7)
 WORD = re.compile(r"[^\W\d_]+")
@@ -110,7 +110,7 @@ def fit_weights(
     penalty[width, width] = 1e-6
     weights = np.zeros(width + 1)
     for _ in range(30):
-        chance = 1 / (1 + np.exp(-np.clip(design @ weights, -30, 30)))
+        chance = 1 / (1 + np.exp(-np.clip(design @ weights.astype(np.float32), -30, 30)))
         slope = design.T @ (chance - labels) + penalty @ weights
         curve = (design * (chance * (1 - chance))[:, None]).T @ design + penalty
         step = np.linalg.solve(curve, slope)
@@ -172,7 +172,6 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityM
                         out["values"].append(change)
             yield out
 
-    # Of a sentence's change only its sum of squares matters, but single rows keep the fit easy to read.
     data = map_texts(rows, "label int, values array<float>", vectors, "toxic").toArrow()
     values = data["values"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(data.num_rows, -1)
     marks = data["label"].to_numpy()
