@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,6 +94,26 @@ def register(spark: SparkSession, folder: str, rows: list[tuple]) -> None:
     spark.createDataFrame(rows, REGISTRY_SCHEMA).write.mode("append").parquet(f"{folder.rstrip('/')}/registry")
 
 
+def _read_if_any(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table in `path`, or an empty one if nothing has been written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def registered(spark: SparkSession, folder: str) -> DataFrame:
+    """All version rows of the registry."""
+    return _read_if_any(spark, f"{folder.rstrip('/')}/registry", REGISTRY_SCHEMA)
+
+
+def saved_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """run_id of every bundle in the folder that is complete."""
+    return _read_if_any(spark, f"{folder.rstrip('/')}/bundles/version=*/metadata", META_SCHEMA).select("run_id").distinct()
+
+
 def champion_version(spark: SparkSession, folder: str) -> str:
     reg = spark.read.parquet(f"{folder.rstrip('/')}/registry")
     row = reg.filter(F.col("promoted")).orderBy(F.col("version").desc()).select("run_id", "version").first()

@@ -88,7 +88,8 @@ def running_totals(
     x = x.join(offsets, [*groups, "_rt_b"])
     inside = (
         Window.partitionBy(*groups, "_rt_b")
-        .orderBy(k, *tiebreak)
+        # By the key itself: as a double, neighbouring large ids would be ties.
+        .orderBy(F.col(key).desc() if descending else F.col(key).asc(), *tiebreak)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     keep = [c for c in df.columns if c != "_rt_all"]

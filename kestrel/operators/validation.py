@@ -47,12 +47,12 @@ def _any(conds):
     return out
 
 
-def _row_checks(features: Sequence[str], label: str, present: set[str]) -> dict[str, F.Column]:
-    """Per-row predicates of checks 2, 4, 5 and 6 over the columns that exist."""
+def _row_checks(features: Sequence[str], label: str, present: set[str], others: Sequence[str] = ()) -> dict[str, F.Column]:
+    """Per-row predicates of checks 2, 4, 5 and 6 over the columns that exist; `others` are those of other types."""
     cols = [c for c in list(features) + [label] if c in present]
     feats = [c for c in features if c in present]
     return {
-        "nulls": _any(is_missing(F.col(c)) for c in cols),
+        "nulls": _any([*(is_missing(F.col(c)) for c in cols), *(F.col(c).isNull() for c in others)]),
         "non_finite": _any(is_infinite(F.col(c).cast("double")) for c in feats),
         "negative_amount": F.coalesce(F.col(spec.AMOUNT) < 0, F.lit(False)) if spec.AMOUNT in present else F.lit(False),
         # Truncated toward zero, a label is 0 or 1 exactly when -1 < label < 2.
@@ -71,7 +71,7 @@ def validate_dataset(
     df: DataFrame,
     features: Sequence[str] = spec.FEATURES,
     label: str = spec.LABEL,
-    report_only: bool = True,
+    report_only: bool = False,
 ) -> DataFrame:
     """Six ordered checks with their counts; raise on the first failure unless report_only.
 
@@ -83,7 +83,7 @@ def validate_dataset(
     missing = [c for c in expected if c not in fields]
     non_numeric = [c for c in expected if c in fields and not isinstance(fields[c], T.NumericType)]
     present = {c for c in expected if c in fields and c not in non_numeric}
-    preds = _row_checks(features, label, present)
+    preds = _row_checks(features, label, present, non_numeric)
     agg = df.agg(*[F.count_if(preds[name]).alias(name) for name in ["nulls", "non_finite", "negative_amount", "bad_label"]])
     counts = agg.first().asDict()
     values = [

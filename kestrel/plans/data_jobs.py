@@ -30,7 +30,12 @@ def backfill_snapshot(txns: DataFrame) -> str:
     return row["snapshot"]
 
 
-def validate_dataset(spark: SparkSession, folder: str, report_only: bool = True) -> DataFrame:
+def dataset_check_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The six ordered data checks over all labelled rows, reported whether they fail or not."""
+    return validate_dataset(spark, folder, report_only=True)
+
+
+def validate_dataset(spark: SparkSession, folder: str, report_only: bool = False) -> DataFrame:
     """The six ordered data checks over all labelled rows; fails on the first unless report_only."""
     t = Tables(spark, folder)
     return validation.validate_dataset(spark, t.card_txns, report_only=report_only)

@@ -59,7 +59,7 @@ def prediction_display(spark: SparkSession, folder: str, run_id: str | None = No
 
 
 def _requests_stream(
-    spark: SparkSession, folder: str, source_path: str | None, max_files: int | None, delay: str = monitor.DEDUP_DELAY
+    spark: SparkSession, folder: str, source_path: str | None, max_files: int | None, delay: str | None = None
 ) -> DataFrame:
     t = Tables(spark, folder)
     src = monitor.read_requests(spark, "parquet", source_path or t.stream_path(API_REQUESTS), max_files)
@@ -78,7 +78,8 @@ def _append_each_batch(path: str):
 def _latest_batch(spark: SparkSession, path: str) -> DataFrame:
     snapshots = spark.read.parquet(path)
     latest = snapshots.agg(F.max("batch_id")).first()[0]
-    return snapshots.filter(F.col("batch_id") == latest).drop("batch_id")
+    # A batch that was written but not committed is written again after a restart, with the same rows.
+    return snapshots.filter(F.col("batch_id") == latest).drop("batch_id").distinct()
 
 
 def stream_outcome_counts(
@@ -112,6 +113,22 @@ def _append(df: DataFrame, path: str, checkpoint: str) -> None:
     q.awaitTermination()
 
 
+def _updated(df: DataFrame, path: str, checkpoint: str, keys: list[str]) -> DataFrame:
+    """Run the stream to its present end and return each key's latest row, windows still open included."""
+    q = (
+        df.writeStream.outputMode("update")
+        .foreachBatch(_append_each_batch(path))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    rows = df.sparkSession.read.parquet(path)
+    values = [c for c in rows.columns if c not in (*keys, "batch_id")]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_latest"))
+    return latest.select(*[F.col(c) if c in keys else F.col(f"_latest.{c}") for c in df.columns])
+
+
 def stream_request_drift(
     spark: SparkSession,
     folder: str,
@@ -135,27 +152,32 @@ def stream_request_drift(
     )
 
 
-def stream_request_rates(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def stream_request_rates(
+    spark: SparkSession, folder: str, out: str | None = None, delay: str = monitor.WINDOW_DELAY
+) -> DataFrame:
     """Request rates (1-minute windows) and error rates (5-minute windows) from the log as a stream.
 
     Long form: (window_start, window_end, kind, series, count, rate), kind 'requests' or 'errors'.
     """
     out = out or work_dir(spark, "stream_rates")
-    scored = _requests_stream(spark, folder, None, None, monitor.WINDOW_DELAY)
-    _append(monitor.window_counts(scored), f"{out}/requests", f"{out}/_checkpoints/requests")
-    _append(monitor.window_errors(scored), f"{out}/errors", f"{out}/_checkpoints/errors")
-    req = spark.read.parquet(f"{out}/requests").select(
+    scored = _requests_stream(spark, folder, None, None, delay)
+    window = ["window_start", "window_end"]
+    req = _updated(monitor.window_counts(scored), f"{out}/requests", f"{out}/_checkpoints/requests", [*window, "endpoint", "status"])
+    err = _updated(monitor.window_errors(scored), f"{out}/errors", f"{out}/_checkpoints/errors", [*window, "type"])
+    req = req.select(
         "window_start", "window_end", F.lit("requests").alias("kind"), F.concat_ws(" ", "endpoint", "status").alias("series"),
         F.col("requests").alias("count"), "rate",
     )
-    err = spark.read.parquet(f"{out}/errors").select(
+    err = err.select(
         "window_start", "window_end", F.lit("errors").alias("kind"), F.col("type").alias("series"), F.col("errors").alias("count"), "rate"
     )
     return req.unionByName(err)
 
 
-def stream_latency_p95(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Windowed p95 latency (5-minute windows) finalised by the watermark."""
+def stream_latency_p95(
+    spark: SparkSession, folder: str, out: str | None = None, delay: str = monitor.WINDOW_DELAY
+) -> DataFrame:
+    """Windowed p95 latency (5-minute windows); requests later than `delay` are left out."""
     out = out or work_dir(spark, "stream_latency")
-    _append(monitor.window_latency(_requests_stream(spark, folder, None, None, monitor.WINDOW_DELAY)), f"{out}/latency", f"{out}/_checkpoints/latency")
-    return spark.read.parquet(f"{out}/latency")
+    latency = monitor.window_latency(_requests_stream(spark, folder, None, None, delay))
+    return _updated(latency, f"{out}/latency", f"{out}/_checkpoints/latency", ["window_start", "window_end"])

@@ -81,11 +81,17 @@ def select_candidate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def champion_promotion(spark: SparkSession, folder: str, registry: str | None = None) -> DataFrame:
-    """Version every job's winner and decide promotion; optionally append the versions to a registry folder."""
+    """Version every job's winner and decide promotion.
+
+    With `registry`, versions that it lacks are appended to it, if their bundle
+    has been saved there.
+    """
     winners = selection.select_candidate(Tables(spark, folder).model_runs)
     versions = selection.champion_promotion(winners)
     if registry is not None:
-        versions.withColumn("registered_at", F.current_timestamp()).write.mode("append").parquet(f"{registry}/registry")
+        saved = bundle.saved_versions(spark, registry).join(bundle.registered(spark, registry), "run_id", "left_anti")
+        new = versions.drop("champion_version").join(saved, "run_id").withColumn("registered_at", F.current_timestamp())
+        bundle.register(spark, registry, new.collect())
     return versions
 
 
@@ -154,15 +160,19 @@ def retrain_champion(
     t = Tables(spark, folder)
     snapshot = snapshot or backfill_snapshot(t.card_txns)
     now = now or datetime.now(timezone.utc).replace(tzinfo=None)
-    job_id = f"retrain-{now.strftime('%Y%m%dT%H%M%S')}"
+    job_id = f"retrain-{now.strftime('%Y%m%dT%H%M%S%f')}"
     out = out or work_dir(spark, "retrain")
+    raw = t.card_txns.filter(F.col("snapshot") == snapshot)
+    checks = {r["check"]: r["count"] for r in validation.validate_dataset(spark, raw, report_only=True).collect()}
+    for check in ("missing_columns", "non_numeric"):
+        if checks[check]:
+            raise validation.DatasetValidationError(check, checks[check])
     rows = _trainable(t, snapshot)
-    validation.validate_dataset(spark, rows, report_only=False)
     counts = training.class_counts(rows)
     training._check_classes(counts)
     fingerprint = snapshot_fingerprints(rows).first()["fingerprint"]
 
-    parts = _persisted_split(spark, rows, f"{out}/splits", seed)
+    parts = _persisted_split(spark, rows, f"{out}/splits/{job_id}", seed)
     train = parts.filter(F.col("split") == "train")
     held = parts.filter(F.col("split") != "train")
 
@@ -220,26 +230,24 @@ def retrain_champion(
         terms=terms if win_cand == spec.LOGISTIC else None,
         pipeline=forest if win_cand == spec.FOREST else None,
     )
-    # Register after the bundle is saved; promotion follows the earlier winners of the registry.
-    history = selection.select_candidate(t.model_runs.unionByName(new_runs, allowMissingColumns=True))
-    versions = selection.champion_promotion(history).filter(F.col("job_id") == job_id).first()
-    bundle.register(
-        spark,
-        out,
-        [(versions["version"], versions["run_id"], job_id, versions["val_pr_auc"], versions["eligible"], versions["promoted"], now)],
-    )
+    # Register after the bundle is saved; the winner competes with the champion that earlier runs left in the registry.
+    earlier = bundle.registered(spark, out).agg(F.max("version"), F.max(F.when(F.col("promoted"), F.col("val_pr_auc")))).first()
+    version, best = (earlier[0] or 0) + 1, -1.0 if earlier[1] is None else earlier[1]
+    promoted = bool(winner["eligible"]) and winner["val_pr_auc"] is not None and winner["val_pr_auc"] >= best
+    row = (version, winner["winner_run_id"], job_id, winner["val_pr_auc"], bool(winner["eligible"]), promoted, now)
+    bundle.register(spark, out, [row])
     base = drift.baseline_stats(train)
     drift.write_baseline(base, job_id, f"{out}/baselines")
     if spark.read.parquet(f"{out}/baselines").filter(F.col("job_id") == job_id).count() == 0:
         raise training.TrainingError("no drift baseline was written")
     report = [
-        (job_id, win_cand, winner["winner_run_id"], winner["reason"], bool(winner["eligible"]), int(versions["version"]),
-         bool(versions["promoted"]), fingerprint, now)
+        (job_id, win_cand, winner["winner_run_id"], winner["reason"], bool(winner["eligible"]), version,
+         promoted, fingerprint, now, checks)
     ]
     spark.createDataFrame(
         report,
         "job_id string, winner string, winner_run_id string, reason string, eligible boolean, version int, "
-        "promoted boolean, fingerprint string, trained_at timestamp",
+        "promoted boolean, fingerprint string, trained_at timestamp, checks map<string,bigint>",
     ).write.mode("append").parquet(f"{out}/report")
 
     out_rows = []

@@ -24,13 +24,21 @@ from kestrel.sources.uploads import parse_number
 
 NUMBER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE"]
 
+# Key of the object that is set behind each text to see where its value ends.
+END_KEY = "__end_of_text__"
+
 # Per-feature outcome codes.
 OK, NON_NUMERIC, NON_FINITE = 0, 1, 2
 
 
 def parse_object(text: Column) -> Column:
-    """The JSON object as map<string, variant>; null when the text is not a JSON object."""
-    return F.from_json(text, "map<string,variant>")
+    """The JSON object as map<string, variant>; null when the text is not exactly one JSON object."""
+    # The parser stops at the end of the first value. As one of two array elements, the text must end where its value does.
+    pair = F.concat(F.lit("["), text, F.lit(f',{{"{END_KEY}":0}}]'))
+    parsed = F.from_json(pair, "array<map<string,variant>>", {"allowSingleQuotes": "false"})
+    # A lambda binds the parsed pair, so that it is not parsed again for each use.
+    whole = F.filter(F.array(parsed), lambda p: (F.size(p) == 2) & F.map_contains_key(F.get(p, F.lit(1)), F.lit(END_KEY)))
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))
 
 
 def _cells(obj: Column, features: Sequence[str]) -> Column:

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from kestrel import spec
 
 # One field: a run of quoted sections (to the next quote, or to the end of an
-# unclosed quote) and unquoted non-comma characters, starting at the line start
-# or right after a separating comma.
-FIELD_PATTERN = r'(?:^|(?<=,))((?:"[^"]*"?|[^",])*)'
+# unclosed quote) and unquoted non-comma characters, right after a comma. The
+# repeats are possessive: they never step back, whatever the length of a field.
+FIELD_PATTERN = r',((?:"[^"]*+"?|[^",]++)*+)'
 # A decimal or scientific number, or NaN / inf / infinity in any case, with an optional sign.
 NUMERIC_TEXT = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))$"
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
@@ -30,12 +30,12 @@ INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 def strip_cr(line: Column) -> Column:
     """Remove one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def split_fields(line: Column) -> Column:
     """The fields of one CSV line as an array of strings."""
-    raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
     return F.transform(raw, lambda f: _unquote_expr(f))
 
 

@@ -30,7 +30,6 @@ REQUEST_SCHEMA = (
     "request_id string, received_at timestamp, endpoint string, payload string, "
     "latency_seconds double, served_run_id string, fault string"
 )
-DEDUP_DELAY = "24 hours"
 WINDOW_DELAY = "10 minutes"
 
 
@@ -41,18 +40,26 @@ def read_requests(spark: SparkSession, fmt: str, path: str, max_files_per_trigge
     return reader.load(path)
 
 
-def scored_stream(requests: DataFrame, runs: DataFrame, terms: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Prediction requests, each request_id once within `delay`, replayed through the service rules."""
-    once = requests.withWatermark("received_at", delay).dropDuplicates(["request_id", "received_at"])
+def scored_stream(requests: DataFrame, runs: DataFrame, terms: DataFrame, delay: str | None = None) -> DataFrame:
+    """Prediction requests, each request_id once, replayed through the service rules.
+
+    With `delay`, a watermark is set on received_at: windows forget requests
+    that come later than that, and the request_ids before it. Without it no
+    request is ever too late.
+    """
+    if delay is None:
+        once = requests.dropDuplicates(["request_id"])
+    else:
+        once = requests.withWatermark("received_at", delay).dropDuplicates(["request_id", "received_at"])
     return monitoring.score_requests(once, runs, terms)
 
 
 # The windowed aggregates below use the watermark that ``scored_stream`` sets
-# on received_at; a window is emitted once that watermark passes its end.
+# on received_at; in update mode every batch returns the windows it changed.
 
 
 def window_counts(scored: DataFrame, range_seconds: int = 60, slide_seconds: int = 15) -> DataFrame:
-    """Requests per (window, endpoint, status); emitted once the watermark passes the window."""
+    """Requests per (window, endpoint, status); as far as they have come in."""
     w = F.window("received_at", f"{range_seconds} seconds", f"{slide_seconds} seconds")
     agg = scored.groupBy(w.alias("w"), "endpoint", "status").agg(
         F.count("*").alias("requests")
@@ -119,14 +126,14 @@ def drift_state_function(window: int, interval: int, features: list[str]):
         new = batch[features].to_numpy(dtype=np.float64)
         rows = np.vstack([recent, new])
         base = len(recent)
-        sums = np.vstack([np.zeros((1, width)), np.cumsum(rows, axis=0)])
         out = []
         for i in range(len(new)):
             count = seen + i + 1
             if count % interval == 0:
                 end = base + i + 1
                 size = min(count, window)
-                means = (sums[end] - sums[end - size]) / size
+                # Each window is summed by itself: one huge value must not spoil the windows after it.
+                means = rows[end - size : end].mean(axis=0)
                 out.append((key[0], int(count), int(size), means.tolist()))
         seen += len(new)
         keep = rows[-window:] if len(rows) > window else rows

@@ -1,7 +1,7 @@
 """Stream scoring of the transaction topic.
 
-read topic → drop redelivered messages (same topic, partition, offset) within
-a watermark → type and check each message → score the valid ones with a
+read topic → drop redelivered messages (same topic, partition, offset), however
+late either delivery comes → type and check each message → score the valid ones with a
 logistic model compiled into one expression → append predictions; send the
 rest to a dead-letter output. Each output has its own checkpoint, so a
 restart resumes without lost or repeated rows (file sinks commit per batch).
@@ -26,7 +26,6 @@ MESSAGE_SCHEMA = (
     "topic string, partition int, offset bigint, msg_ts timestamp, key binary, value binary"
 )
 MESSAGE_KEYS = ["topic", "partition", "offset"]
-DEDUP_DELAY = "24 hours"
 
 
 def read_topic(
@@ -46,10 +45,13 @@ def read_topic(
     return reader.schema(MESSAGE_SCHEMA).load(path)
 
 
-def checked_messages(messages: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Each message once (a redelivery within `delay` of event time is dropped), typed and checked."""
-    once = messages.withWatermark("msg_ts", delay).dropDuplicatesWithinWatermark(MESSAGE_KEYS)
-    return message_outcome(once)
+def checked_messages(messages: DataFrame) -> DataFrame:
+    """Each message once, typed and checked.
+
+    The keys seen so far are kept for good: a watermark would bound them, but
+    also lose first deliveries that come late. Use the RocksDB state store.
+    """
+    return message_outcome(messages.dropDuplicates(MESSAGE_KEYS))
 
 
 def predictions(checked: DataFrame, model: LogisticTerms, run_id: str, threshold: float) -> DataFrame:
@@ -77,7 +79,7 @@ def display_columns(pred: DataFrame) -> DataFrame:
     """The console view: six formatted columns; the processing time is written in UTC."""
     zone = pred.sparkSession.conf.get("spark.sql.session.timeZone")
     return pred.select(
-        F.col("Time").cast("bigint").alias("Time"),
+        F.col("Time").try_cast("bigint").alias("Time"),
         F.round("Amount", 2).alias("Amount"),
         F.round("fraud_probability", 6).alias("fraud_probability"),
         "predicted_class",

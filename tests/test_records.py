@@ -35,17 +35,17 @@ def test_validate_dataset_basic_cases(spark):
     assert [r["failed"] for r in ok.collect()] == [False] * 6
     bad = labelled(spark, [row(1, Amount=-1.0)])
     with pytest.raises(validation.DatasetValidationError) as e:
-        validation.validate_dataset(spark, bad, report_only=False)
+        validation.validate_dataset(spark, bad)
     assert e.value.check == "negative_amount"
     inf = labelled(spark, [row(1, V1=float("inf")), row(2, V2=None)])
-    report = {r["check"]: r for r in validation.validate_dataset(spark, inf).collect()}
+    report = {r["check"]: r for r in validation.validate_dataset(spark, inf, report_only=True).collect()}
     assert report["nulls"]["first_failure"] and report["nulls"]["count"] == 1
     assert report["non_finite"]["count"] == 1 and not report["non_finite"]["first_failure"]
 
 
 def test_missing_columns_counted(spark):
     df = labelled(spark, [row(1)]).drop("V17")
-    report = {r["check"]: r for r in validation.validate_dataset(spark, df).collect()}
+    report = {r["check"]: r for r in validation.validate_dataset(spark, df, report_only=True).collect()}
     assert report["missing_columns"]["count"] == 1 and report["missing_columns"]["first_failure"]
 
 

@@ -6,10 +6,10 @@ from kestrel import spec
 from kestrel.plans import monitoring_jobs, stream_jobs
 
 
-def split_table(spark, source, parts, order):
+def split_table(spark, source, parts, order, newest_first=False):
     """A table cut into `parts` chunks in `order` (the order messages arrive in)."""
     df = spark.read.parquet(source)
-    pdf = df.toPandas().sort_values(order).reset_index(drop=True)
+    pdf = df.toPandas().sort_values(order, ascending=not newest_first).reset_index(drop=True)
     size = -(-len(pdf) // parts)
     return [spark.createDataFrame(pdf.iloc[i * size : (i + 1) * size], df.schema) for i in range(parts)]
 
@@ -22,7 +22,9 @@ def land(chunks, target, start=0):
 
 def test_stream_scoring_survives_restart(spark, data_root, scratch):
     folder = f"{data_root}/sf0.01"
-    chunks = split_table(spark, f"{folder}/txn_messages.parquet", 4, ["msg_ts", "partition", "offset"])
+    chunks = split_table(spark, f"{folder}/txn_messages.parquet", 4, ["msg_ts", "partition", "offset"], newest_first=True)
+    # Every file after the first also repeats messages of the one before it.
+    chunks = [chunks[0], *(new.union(old.limit(20)) for old, new in zip(chunks, chunks[1:], strict=False))]
     src, out = f"{scratch}/topic", f"{scratch}/out"
     # The first run sees two files; the restart finds two more and resumes from the checkpoints.
     land(chunks[:2], src)
@@ -54,7 +56,7 @@ def test_stream_drift_equals_batch_in_one_batch(spark, data_root, scratch):
 def test_stream_counts_equal_batch_across_batches(spark, data_root, scratch):
     folder = f"{data_root}/sf0.01"
     src = f"{scratch}/log"
-    land(split_table(spark, f"{folder}/api_requests.parquet", 3, ["received_at"]), src)
+    land(split_table(spark, f"{folder}/api_requests.parquet", 3, ["received_at"], newest_first=True), src)
     streamed = stream_jobs.stream_outcome_counts(
         spark, folder, out=f"{scratch}/counts", source_path=f"{src}/part=*", max_files=1
     ).toPandas()
@@ -81,21 +83,39 @@ def test_stream_drift_survives_restart_across_batches(spark, data_root, scratch)
     pd.testing.assert_frame_equal(a, b, check_dtype=False, rtol=1e-9)
 
 
-def test_stream_windows_equal_batch_where_closed(spark, data_root, scratch):
-    """Windows the watermark has closed equal the batch windows; only the last open ones are missing."""
+def test_stream_windows_equal_batch(spark, data_root, scratch):
+    """Read as one batch nothing is late, and windows that are still open are returned too."""
     folder = f"{data_root}/sf0.01"
-    log = spark.read.parquet(f"{folder}/api_requests.parquet").toPandas()
-    watermark = pd.to_datetime(log["received_at"]).dt.tz_localize(None).max() - pd.Timedelta(minutes=10)
     lat = stream_jobs.stream_latency_p95(spark, folder, out=f"{scratch}/lat").toPandas()
     batch = monitoring_jobs.latency_p95(spark, folder).toPandas()
-    merged = batch.merge(lat, on=["window_start", "window_end"], how="left", suffixes=("", "_s"))
-    closed = merged[pd.to_datetime(merged["window_end"]) <= watermark]
-    assert closed["n_s"].notna().all() and (closed["n"] == closed["n_s"]).all()
-    assert (closed["latency_seconds"] - closed["latency_seconds_s"]).abs().max() < 1e-12
-    assert len(lat) <= len(batch)
+    merged = batch.merge(lat, on=["window_start", "window_end"], suffixes=("", "_s"))
+    assert len(merged) == len(lat) == len(batch)
+    assert (merged["n"] == merged["n_s"]).all()
+    assert (merged["latency_seconds"] - merged["latency_seconds_s"]).abs().max() < 1e-12
     rates = stream_jobs.stream_request_rates(spark, folder, out=f"{scratch}/rates").toPandas()
     req = monitoring_jobs.request_rate(spark, folder).toPandas()
     req["series"] = req["endpoint"] + " " + req["status"]
-    m = req.merge(rates[rates["kind"] == "requests"], on=["window_start", "series"], how="left")
-    closed = m[pd.to_datetime(m["window_end_x"]) <= watermark]
-    assert closed["count"].notna().all() and (closed["requests"] == closed["count"]).all()
+    m = req.merge(rates[rates["kind"] == "requests"], on=["window_start", "series"])
+    assert len(m) == len(req)
+    assert (m["requests"] == m["count"]).all()
+
+
+def test_batch_written_twice_counts_once(spark, scratch):
+    counts = spark.createDataFrame([("/predict", "success", 3)], "endpoint string, status string, requests bigint")
+    write = stream_jobs._append_each_batch(f"{scratch}/counts")
+    write(counts, 0)
+    write(counts, 0)
+    assert stream_jobs._latest_batch(spark, f"{scratch}/counts").count() == 1
+
+
+def test_huge_value_leaves_later_drift_windows_alone():
+    class State:
+        exists = False
+
+        def update(self, value):
+            self.value = value
+
+    handle = stream_jobs.monitor.drift_state_function(2, 2, ["Amount"])
+    rows = pd.DataFrame({"received_at": range(6), "request_id": range(6), "Amount": [1e18, 0.25, 0.25, 0.25, 0.25, 0.25]})
+    (out,) = handle(("run",), [rows], State())
+    assert [m[0] for m in out["means"]][1:] == [0.25, 0.25]
