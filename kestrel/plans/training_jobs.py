@@ -160,7 +160,7 @@ def retrain_champion(
     t = Tables(spark, folder)
     snapshot = snapshot or backfill_snapshot(t.card_txns)
     now = now or datetime.now(timezone.utc).replace(tzinfo=None)
-    job_id = f"retrain-{now.strftime('%Y%m%dT%H%M%S%f')}"
+    job_id = f"retrain-{now.strftime('%Y%m%dT%H%M%S')}"
     out = out or work_dir(spark, "retrain")
     raw = t.card_txns.filter(F.col("snapshot") == snapshot)
     checks = {r["check"]: r["count"] for r in validation.validate_dataset(spark, raw, report_only=True).collect()}
@@ -172,7 +172,7 @@ def retrain_champion(
     training._check_classes(counts)
     fingerprint = snapshot_fingerprints(rows).first()["fingerprint"]
 
-    parts = _persisted_split(spark, rows, f"{out}/splits/{job_id}", seed)
+    parts = _persisted_split(spark, rows, f"{out}/splits/job={job_id}", seed)
     train = parts.filter(F.col("split") == "train")
     held = parts.filter(F.col("split") != "train")
 
@@ -230,8 +230,11 @@ def retrain_champion(
         terms=terms if win_cand == spec.LOGISTIC else None,
         pipeline=forest if win_cand == spec.FOREST else None,
     )
-    # Register after the bundle is saved; the winner competes with the champion that earlier runs left in the registry.
-    earlier = bundle.registered(spark, out).agg(F.max("version"), F.max(F.when(F.col("promoted"), F.col("val_pr_auc")))).first()
+    # Register after the bundle is saved; the winner competes with the stored runs and with what earlier retraining left in the registry.
+    columns = "version", "val_pr_auc", "promoted"
+    earlier = selection.champion_promotion(selection.select_candidate(t.model_runs)).select(*columns)
+    earlier = earlier.union(bundle.registered(spark, out).select(*columns))
+    earlier = earlier.agg(F.max("version"), F.max(F.when(F.col("promoted"), F.col("val_pr_auc")))).first()
     version, best = (earlier[0] or 0) + 1, -1.0 if earlier[1] is None else earlier[1]
     promoted = bool(winner["eligible"]) and winner["val_pr_auc"] is not None and winner["val_pr_auc"] >= best
     row = (version, winner["winner_run_id"], job_id, winner["val_pr_auc"], bool(winner["eligible"]), promoted, now)

@@ -42,6 +42,13 @@ def test_retrain_writes_every_output(spark, data_root, scratch):
     loaded = bundle.load_bundle(spark, scratch, report["winner_run_id"])
     assert loaded.metadata["fingerprint"] == report["fingerprint"]
 
+    training_jobs.retrain_champion(spark, folder, out=scratch, num_trees=5, max_depth=4, now=dt.datetime(2026, 4, 2, 12, 0, 0))
+    versions = bundle.registered(spark, scratch).orderBy("version").collect()
+    assert [v["version"] for v in versions] == [11, 12]
+    promoted = [v["run_id"] for v in versions if v["promoted"]]
+    if promoted:
+        assert bundle.load_bundle(spark, scratch).metadata["version"] == promoted[-1]
+
 
 def test_jobs_write_their_outputs(spark, data_root, scratch):
     from kestrel.plans import data_jobs, monitoring_jobs
