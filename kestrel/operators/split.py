@@ -12,11 +12,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel import spec
-from kestrel.operators.joins import checked_broadcast
 
 SPLITS = ["train", "validation", "test"]
 
@@ -56,17 +55,17 @@ def split_sizes(spark: SparkSession, rows: DataFrame, label: str = spec.LABEL) -
 
 def _bucket_bits(n: int, rows_per_bucket: int = 1 << 20) -> int:
     """Hash buckets per class: enough that a bucket holds about `rows_per_bucket` rows."""
-    return min(20, max(4, math.ceil(math.log2(max(n, 1) / rows_per_bucket)) + 4))
+    return max(4, math.ceil(math.log2(max(n, 1) / rows_per_bucket)))
 
 
 def stratified_split(rows: DataFrame, key: str = "txn_id", label: str = spec.LABEL, seed: int = spec.SEED) -> DataFrame:
     """Add ``split`` to every row (rows are trainable, one per key, labels 0 or 1).
 
     Each class is ordered by (seeded hash, key). The hash's top bits cut that
-    order into equal buckets; a small table of bucket counts gives each
-    bucket's first rank. Buckets wholly before, between or after the class's
-    cutoffs are assigned directly; only the few buckets that straddle a cutoff
-    are ranked row by row. Most rows are never shuffled.
+    order into equal buckets, and the buckets' counts tell in which of them the
+    class's two cutoffs lie. All other buckets are assigned by comparing their
+    number; only the rows of those (at most four) are ranked one by one. Most
+    rows are never shuffled.
     """
     n, p = class_counts(rows, label)
     plan = split_plan(n, p)
@@ -78,27 +77,35 @@ def stratified_split(rows: DataFrame, key: str = "txn_id", label: str = spec.LAB
     hashed = rows.withColumn("_h", h).withColumn("_b", F.shiftright(F.col("_h"), 64 - bits) + (1 << (bits - 1)))
     counts = hashed.groupBy(label, "_b").agg(F.count("*").alias("_n"))
     before = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    # At most 2 × 2^bits rows: one per (class, bucket).
     starts = counts.select(label, "_b", "_n", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    t_c = F.when(F.col(label) == 1, F.lit(test[1])).otherwise(F.lit(test[0]))
-    v_c = F.when(F.col(label) == 1, F.lit(val[1])).otherwise(F.lit(val[0]))
-    first, last = F.col("_start") + 1, F.col("_start") + F.col("_n")
-    cut1, cut2 = t_c, t_c + v_c
-    whole = (
-        F.when(last <= cut1, F.lit("test"))
-        .when((first > cut1) & (last <= cut2), F.lit("validation"))
-        .when(first > cut2, F.lit("train"))
-    )
-    starts = checked_broadcast(starts.withColumn("_whole", whole), max_rows=2 << bits, materialize=True)
-    tagged = hashed.join(starts.drop("_n"), [label, "_b"])
-    direct = tagged.filter(F.col("_whole").isNotNull()).withColumn("split", F.col("_whole"))
-    w = Window.partitionBy(label, "_b").orderBy("_h", key)
-    edge = tagged.filter(F.col("_whole").isNull()).withColumn("_rank", F.col("_start") + F.row_number().over(w))
-    edge = edge.withColumn(
-        "split",
-        F.when(F.col("_rank") <= cut1, F.lit("test")).when(F.col("_rank") <= cut2, F.lit("validation")).otherwise(F.lit("train")),
-    ).drop("_rank")
-    return direct.unionByName(edge).drop("_h", "_b", "_start", "_whole")
+    # The bucket that holds each cutoff's last row, and the rows before that bucket.
+    cutoffs = {(c, part): cut for c in (0, 1) for part, cut in (("test", test[c]), ("validation", test[c] + val[c])) if cut}
+    holds = [
+        F.when((F.col(label) == c) & (F.col("_start") < cut) & (cut <= F.col("_start") + F.col("_n")), F.lit(part))
+        for (c, part), cut in cutoffs.items()
+    ]
+    found = starts.select(label, "_b", "_start", F.explode(F.array(F.lit(None).cast("string"), *holds)).alias("part"))
+    places = {(r[label], r["part"]): (r["_b"], r["_start"]) for r in found.filter("part is not null").collect()}
+
+    def per_class(values: dict[int, Column]) -> Column:
+        return F.when(F.col(label) == 1, values[1]).otherwise(values[0])
+
+    def bucket(part: str) -> Column:
+        return per_class({c: F.lit(places.get((c, part), (-1, 0))[0]) for c in (0, 1)})
+
+    b = F.col("_b")
+    on_edge = (b == bucket("test")) | (b == bucket("validation"))
+    by_bucket = F.when(b < bucket("test"), "test").when(b < bucket("validation"), "validation").otherwise("train")
+    direct = hashed.filter(~on_edge).withColumn("split", by_bucket)
+
+    first = {c: F.lit(0) for c in (0, 1)}
+    for (c, _), (at, start) in places.items():
+        first[c] = F.when(b == at, F.lit(start)).otherwise(first[c])
+    rank = per_class(first) + F.row_number().over(Window.partitionBy(label, "_b").orderBy("_h", key))
+    last = {part: per_class({c: F.lit(cutoffs.get((c, part), 0)) for c in (0, 1)}) for part in ("test", "validation")}
+    by_rank = F.when(F.col("_rank") <= last["test"], "test").when(F.col("_rank") <= last["validation"], "validation").otherwise("train")
+    edge = hashed.filter(on_edge).withColumn("_rank", rank).withColumn("split", by_rank).drop("_rank")
+    return direct.unionByName(edge).drop("_h", "_b")
 
 
 def write_splits(split_rows: DataFrame, path: str, fmt: str = "parquet") -> None:
