@@ -105,26 +105,6 @@ def drift_flag(score: Column, limit: float = spec.DRIFT_LIMIT) -> Column:
     return F.coalesce(~F.isnan(score) & (score >= F.lit(limit)), F.lit(False))
 
 
-def sorted_bucket(bounds: Column, value: Column, size: int) -> Column:
-    """Number of elements of the ascending array `bounds` (``size - 1`` long) below `value`.
-
-    A binary search in ``log2(size)`` steps: the bucket of `value` among
-    ``size`` quantile buckets. Equal values always land in the same bucket.
-    """
-    levels = size.bit_length() - 1
-    if (1 << levels) != size:
-        raise ValueError("size must be a power of two")
-    if levels == 0:
-        return F.lit(0)
-
-    def step(lo: Column, width: Column) -> Column:
-        probe = lo + width
-        return F.when(F.element_at(bounds, probe) < value, probe).otherwise(lo)
-
-    widths = F.array(*[F.lit(size >> i) for i in range(1, levels + 1)])
-    return F.aggregate(widths, F.lit(0), step)
-
-
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 

@@ -62,6 +62,12 @@ def job_baseline(baselines: DataFrame, features: Sequence[str] = spec.FEATURES)
     )
 
 
+def watched_features(baselines: DataFrame, features: Sequence[str] = spec.FEATURES) -> list[str]:
+    """Those of `features` that any baseline row names, in their own order."""
+    named = {r["feature"] for r in job_baseline(baselines, features).select("feature").distinct().collect()}
+    return [f for f in features if f in named]
+
+
 def default_job(runs: DataFrame, baselines: DataFrame) -> str | None:
     """The job with the latest started_at among jobs that have baseline rows."""
     row = (
@@ -116,13 +122,26 @@ def rolling_means(
     groups = list(groups)
     if not groups:
         raise ValueError("rolling_means needs at least one group column")
+    numbered = positions(rows.select(*groups, key, *tiebreak, *features), groups, key, tiebreak)
+    return window_means(numbered, groups, features, window, interval)
+
+
+def window_means(
+    numbered: DataFrame, groups: Sequence[str], features: Sequence[str], window: int, interval: int
+) -> DataFrame:
+    """`rolling_means` of rows that already have their ``position``.
+
+    The first positions of a group may be missing; only checkpoints whose whole
+    window is there are then meaningful.
+    """
     g = math.gcd(window, interval)
-    pos = positions(rows.select(*groups, key, *tiebreak, *features), groups, key, tiebreak)
-    blocks = pos.withColumn("_block", F.floor((F.col("position") - 1) / g).cast("long") + 1)
+    blocks = numbered.withColumn("_block", F.floor((F.col("position") - 1) / g).cast("long") + 1)
     bsum = blocks.groupBy(*groups, "_block").agg(
-        F.count("*").alias("_n"), *[F.sum(f).alias(f"_s{i}") for i, f in enumerate(features)]
+        F.count("*").alias("_n"),
+        F.max("position").alias("_last"),
+        *[F.sum(f).alias(f"_s{i}") for i, f in enumerate(features)],
     )
-    totals = bsum.groupBy(*groups).agg(F.sum("_n").alias("_total"))
+    totals = bsum.groupBy(*groups).agg(F.max("_last").alias("_total"))
     # One row per group; adaptive execution broadcasts it from its measured size.
     bsum = bsum.join(totals, groups)
     # Block b covers positions ((b-1)g, bg]; it lies in the window of checkpoint j·I

@@ -5,18 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is broadcast to every task.
-BROADCAST_ROWS = 200_000
+# Largest side, in bytes of its rows written out as JSON, that is broadcast to every executor.
+BROADCAST_BYTES = 256 << 20
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS, materialize: bool = False) -> DataFrame:
-    """Mark `df` for broadcast when it holds at most `max_rows` rows.
+def checked_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark `df` for broadcast when its rows are within `max_bytes`, measured in one pass.
 
-    With ``materialize`` the side is first written to the shared checkpoint
-    folder, so counting it does not recompute it and its rows stay fixed.
-    Beyond the bound the plain DataFrame is returned and Spark plans a shuffle
-    join (adaptive execution can still split skewed keys).
+    Meant for sides that describe models or features. Beyond the bound the plain
+    DataFrame is returned: such a side has very many keys, so a shuffle join
+    spreads, and adaptive execution splits a key that is still hot.
     """
-    if materialize:
-        df = df.checkpoint(eager=True)
-    return F.broadcast(df) if df.count() <= max_rows else df
+    size = df.agg(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df

@@ -18,8 +18,6 @@ from kestrel.functions.scoring import (
 )
 from kestrel.operators.joins import checked_broadcast
 
-# A model has one term per feature plus the intercept; more rows than this is not a model.
-MAX_TERMS = 1024
 # Marks the rows of a model table (a run whose terms exist), whatever the terms hold.
 HAS_TERMS = "_has_terms"
 
@@ -51,12 +49,11 @@ def run_info(runs: DataFrame, run_id: str) -> dict:
 
 
 def load_terms(terms: DataFrame, run_id: str, features: Sequence[str] = spec.FEATURES) -> LogisticTerms:
-    """Collect one run's terms (a bounded model, at most MAX_TERMS rows) into constants."""
-    rows = terms.filter(F.col("run_id") == run_id).select("term", "center", "scale", "weight").limit(MAX_TERMS + 1).collect()
-    if not rows:
+    """One run's terms as constants: the intercept and one term for each of `features`."""
+    own = terms.filter(F.col("run_id") == run_id)
+    rows = own.filter(F.col("term").isin("intercept", *features)).select("term", "center", "scale", "weight").distinct().collect()
+    if not rows and own.isEmpty():
         raise ModelError(f"run {run_id!r} has no model terms")
-    if len(rows) > MAX_TERMS:
-        raise ModelError(f"run {run_id!r} has more than {MAX_TERMS} terms")
     by_term = {r["term"]: r for r in rows}
     missing = [f for f in ["intercept", *features] if f not in by_term]
     if missing:
@@ -86,7 +83,7 @@ def model_table(runs: DataFrame, terms: DataFrame, features: Sequence[str] = spe
 
 
 def models_for_join(runs: DataFrame, terms: DataFrame, features: Sequence[str] = spec.FEATURES) -> DataFrame:
-    """The model table, broadcast when its row count (one per run) is within bounds."""
+    """The model table, broadcast when its size (one row per run) is within bounds."""
     return checked_broadcast(model_table(runs, terms, features))
 
 

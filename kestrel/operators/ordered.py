@@ -1,18 +1,14 @@
 """Running totals over an ordered key within groups, without a single-task window.
 
 A window ordered over a whole group would pull every row of that group into
-one task. Instead each group's key range is cut into quantile buckets:
-
-1. per group, approximate quantiles of the key give bucket bounds (a small
-   table: groups × buckets numbers, checked before it is broadcast);
-2. every row finds its bucket by binary search in those bounds; equal keys
-   always share a bucket, so ties are never split;
-3. per (group, bucket) totals are summed and turned into offsets with a window
-   over the small totals table;
-4. a window partitioned by (group, bucket) adds the running sum inside the
-   bucket to its offset.
-
-The quantiles only balance the buckets; the totals are exact whatever they are.
+one task. Instead the rows are range-partitioned by group, key and tiebreak, so
+that a large group spreads over many partitions that follow each other:
+
+1. the range-partitioned rows are stored once, each with its partition's number;
+2. the totals of each (group, partition) become offsets, by a window over that
+   small table (one row per partition, and one more per group);
+3. a window inside (group, partition) adds the running sum to the offset. The
+   join with the offsets needs the same distribution, so rows move once for both.
 """
 
 from __future__ import annotations
@@ -22,20 +18,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.functions.columns import sorted_bucket
-from kestrel.operators.joins import BROADCAST_ROWS, checked_broadcast
 from kestrel.session import ensure_checkpoint_dir
 
-# Rows a bucket should hold; the bucket count follows the largest group.
-ROWS_PER_BUCKET = 1 << 20
-MIN_BUCKETS, MAX_BUCKETS = 16, 1 << 16
-QUANTILE_ACCURACY = 10_000
-
-
-def bucket_count(largest_group: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
-    """A power of two giving buckets of about `rows_per_bucket` rows in the largest group."""
-    want = max(1, -(-largest_group // rows_per_bucket))
-    return min(MAX_BUCKETS, max(MIN_BUCKETS, 1 << (want - 1).bit_length()))
+PART = "_range_part"
 
 
 def running_totals(
@@ -45,56 +30,31 @@ def running_totals(
     values: Sequence[str],
     tiebreak: Sequence[str] = (),
     descending: bool = False,
-    buckets: int | None = None,
+    partitions: int | None = None,
     prefix: str = "cum_",
 ) -> DataFrame:
     """Add ``<prefix><v>``: the sum of `v` over the group's rows up to and including this one.
 
-    Pass only the columns needed; the input is materialised once in the shared
-    checkpoint folder so upstream work is not repeated.
-
-    Rows are ordered by `key` (numeric; descending if asked), then by `tiebreak`
-    ascending. `key` must not be null. `groups` should be low-cardinality
-    (models, snapshots, classes); many rows per group is the intended case.
-    Without `buckets`, the count is sized from the largest group.
+    Pass only the columns needed; the rows are stored once in the shared
+    checkpoint folder. They are ordered by `key` (descending if asked), then by
+    `tiebreak` ascending, which together must tell rows of a group apart.
+    `groups` must not be null. Without `partitions`, the session's number of
+    shuffle partitions holds.
     """
     ensure_checkpoint_dir(df.sparkSession)
     groups = list(groups)
-    # The input is read three times (bounds, bucket totals, running sums); write it once.
-    df = df.checkpoint(eager=True)
-    if not groups:
-        df = df.withColumn("_rt_all", F.lit(0))
-        groups = ["_rt_all"]
-    if buckets is None:
-        largest = df.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
-        buckets = bucket_count(largest)
-    k = "_rt_key"
-    x = df.withColumn(k, (-F.col(key) if descending else F.col(key)).cast("double"))
-    probs = [i / buckets for i in range(1, buckets)]
-    accuracy = max(QUANTILE_ACCURACY, 4 * buckets)
-    bounds = x.groupBy(*groups).agg(F.percentile_approx(k, probs, accuracy).alias("_rt_bounds"))
-    bounds = checked_broadcast(bounds, max_rows=max(1, BROADCAST_ROWS // buckets), materialize=True)
-    x = x.join(bounds, groups).withColumn("_rt_b", sorted_bucket(F.col("_rt_bounds"), F.col(k), buckets)).drop(
-        "_rt_bounds"
-    )
-    tot = x.groupBy(*groups, "_rt_b").agg(*[F.sum(v).alias(f"_rt_t{i}") for i, v in enumerate(values)])
-    before = Window.partitionBy(*groups).orderBy("_rt_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = tot.select(
-        *groups,
-        "_rt_b",
-        *[F.coalesce(F.sum(f"_rt_t{i}").over(before), F.lit(0)).alias(f"_rt_o{i}") for i in range(len(values))],
-    )
-    offsets = checked_broadcast(offsets, materialize=True)
-    x = x.join(offsets, [*groups, "_rt_b"])
-    inside = (
-        Window.partitionBy(*groups, "_rt_b")
-        # By the key itself: as a double, neighbouring large ids would be ties.
-        .orderBy(F.col(key).desc() if descending else F.col(key).asc(), *tiebreak)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    order = [F.col(key).desc() if descending else F.col(key).asc(), *[F.col(t).asc() for t in tiebreak]]
+    count = [] if partitions is None else [partitions]
+    rows = df.repartitionByRange(*count, *groups, *order).withColumn(PART, F.spark_partition_id()).checkpoint(eager=True)
+
+    totals = rows.groupBy(*groups, PART).agg(*[F.sum(v).alias(f"_total{i}") for i, v in enumerate(values)])
+    before = Window.partitionBy(*groups).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *groups, PART, *[F.coalesce(F.sum(f"_total{i}").over(before), F.lit(0)).alias(f"_offset{i}") for i in range(len(values))]
     )
-    keep = [c for c in df.columns if c != "_rt_all"]
-    return x.select(
-        *keep, *[(F.sum(v).over(inside) + F.col(f"_rt_o{i}")).alias(prefix + v) for i, v in enumerate(values)]
+    inside = Window.partitionBy(*groups, PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.join(offsets, [*groups, PART]).select(
+        *df.columns, *[(F.sum(v).over(inside) + F.col(f"_offset{i}")).alias(prefix + v) for i, v in enumerate(values)]
     )
 
 

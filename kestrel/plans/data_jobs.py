@@ -129,7 +129,8 @@ def rolling_drift(
     job_id = job_id or drift.default_job(t.model_runs, t.drift_baselines)
     base = drift.single_row_baseline(spark, job_id, t.drift_baselines).drop("job_id")
     rows = validation.trainable_rows(t.card_txns.filter(F.col("snapshot") == snapshot))
-    means = drift.rolling_means(rows, ["snapshot"], "Time", ["txn_id"], spec.FEATURES, window, interval)
+    watched = drift.watched_features(t.drift_baselines) or spec.FEATURES[:1]
+    means = drift.rolling_means(rows, ["snapshot"], "Time", ["txn_id"], watched, window, interval)
     joined = means.join(checked_broadcast(base), "feature")
     return drift.scored_drift(joined).select(
         "checkpoint", "feature", "window_rows", "reference_mean", "current_mean", "mean_shift_std_units", "drift_flag"

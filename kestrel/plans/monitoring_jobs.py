@@ -83,9 +83,14 @@ def _served_baselines(t: Tables) -> DataFrame:
     return runs.join(base, "job_id").drop("job_id")
 
 
+def _watched(t: Tables) -> list[str]:
+    # Without any baseline there is nothing to compare; one feature keeps the plan's shape.
+    return drift.watched_features(t.drift_baselines) or spec.FEATURES[:1]
+
+
 def _monitor(t: Tables, ok: DataFrame, window: int, interval: int) -> DataFrame:
     ok = ok.withColumn("_ts", F.unix_micros("received_at"))
-    means = drift.rolling_means(ok, ["served_run_id"], "_ts", ["request_id"], spec.FEATURES, window, interval)
+    means = drift.rolling_means(ok, ["served_run_id"], "_ts", ["request_id"], _watched(t), window, interval)
     joined = means.join(_served_baselines(t), ["served_run_id", "feature"])
     return drift.scored_drift(joined).select(
         "served_run_id",
@@ -101,7 +106,7 @@ def _monitor(t: Tables, ok: DataFrame, window: int, interval: int) -> DataFrame:
 
 def _successful(t: Tables, scored: DataFrame | None = None) -> DataFrame:
     scored = scored if scored is not None else monitoring.score_requests(t.api_requests, t.model_runs, t.model_terms)
-    return monitoring.successes(scored).select("served_run_id", "received_at", "request_id", *spec.FEATURES)
+    return monitoring.successes(scored).select("served_run_id", "received_at", "request_id", *_watched(t))
 
 
 def request_drift_monitor(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel import spec
-from kestrel.operators import drift, models
+from kestrel.operators import drift, models, monitoring
 from kestrel.session import work_dir
 from kestrel.sources.tables import API_REQUESTS, TXN_MESSAGES, Tables
 from kestrel.streaming import monitor, scorer
@@ -101,18 +101,6 @@ def stream_outcome_counts(
     return _latest_batch(spark, f"{out}/counts")
 
 
-def _append(df: DataFrame, path: str, checkpoint: str) -> None:
-    q = (
-        df.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-
-
 def _updated(df: DataFrame, path: str, checkpoint: str, keys: list[str]) -> DataFrame:
     """Run the stream to its present end and return each key's latest row, windows still open included."""
     q = (
@@ -138,12 +126,18 @@ def stream_request_drift(
     window: int = spec.DRIFT_WINDOW,
     interval: int = spec.DRIFT_INTERVAL,
 ) -> DataFrame:
-    """The request drift monitor as per-model streaming state; scored against each model's baseline."""
+    """The request drift monitor kept up to date over the log as a stream; scored against each model's baseline."""
     t = Tables(spark, folder)
     out = out or work_dir(spark, "stream_drift")
-    state = monitor.drift_stream(_requests_stream(spark, folder, source_path, max_files), window, interval)
-    _append(monitor.drift_rows(state), f"{out}/checkpoints", f"{out}/_checkpoints/drift")
-    rows = spark.read.parquet(f"{out}/checkpoints")
+    q = (
+        monitoring.successes(_requests_stream(spark, folder, source_path, max_files))
+        .writeStream.foreachBatch(monitor.drift_batch_writer(out, window, interval))
+        .option("checkpointLocation", f"{out}/_checkpoints/drift")
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    rows = monitor.drift_checkpoints(spark, out)
     base = drift.job_baseline(t.drift_baselines)
     served = t.model_runs.select(F.col("run_id").alias("served_run_id"), "job_id").join(base, "job_id").drop("job_id")
     joined = rows.join(served, ["served_run_id", "feature"])

@@ -38,8 +38,8 @@ def to_messages(
 
 
 def publish(messages: DataFrame, target: str, fmt: str = "parquet", options: Mapping[str, str] | None = None) -> None:
-    """Append the messages' ``value`` column to a topic (``fmt="kafka"``) or a folder."""
-    out = messages.select(F.col("value").cast("string"))
+    """Append the messages' ``value`` column, in ``seq`` order, to a topic (``fmt="kafka"``) or a folder."""
+    out = messages.orderBy("seq").select(F.col("value").cast("string"))
     writer = out.write.format(fmt).options(**dict(options or {}))
     if fmt == "kafka":
         writer.option("topic", target).save()

@@ -3,28 +3,25 @@
 * running counts of prediction requests by status (each request_id once);
 * windowed request and error rates and windowed p95 latency, finalised by a
   watermark on the request time;
-* the count-based drift monitor kept as per-model state
-  (``applyInPandasWithState``): a running count and the last W feature rows.
-  Requests count when they arrive, by (received_at, request_id) inside a
-  micro-batch, as the live service counts them. A model's rows of one
-  micro-batch are sorted together by its handler, so bound micro-batches with
-  ``maxOffsetsPerTrigger`` / ``maxFilesPerTrigger``; the work across models
-  runs in parallel, one model's sequence is inherently serial.
-
-Windowed outputs use append mode: a window is written once the watermark
-(latest request time minus the allowed delay) passes its end.
+* the count-based drift monitor, which carries each model's last requests from
+  one micro-batch to the next. Requests count when they arrive, by (received_at,
+  request_id) inside a micro-batch, as the live service counts them. Numbering
+  and window means are the batch monitor's own, so a model with much traffic
+  spreads over many tasks.
+
+Windowed outputs use update mode: every micro-batch returns the windows it changed.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from kestrel import spec
-from kestrel.operators import monitoring
+from kestrel.operators import drift, monitoring
+from kestrel.operators.ordered import positions
 
 REQUEST_SCHEMA = (
     "request_id string, received_at timestamp, endpoint string, payload string, "
@@ -106,63 +103,45 @@ def window_latency(
     )
 
 
-DRIFT_OUTPUT = "served_run_id string, checkpoint long, window_rows int, means array<double>"
-DRIFT_STATE = "seen long, rows binary"
-
+def drift_batch_writer(out: str, window: int, interval: int, features: Sequence[str] = spec.FEATURES):
+    """A ``foreachBatch`` function that carries the drift monitor from one micro-batch to the next.
 
-def drift_state_function(window: int, interval: int, features: list[str]):
-    """The per-model state handler: running count and the last `window` feature rows."""
-    width = len(features)
-
-    def handle(key, batches, state):
-        if state.exists:
-            seen, blob = state.get
-            recent = np.frombuffer(blob, dtype=np.float64).reshape(-1, width)
+    For each served model it keeps the last `window` requests with their
+    positions, in ``<out>/recent/batch=<id>``. A micro-batch's requests are
+    numbered after them, and the feature means of the checkpoints they complete
+    go to ``<out>/checkpoints/batch=<id>``. Both follow from the batch and the
+    one before it alone: a batch that is written again after a restart only adds
+    equal rows, which readers drop.
+    """
+    columns = ["served_run_id", "position", *features]
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        new = batch.select("served_run_id", F.unix_micros("received_at").alias("_ts"), "request_id", *features)
+        # Stored, because numbering reads its input twice and the stream's state should be read once.
+        new = new.checkpoint(eager=True)
+        new = positions(new, ["served_run_id"], "_ts", ["request_id"]).select(*columns)
+        if epoch:
+            recent = spark.read.schema(new.schema).parquet(f"{out}/recent/batch={epoch - 1}")
+            recent = recent.dropDuplicates(["served_run_id", "position"])
         else:
-            seen, recent = 0, np.empty((0, width))
-        frames = [b for b in batches]
-        batch = pd.concat(frames) if frames else pd.DataFrame(columns=["received_at", "request_id", *features])
-        batch = batch.sort_values(["received_at", "request_id"], kind="mergesort")
-        new = batch[features].to_numpy(dtype=np.float64)
-        rows = np.vstack([recent, new])
-        base = len(recent)
-        out = []
-        for i in range(len(new)):
-            count = seen + i + 1
-            if count % interval == 0:
-                end = base + i + 1
-                size = min(count, window)
-                # Each window is summed by itself: one huge value must not spoil the windows after it.
-                means = rows[end - size : end].mean(axis=0)
-                out.append((key[0], int(count), int(size), means.tolist()))
-        seen += len(new)
-        keep = rows[-window:] if len(rows) > window else rows
-        state.update((int(seen), keep.astype(np.float64).tobytes()))
-        if out:
-            yield pd.DataFrame(out, columns=["served_run_id", "checkpoint", "window_rows", "means"])
-
-    return handle
-
-
-def drift_stream(
-    scored: DataFrame, window: int = spec.DRIFT_WINDOW, interval: int = spec.DRIFT_INTERVAL, features: list[str] = spec.FEATURES
-) -> DataFrame:
-    """Per served model, one row per checkpoint with the window's feature means (in feature order)."""
-    ok = monitoring.successes(scored).select("served_run_id", "received_at", "request_id", *features)
-    return ok.groupBy("served_run_id").applyInPandasWithState(
-        drift_state_function(window, interval, list(features)),
-        DRIFT_OUTPUT,
-        DRIFT_STATE,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-
-
-def drift_rows(stream: DataFrame, features: list[str] = spec.FEATURES) -> DataFrame:
-    """Long form (served_run_id, checkpoint, window_rows, feature, current_mean)."""
-    names = F.array(*[F.lit(f) for f in features])
-    return stream.select(
-        "served_run_id", "checkpoint", "window_rows", F.arrays_zip(names.alias("feature"), F.col("means").alias("current_mean")).alias("_z")
-    ).select("served_run_id", "checkpoint", "window_rows", F.explode("_z").alias("_r")).select(
-        "served_run_id", "checkpoint", "window_rows", F.col("_r.feature").alias("feature"), F.col("_r.current_mean").alias("current_mean")
-    )
+            recent = new.limit(0)
+        seen = recent.groupBy("served_run_id").agg(F.max("position").alias("_seen"))
+        before = F.coalesce("_seen", F.lit(0))
+        new = new.join(seen, "served_run_id", "left").withColumn("position", F.col("position") + before)
+        rows = recent.unionByName(new.select(*columns)).checkpoint(eager=True)
+
+        last = rows.groupBy("served_run_id").agg(F.max("position").alias("_last"))
+        kept = rows.join(last, "served_run_id").where(F.col("position") > F.col("_last") - window)
+        kept.select(*columns).write.mode("append").parquet(f"{out}/recent/batch={epoch}")
+        means = drift.window_means(rows, ["served_run_id"], features, window, interval)
+        means = means.join(seen, "served_run_id", "left").where(F.col("checkpoint") > before)
+        means.drop("_seen").write.mode("append").parquet(f"{out}/checkpoints/batch={epoch}")
+
+    return write
+
+
+def drift_checkpoints(spark: SparkSession, out: str) -> DataFrame:
+    """All checkpoints written so far: served_run_id, checkpoint, window_rows, feature, current_mean."""
+    rows = spark.read.parquet(f"{out}/checkpoints").drop("batch")
+    return rows.dropDuplicates(["served_run_id", "checkpoint", "feature"])

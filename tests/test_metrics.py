@@ -89,7 +89,7 @@ def test_running_totals_match_cumsum(spark):
     rows = [(g, rnd.randint(0, 50), i, rnd.randint(1, 5)) for i in range(500) for g in ["a"] if True]
     rows += [("b", rnd.randint(0, 5), 1000 + i, 1) for i in range(100)]
     df = spark.createDataFrame(rows, "g string, k long, id long, v long")
-    out = running_totals(df, ["g"], "k", ["v"], tiebreak=["id"], buckets=8).collect()
+    out = running_totals(df, ["g"], "k", ["v"], tiebreak=["id"], partitions=8).collect()
     for g in ["a", "b"]:
         mine = sorted([r for r in rows if r[0] == g], key=lambda r: (r[1], r[2]))
         acc, expect = 0, {}
@@ -104,7 +104,7 @@ def test_running_totals_descending_and_skewed(spark):
     # One group holds nearly every row and most rows share one key value.
     rows = [("hot", 5.0 if i % 3 else float(i % 17), i) for i in range(900)] + [("cold", 1.0, 5000)]
     df = spark.createDataFrame(rows, "g string, k double, id long").withColumn("one", F.lit(1))
-    out = running_totals(df, ["g"], "k", ["one"], tiebreak=["id"], descending=True, buckets=16).collect()
+    out = running_totals(df, ["g"], "k", ["one"], tiebreak=["id"], descending=True, partitions=16).collect()
     hot = sorted([r for r in rows if r[0] == "hot"], key=lambda r: (-r[1], r[2]))
     expect = {r[2]: i + 1 for i, r in enumerate(hot)}
     assert {r["id"]: r["cum_one"] for r in out if r["g"] == "hot"} == expect

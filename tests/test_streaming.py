@@ -1,6 +1,7 @@
 """Streams equal batch results across micro-batches and restarts."""
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from kestrel import spec
 from kestrel.plans import monitoring_jobs, stream_jobs
@@ -108,14 +109,19 @@ def test_batch_written_twice_counts_once(spark, scratch):
     assert stream_jobs._latest_batch(spark, f"{scratch}/counts").count() == 1
 
 
-def test_huge_value_leaves_later_drift_windows_alone():
-    class State:
-        exists = False
-
-        def update(self, value):
-            self.value = value
-
-    handle = stream_jobs.monitor.drift_state_function(2, 2, ["Amount"])
-    rows = pd.DataFrame({"received_at": range(6), "request_id": range(6), "Amount": [1e18, 0.25, 0.25, 0.25, 0.25, 0.25]})
-    (out,) = handle(("run",), [rows], State())
-    assert [m[0] for m in out["means"]][1:] == [0.25, 0.25]
+def test_drift_carries_each_models_last_requests(spark, scratch):
+    """Windows over several batches, one of them written twice, with a huge value that must not spoil later windows."""
+    amounts = [1e18, 0.25, 0.5, 0.75, 1.0, 1.25, 1.5, 1.75, 2.0]
+    requests = [("run", i, f"r{i}", x) for i, x in enumerate(amounts)]
+    write = stream_jobs.monitor.drift_batch_writer(scratch, 4, 2, ["Amount"])
+    schema = "served_run_id string, t long, request_id string, Amount double"
+    for epoch, (low, high) in enumerate([(0, 3), (3, 3), (3, 4), (4, 9)]):
+        other = [("other", 0, f"o{epoch}", 7.0)]
+        batch = spark.createDataFrame(requests[low:high] + other, schema).withColumn("received_at", F.timestamp_seconds("t"))
+        write(batch, epoch)
+        if epoch == 2:
+            write(batch, epoch)
+    rows = stream_jobs.monitor.drift_checkpoints(spark, scratch).collect()
+    got = {(r.served_run_id, r.checkpoint): (r.window_rows, r.current_mean) for r in rows}
+    expect = {("run", k): (min(k, 4), sum(amounts[max(0, k - 4) : k]) / min(k, 4)) for k in (2, 4, 6, 8)}
+    assert len(rows) == 6 and got == expect | {("other", 2): (2, 7.0), ("other", 4): (4, 7.0)}
