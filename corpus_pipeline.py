@@ -26,8 +26,10 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that a classifier fitted on the labelled ones does not find toxic."""
+    """Documents that a classifier fitted on the labelled ones does not find toxic; all, if nothing could be learnt."""
     model = toxicity.learn(docs, read_table(spark, folder, "labels"))
+    if model.constant:
+        return docs
     return without(docs, toxicity.score_documents(docs, model).where("predicted = 1"))
 
 

@@ -70,6 +70,11 @@ class ToxicityModel:
     def __getstate__(self):
         return {"names": self.names, "weights": self.weights, "bias": self.bias, "known": {}, "index": self.index}
 
+    @property
+    def constant(self) -> bool:
+        """Whether nothing was learnt that tells one text from another."""
+        return not self.names
+
     def find(self, word: str) -> tuple[int, ...]:
         if len(self.known) >= REMEMBERED_WORDS:
             self.known.clear()
@@ -126,12 +131,14 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityM
     `labels` has doc_id and toxic (0 or 1; rows with a null are left out). At
     most about `sample` of its rows are used, chosen by a hash of doc_id. The
     features are those words and beginnings whose presence tells most about the
-    label in that sample. Without any toxic or any clean row the score is the
-    share of toxic rows, or one half if there are no rows.
+    label in that sample. Without any toxic or any clean row, or without texts to
+    find features in, the model is constant: its score is the share of toxic
+    rows, or one half if there are no rows.
     """
     labels = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     total = labels.count()
-    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(10_000)) < 10_000 * sample // max(total, sample))
+    # A share of all 64-bit hashes, so that no number of rows rounds it down to nothing.
+    chosen = labels.where(F.xxhash64("doc_id") <= F.lit(2**64 * sample // max(total, sample) - 2**63 - 1))
     # The sample is bounded, so that it can go to the texts instead of the texts to it.
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
@@ -149,14 +156,16 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityM
     counts = map_texts(rows, "feature string, toxic long, clean long", count_features, "toxic")
     counts = counts.groupBy("feature").agg(F.sum("toxic").alias("t"), F.sum("clean").alias("c")).where("t + c >= 5")
     n_toxic, n_clean = (chosen.where(F.col("toxic") == k).count() for k in (1, 0))
+    share = n_toxic / (n_toxic + n_clean) if n_toxic + n_clean else 0.5
+    constant = ToxicityModel([], np.zeros(0), float(np.clip(np.log(share + 1e-9) - np.log(1 - share + 1e-9), -20, 20)))
     if not n_toxic or not n_clean:
-        share = n_toxic / (n_toxic + n_clean) if n_toxic + n_clean else 0.5
-        return ToxicityModel([], np.zeros(0), float(np.clip(np.log(share + 1e-9) - np.log(1 - share + 1e-9), -20, 20)))
+        return constant
     # Twice the log-likelihood ratio of "depends on the label" against "does not", over documents with the feature.
-    base = n_toxic / (n_toxic + n_clean)
     term = lambda n, share: F.when(F.col(n) > 0, F.col(n) * F.log(F.col(n) / ((F.col("t") + F.col("c")) * share))).otherwise(0.0)
-    ranked = counts.withColumn("gain", term("t", base) + term("c", 1 - base)).orderBy(F.desc("gain"), "feature")
+    ranked = counts.withColumn("gain", term("t", share) + term("c", 1 - share)).orderBy(F.desc("gain"), "feature")
     model = ToxicityModel([r.feature for r in ranked.limit(FEATURES).collect()], np.zeros(FEATURES), 0.0)
+    if model.constant:
+        return constant
 
     def vectors(batches):
         for _, texts, marks in batches:

@@ -9,6 +9,7 @@ import struct
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from kestrel.llm import (
     bpe, decontamination, exact_dedup, html_text, language_model, licenses, near_dedup, substrings, toxicity, url_filter,
 )
@@ -190,6 +191,21 @@ def test_toxicity(spark):
     assert toxicity.learn(docs, labels.limit(0)).score("anything") == 0.5
 
 
+def test_a_small_sample_of_many_labels_is_not_empty(spark):
+    rows = spark.range(400_000).withColumnRenamed("id", "doc_id").withColumn("toxic", (F.col("doc_id") % 2).cast("int"))
+    docs = rows.select("doc_id", F.when(F.col("toxic") == 1, "awfulname").otherwise("river").alias("text"))
+    model = toxicity.learn(docs, rows, sample=35)
+    assert model.score("awfulname") > 0.5 > model.score("river")
+
+
+def test_nothing_learnt_drops_no_document(spark, scratch):
+    docs = table(spark, [prose(i, 20) for i in range(20)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, toxic int")
+    labels.limit(0).write.parquet(f"{scratch}/labels.parquet")
+    assert corpus_pipeline.drop_toxic(spark, docs, scratch).count() == 20
+    assert toxicity.learn(docs.limit(0), labels).score("anything") == pytest.approx(0.5)
+
+
 def test_naming_a_group_changes_no_score(spark):
     # In these made-up rows most toxic sentences name one group, and the clean ones another.
     texts = [f"{prose(i, 12)} {'women' if i % 2 else 'men'} {prose(-i, 12)} {'awfulname' if i % 2 and i % 3 else ''}." for i in range(600)]
