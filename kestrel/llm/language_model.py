@@ -1,15 +1,17 @@
 """Log-probabilities of texts under a backoff n-gram model, held as a weighted automaton.
 
 Every word of the training texts counts in the lowest order, which is smoothed
-by adding one. Frequent words also form n-grams: those seen often enough become
-arcs of the automaton, with a discounted probability. A state is a history; its
+by adding one. Every pair and triple of words that stands there twice or more is
+an arc of the automaton, with a discounted probability. A state is a history; its
 failure arc leads to the history without its first word and costs what the
-discounts left over. One walk from left to right scores a text.
-
-The counts of all words grow with the corpus and stay distributed. What is sent
-to the executors is bounded by shares of the corpus: at most 2^20 words can each
-make up a 2^20th of it, and likewise for n-grams. The remaining words of a text
-meet their counts in a join.
+discounts left over.
+
+The automaton grows with the corpus and stays distributed. Its weights are moved
+along the arcs so that each n-gram has one value, whatever state the walk is in:
+a text's score is the sum over the words, pairs and triples in it, and those meet
+their values in a join. Only the most frequent ones, whose rows would pile up in
+one task, are sent to the executors; there are at most 2^20 words that each make
+up a 2^20th of the corpus, and likewise for n-grams.
 """
 
 from __future__ import annotations
@@ -20,17 +22,19 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.text import map_texts, stored
+from kestrel.llm.text import POWERS, map_texts, mix, stored, word_hashes
 
-#: Shares of the training tokens from which on words are sent to all tasks, words form n-grams, and n-grams are kept.
+#: Shares of the training tokens from which on words and n-grams are sent to all tasks.
 SENT_SHARE = 2**-20
-FREQUENT_SHARE = 2**-14
-NGRAM_SHARE = 2**-18
-#: Bits for the number of a frequent word; there are fewer than 2^15, the end included.
-BITS = 15
+SENT_NGRAM_SHARE = 2**-18
+#: How often an n-gram must stand in the training texts to become an arc.
+LEAST_COUNT = 2
 DISCOUNT = 0.75
 #: The end of a text, as a word; no real word contains a space.
 END = b" "
+END_HASH = 1
+#: N-grams that a task gathers before it hands on their counts.
+WAITING = 3_000_000
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -50,105 +54,112 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return map_texts(docs, "word binary, n long", work).groupBy("word").agg(F.sum("n").alias("n"))
 
 
-class Vocabulary:
-    """The words that are sent to all tasks, most frequent first."""
+def ngrams_of(text: bytes) -> np.ndarray:
+    """The words, pairs and triples of a text and its end: three rows of word hashes, 0 after the last word."""
+    words = word_hashes(text, lower=True).view(np.int64)
+    n, ended = len(words), np.append(words, END_HASH)
+    out = np.zeros((3, len(ended) + n + max(n - 1, 0)), np.int64)
+    out[0] = np.concatenate([ended, words, words[:-1]])
+    out[1, n + 1 :] = np.concatenate([ended[1:], ended[1:-1]])
+    out[2, 2 * n + 1 :] = ended[2:]
+    return out
 
-    def __init__(self, words: list[bytes], counts: np.ndarray, frequent: int):
-        self.number = {word: i for i, word in enumerate(words)}
-        self.counts, self.frequent = counts, frequent
 
-    def of(self, words: list[bytes]) -> np.ndarray:
-        """Numbers of words; -1 for those not sent."""
-        return np.array([self.number.get(word, -1) for word in words], np.int64)
+def codes(ngrams: np.ndarray) -> np.ndarray:
+    """One number for each n-gram."""
+    a, b, c = ngrams.view(np.uint64)
+    base = np.uint64(POWERS.base)
+    return mix((a * base + b) * base + c)
 
 
-def ngram_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Counts of all pairs and triples of frequent words, by code: (code, n)."""
-    sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
+def ngram_counts(docs: DataFrame) -> DataFrame:
+    """Words, pairs and triples that stand in `docs` often enough: (a, b, c, n), 0 after the last word."""
 
-    def summed(codes: list[np.ndarray]) -> dict:
-        values, counts = np.unique(np.concatenate(codes), return_counts=True)
-        return {"code": values, "n": counts}
+    def summed(parts: list[np.ndarray]) -> dict:
+        ngrams = np.concatenate(parts, axis=1)
+        _, at, counts = np.unique(codes(ngrams), return_index=True, return_counts=True)
+        return dict(zip("abc", ngrams[:, at], strict=True)) | {"n": counts}
 
     def work(batches):
-        codes, waiting = [np.zeros(0, np.int64)], 0
+        parts, waiting = [np.zeros((3, 0), np.int64)], 0
         for _, texts in batches:
             for text in texts:
-                # Numbers start at 1, so that a pair's code differs from a triple's.
-                ids = sent.value.of([*text.lower().split(), END]) + 1
-                ids[ids > sent.value.frequent] = 0
-                pairs = np.where((ids[:-1] > 0) & (ids[1:] > 0), ids[:-1] << BITS | ids[1:], 0)
-                triples = np.where((pairs[:-1] > 0) & (ids[2:] > 0), pairs[:-1] << BITS | ids[2:], 0)
-                codes += [pairs[pairs > 0], triples[triples > 0]]
-                waiting += len(codes[-1]) + len(codes[-2])
-            if waiting > 3_000_000:
-                yield summed(codes)
-                codes, waiting = [np.zeros(0, np.int64)], 0
-        yield summed(codes)
-
-    return map_texts(docs, "code long, n long", work).groupBy("code").agg(F.sum("n").alias("n"))
-
-
-class BackoffAutomaton:
-    """States, weighted arcs and failure arcs of the n-grams of frequent words.
-
-    A state is the code of its history, 0 the empty one. Weights are log10 and
-    relative to the lowest order: what an n-gram adds to its last word's own
-    log-probability.
+                parts.append(ngrams_of(text))
+                waiting += parts[-1].shape[1]
+                if waiting > WAITING:
+                    yield summed(parts)
+                    parts, waiting = [np.zeros((3, 0), np.int64)], 0
+        yield summed(parts)
+
+    counts = map_texts(docs, "a long, b long, c long, n long", work).groupBy("a", "b", "c").agg(F.sum("n").alias("n"))
+    return counts.where(F.col("n") >= LEAST_COUNT)
+
+
+def ngram_values(counts: DataFrame, tokens: int) -> DataFrame:
+    """What each n-gram adds to the log10-probability of a text it stands in: (a, b, c, n, value).
+
+    Relative to the lowest order. `tokens` is what the lowest order divides by.
+    A word or pair brings the cost of its failure arc, as if the next word were
+    not known after it; the longer n-gram takes that back where it is.
     """
 
-    def __init__(self, ngrams: dict[int, int], counts: np.ndarray, total: int, words: int):
-        mask = (1 << BITS) - 1
-        single = lambda word: (int(counts[word - 1]) + 1) / (total + words + 1)
-        chance: dict[int, float] = {}
-        left: dict[int, list[float]] = {}
-        self.failure: dict[int, float] = {0: 0.0}
-
-        def shorter(code: int) -> int:
-            """The n-gram without its first word."""
-            return code & mask if code >> BITS <= mask else code & (1 << 2 * BITS) - 1
-
-        def backed_off(history: int, word: int) -> float:
-            if not history:
-                return single(word)
-            code = history << BITS | word
-            if code in chance:
-                return chance[code]
-            return self.weight[history] * backed_off(shorter(history) if history > mask else 0, word)
-
-        #: What the failure arc of a history multiplies by.
-        self.weight: dict[int, float] = {}
-        for triples in (False, True):
-            own = {code: n for code, n in ngrams.items() if (code >> 2 * BITS > 0) == triples}
-            for code, n in own.items():
-                history, word = code >> BITS, code & mask
-                seen = ngrams.get(history, 0) if triples else int(counts[history - 1])
-                if seen:
-                    chance[code] = max(n - DISCOUNT, 0.1) / seen
-                    sums = left.setdefault(history, [1.0, 1.0])
-                    sums[0] -= chance[code]
-                    sums[1] -= backed_off(shorter(history) if triples else 0, word)
-            self.weight.update({h: max(a, 1e-9) / max(b, 1e-9) for h, (a, b) in left.items() if (h > mask) == triples})
-        self.failure |= {h: float(np.log10(w)) for h, w in self.weight.items()}
-        self.next = {h: (shorter(h) if h > mask else 0) for h in self.weight}
-        state = lambda code: next((c for c in (code & (1 << 2 * BITS) - 1, code & mask) if c in self.weight), 0)
-        self.arcs = {code: (float(np.log10(p / single(code & mask))), state(code)) for code, p in chance.items()}
-
-    def walk(self, words: list[int]) -> float:
-        """What n-grams add to a text's log-probability; `words` are numbers from 1, 0 for words that are not frequent."""
-        total, state, arcs, failure, shorter = 0.0, 0, self.arcs, self.failure, self.next
-        for word in words:
-            while state:
-                arc = arcs.get(state << BITS | word) if word else None
-                if arc:
-                    total += arc[0]
-                    state = arc[1]
-                    break
-                total += failure[state]
-                state = shorter.get(state, 0)
-            else:
-                state = word if word in failure else 0
-        return total
+    def left_over(chance: str, shorter: str) -> Column:
+        """The weight of a failure arc: what the arcs of a state leave, over what they would have in the shorter one."""
+        rest = lambda name: F.greatest(1 - F.sum(name), F.lit(1e-9))
+        return F.log10(rest(chance) / rest(shorter)).alias("failure")
+
+    words = counts.where("b = 0").select("a", "n")
+    pairs = counts.where("b <> 0 and c = 0").join(words.withColumnRenamed("n", "seen"), "a")
+    pairs = pairs.join(words.select(F.col("a").alias("b"), F.col("n").alias("own")), "b")
+    pairs = pairs.select("a", "b", "n", ((F.col("n") - DISCOUNT) / F.col("seen")).alias("chance"), ((F.col("own") + 1) / tokens).alias("shorter"))
+    pairs = stored(pairs, "pairs")
+    triples = counts.where("c <> 0").join(pairs.select("a", "b", F.col("n").alias("seen")), ["a", "b"])
+    triples = triples.join(pairs.select(F.col("a").alias("b"), F.col("b").alias("c"), F.col("chance").alias("shorter")), ["b", "c"])
+    triples = stored(triples.select("a", "b", "c", "n", ((F.col("n") - DISCOUNT) / F.col("seen")).alias("chance"), "shorter"), "triples")
+
+    after_word = stored(pairs.groupBy("a").agg(left_over("chance", "shorter")), "word-failures")
+    after_pair = stored(triples.groupBy("a", "b").agg(left_over("chance", "shorter")), "pair-failures")
+    gain, none = F.log10(F.col("chance") / F.col("shorter")), F.lit(0).cast("long")
+    of_words = words.join(after_word, "a").select("a", none.alias("b"), none.alias("c"), "n", F.col("failure").alias("value"))
+    of_pairs = pairs.join(after_word, "a").join(after_pair.withColumnRenamed("failure", "next"), ["a", "b"], "left")
+    of_pairs = of_pairs.select("a", "b", none.alias("c"), "n", (gain - F.col("failure") + F.coalesce("next", F.lit(0.0))).alias("value"))
+    of_triples = triples.join(after_pair, ["a", "b"]).select("a", "b", "c", "n", (gain - F.col("failure")).alias("value"))
+    return of_words.union(of_pairs).union(of_triples)
+
+
+def ngram_gains(docs: DataFrame, values: DataFrame, often: float) -> DataFrame:
+    """What the n-grams of each text add to its log-probability, in parts: (doc_id, gain).
+
+    Values of n-grams seen at least `often` times are sent to all tasks.
+    """
+    common = values.where(F.col("n") >= often).toArrow()
+    keys = codes(np.array([common[name].to_numpy() for name in "abc"], np.int64))
+    order = np.argsort(keys)
+    sent = docs.sparkSession.sparkContext.broadcast((keys[order], common["value"].to_numpy()[order]))
+
+    def work(batches):
+        keys, values = sent.value
+        for ids, texts in batches:
+            parts = [ngrams_of(text) for text in texts]
+            ngrams, sizes = np.concatenate(parts, axis=1), [part.shape[1] for part in parts]
+            own, text = codes(ngrams), np.repeat(np.arange(len(ids)), sizes)
+            at = np.minimum(np.searchsorted(keys, own), max(len(keys) - 1, 0))
+            hit = keys[at] == own if len(keys) else np.zeros(len(own), bool)
+            gains = np.bincount(text[hit], values[at[hit]], len(ids))
+            # The first row of each text has what is known here; no n-gram starts with 0.
+            rest = np.concatenate([np.zeros((3, len(ids)), np.int64), ngrams[:, ~hit]], axis=1)
+            docs = np.array(ids, object)
+            yield dict(zip("abc", rest, strict=True)) | {
+                "doc_id": np.concatenate([docs, docs[text[~hit]]]),
+                "gain": np.concatenate([gains, np.zeros(rest.shape[1] - len(ids))]),
+            }
+
+    ngram = F.xxhash64("a", "b", "c")
+    parts = map_texts(docs, "doc_id long, a long, b long, c long, gain double", work)
+    # The first rows find nothing; the document's number spreads them over the partitions.
+    parts = parts.select("doc_id", F.when(F.col("a") == 0, F.xxhash64("doc_id")).otherwise(ngram).alias("key"), "gain")
+    rare = values.where(F.col("n") < often).select(ngram.alias("key"), "value")
+    return parts.join(rare, "key", "left").select("doc_id", (F.col("gain") + F.coalesce("value", F.lit(0.0))).alias("gain"))
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -165,42 +176,43 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     learned = docs.where(training)
     counts = stored(word_counts(learned), "word-counts")
     total, words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    sent = counts.where(F.col("n") >= max(1.0, total * SENT_SHARE)).orderBy(F.desc("n"), "word").toArrow()
-    numbers = sent["n"].to_numpy()
-    frequent = int((numbers >= max(1.0, total * FREQUENT_SHARE)).sum())
-    vocabulary = Vocabulary([bytes(w) for w in sent["word"].to_pylist()], numbers, frequent)
-    kept = ngram_counts(learned, vocabulary).where(F.col("n") >= max(2.0, total * NGRAM_SHARE)).toArrow()
-    ngrams = dict(zip(kept["code"].to_pylist(), kept["n"].to_pylist(), strict=True))
-    model = spark.sparkContext.broadcast((vocabulary, BackoffAutomaton(ngrams, numbers, total, words)))
+    tokens, often = float(total + words + 1), max(1.0, total * SENT_SHARE)
+    common = counts.where(F.col("n") >= often).toArrow()
+    chances = np.log10((common["n"].to_numpy() + 1) / tokens)
+    sent = spark.sparkContext.broadcast(dict(zip(common["word"].to_pylist(), chances.tolist(), strict=True)))
+    values = stored(ngram_values(stored(ngram_counts(learned), "ngram-counts"), tokens), "ngram-values")
 
     def work(batches):
-        vocabulary, automaton = model.value
-        own = np.append(np.log10((vocabulary.counts + 1) / (total + words + 1)), 0.0)
+        own = sent.value
         for ids, texts in batches:
-            out = {name: [] for name in ("doc_id", "word", "n", "known", "base", "gain")}
+            out = {name: [] for name in ("doc_id", "word", "n", "known", "base")}
             for doc, text in zip(ids, texts, strict=True):
-                tokens = [*text.lower().split(), END]
-                found = vocabulary.of(tokens)
-                rare = Counter(tokens[i] for i in np.flatnonzero(found < 0).tolist())
-                frequent = np.where(found < vocabulary.frequent, found + 1, 0)
-                n = len(tokens) - rare.total()
+                found = [(word, own.get(word)) for word in [*text.lower().split(), END]]
+                known = [chance for _, chance in found if chance is not None]
+                rare = Counter(word for word, chance in found if chance is None)
                 # The first row has what is known here; its key is unlike any word, and spreads over the partitions.
                 out["doc_id"] += [doc] * (len(rare) + 1)
                 out["word"] += [b" %d" % (doc or 0), *rare]
-                out["n"] += [n, *rare.values()]
-                out["known"] += [n, *[None] * len(rare)]
-                out["base"] += [float(own[found].sum()), *[None] * len(rare)]
-                out["gain"] += [automaton.walk(frequent.tolist()), *[None] * len(rare)]
+                out["n"] += [len(known), *rare.values()]
+                out["known"] += [len(known), *[None] * len(rare)]
+                out["base"] += [sum(known), *[None] * len(rare)]
             yield out
 
-    parts = map_texts(docs, "doc_id long, word binary, n long, known long, base double, gain double", work)
-    rare = counts.where(F.col("n") < max(1.0, total * SENT_SHARE)).withColumnRenamed("n", "seen")
-    parts = parts.join(rare, "word", "left")
-    alone = F.col("n") * F.log10((F.coalesce("seen", F.lit(0)) + 1) / F.lit(float(total + words + 1)))
-    return parts.groupBy("doc_id").agg(
+    parts = map_texts(docs, "doc_id long, word binary, n long, known long, base double", work)
+    rare = counts.where(F.col("n") < often).withColumnRenamed("n", "seen")
+    alone = F.col("n") * F.log10((F.coalesce("seen", F.lit(0)) + 1) / F.lit(tokens))
+    parts = parts.join(rare, "word", "left").select(
+        "doc_id", "n",
+        F.coalesce("known", F.when(F.col("seen") > 0, F.col("n")), F.lit(0)).alias("known"),
+        F.coalesce("base", alone).alias("base"), F.lit(0.0).alias("gain"),
+    )
+    none = F.lit(0).cast("long")
+    gains = ngram_gains(docs, values, max(LEAST_COUNT, total * SENT_NGRAM_SHARE))
+    gains = gains.select("doc_id", none.alias("n"), none.alias("known"), F.lit(0.0).alias("base"), "gain")
+    return parts.union(gains).groupBy("doc_id").agg(
         F.sum("n").alias("n_tokens"),
-        F.sum(F.coalesce("known", F.when(F.col("seen") > 0, F.col("n")), F.lit(0))).alias("n_known"),
+        F.sum("known").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        F.sum(F.coalesce("base", alone)).alias("base_score"),
-        F.sum(F.coalesce(F.col("base") + F.col("gain"), alone)).alias("score"),
+        F.sum("base").alias("base_score"),
+        F.sum(F.col("base") + F.col("gain")).alias("score"),
     )
