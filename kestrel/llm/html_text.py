@@ -48,6 +48,22 @@ FURNITURE_NAMES = frozenset(
     "navigation menu breadcrumb breadcrumbs pagination pager footer sidebar complementary widget related recommended "
     "recommendations share sharing social comment comments disqus replies search contentinfo toolbar".split()
 )
+#: Words that may stand beside those in a name: a "site-footer" is a footer, but what "has-sidebar" is none.
+BESIDE_NAMES = frozenset(
+    "site page global main primary secondary top bottom left right header box bar block list item items container wrapper wrap "
+    "inner outer section area region links link button buttons unit slot form thread icons post posts article articles "
+    "story stories x".split()
+)
+
+
+def names_furniture(attributes: str) -> bool:
+    """Whether a whole class, id or role is the name of a piece of furniture."""
+    for names in NAMES.findall(attributes):
+        for name in names.strip("\"'").split():
+            parts = {part.lower() for part in NAME_PART.findall(name)}
+            if parts & FURNITURE_NAMES and parts <= FURNITURE_NAMES | BESIDE_NAMES:
+                return True
+    return False
 
 
 class Page:
@@ -59,7 +75,12 @@ class Page:
         self.tags, self.parents, self.furniture, self.starts, self.ends = ["html"], [0], [False], [0], [len(source)]
         #: Text with its element; a None ends a block.
         self.runs: list[tuple[int, str | None]] = []
+        #: Elements that are furniture by their name only.
+        self.named: set[int] = set()
         self.read()
+        self.named -= self.around_article()
+        for element in self.named:
+            self.furniture[element] = True
 
     def read(self) -> None:
         source, open_, at = self.source, [0], 0
@@ -87,20 +108,29 @@ class Page:
             self.runs.append((open_[-1], source[at:]))
 
     def add(self, tag: str, parent: int, attributes: str, start: int) -> int:
-        named = {part.lower() for names in NAMES.findall(attributes) for part in NAME_PART.findall(names)} if attributes else ()
         inside = {self.tags[i] for i in self.above(parent)} if tag == "header" else ()
         self.tags.append(tag)
         self.parents.append(parent)
         self.furniture.append(
             tag in FURNITURE_TAGS
             or (tag == "header" and not {"article", "main"} & set(inside))
-            or (tag not in ("body", "html") and not FURNITURE_NAMES.isdisjoint(named))
             or bool(attributes and HIDDEN.search(attributes))
         )
+        if attributes and tag not in ("body", "html") and names_furniture(attributes):
+            self.named.add(len(self.tags) - 1)
         self.starts.append(start)
         self.ends.append(len(self.source))
         return len(self.tags) - 1
 
+    def around_article(self) -> set[int]:
+        """The longest article and main, and all that holds them; reader comments can be articles too."""
+        out = set()
+        for tag in ("article", "main"):
+            marked = [i for i, t in enumerate(self.tags) if t == tag]
+            if marked:
+                out.update(self.above(max(marked, key=lambda i: self.ends[i] - self.starts[i])))
+        return out
+
     def above(self, element: int):
         while element:
             yield element

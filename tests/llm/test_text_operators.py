@@ -208,6 +208,18 @@ def test_main_text(spark):
     assert got == {i: f"Story & text {i} more\n\nSecond {i}" for i in range(6)} | {6: "Title\n\nBody", 7: "", 8: ""}
 
 
+@pytest.mark.parametrize("page", [
+    '<main class="has-sidebar"><p>Story</p></main>',
+    '<article class="post comment-open"><p>Story</p></article>',
+    '<div id="content-with-menu"><p>Story</p></div>',
+    '<div class="widget"><article class="sponsored"><p>Story</p></article></div>',
+    '<main><article class="post type-post"><p>Story</p></article><div id="comments"><article class="comment"><p>Me</p></article></div></main>',
+    '<div class="site-footer">Imprint</div><div class="cookieNotice">Cookies</div><p>Story</p>',
+])
+def test_names_of_furniture(page):
+    assert html_text.Page(f"<body>{page}</body>").text() == "Story"
+
+
 def test_toxicity(spark):
     insults = ["awfulname", "nastyword"]
     texts = [f"{prose(i, 20)} {insults[i % 2] if i % 4 == 0 else ''} {prose(-i, 20)}" for i in range(400)]
