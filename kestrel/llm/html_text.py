@@ -1,7 +1,8 @@
 """Main text of web pages, without what their site puts on every page.
 
 A first pass hashes the markup of each element subtree that could be part of a
-site's template, and Spark counts on how many pages of its host each one stands.
+site's template, and Spark counts on how many pages of its host each one stands;
+pages with the same text count once.
 The second pass deletes the subtrees that recur there, and with them what its
 name declares to be furniture: menus, headers, footers, sidebars, notices,
 adverts, forms and reader comments. Of the rest, the article is kept, or the
@@ -198,11 +199,16 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     def subtrees(batches):
         for _, texts, hosts in batches:
-            found = [(h, v) for text, h in zip(texts, hosts, strict=True) for v in {0, *Page(text.decode("utf-8", "replace")).subtree_hashes().values()}]
-            yield {"host": [h for h, _ in found], "subtree": [v for _, v in found]}
-
+            found = []
+            for text, host in zip(texts, hosts, strict=True):
+                page = Page(text.decode("utf-8", "replace"))
+                content = xxhash.xxh3_64_intdigest(page.text().encode("utf-8", "replace")) - 2**63
+                found += [(host, value, content) for value in {0, *page.subtree_hashes().values()}]
+            yield {name: [row[i] for row in found] for i, name in enumerate(("host", "subtree", "content"))}
+
+    # Copies of a page count once, or else what they hold would pass for template.
     # Subtree 0 stands for the page itself, and so counts the pages of the host.
-    counts = map_texts(pages, "host string, subtree long", subtrees, "host").groupBy("host", "subtree").count()
+    counts = map_texts(pages, "host string, subtree long, content long", subtrees, "host").distinct().groupBy("host", "subtree").count()
     counts = counts.where(f"count >= {TEMPLATE_PAGES}").groupBy("host").agg(
         F.max(F.when(F.col("subtree") == 0, F.col("count"))).alias("pages"),
         # Each of these stands on several pages, so a host has fewer of them than it has elements on its pages.

@@ -208,6 +208,13 @@ def test_main_text(spark):
     assert got == {i: f"Story & text {i} more\n\nSecond {i}" for i in range(6)} | {6: "Title\n\nBody", 7: "", 8: ""}
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    article = "<body><article><div><p>Story</p></div></article><div class='ad'>{}</div></body>"
+    rows = [(i, f"http://a.org/1?from={i}", article.format(i)) for i in range(8)] + [(8 + i, "http://a.org/2", "<p>Plain</p>") for i in range(8)]
+    got = html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: "Story" if i < 8 else "Plain" for i in range(16)}
+
+
 @pytest.mark.parametrize("page", [
     '<main class="has-sidebar"><p>Story</p></main>',
     '<article class="post comment-open"><p>Story</p></article>',
