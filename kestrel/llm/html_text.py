@@ -19,12 +19,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.text import map_texts
+from kestrel.llm.text import map_texts, stored
 from kestrel.llm.url_filter import address
 
-#: A subtree belongs to the template if it stands on so many pages of its host, and on this share of them.
+#: A subtree belongs to the template if it stands on so many different pages of its host, however large the host is.
 TEMPLATE_PAGES = 5
-TEMPLATE_SHARE = 0.2
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(?:[!?][^>]*|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*))>""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
@@ -196,31 +195,29 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
     host, _ = address(F.col("url"))
     pages = pages.select(F.col("page_id").alias("doc_id"), F.col("html").alias("text"), host.alias("host"), "url")
+    # Pages of one host with the same markup hold the same template.
+    pages = pages.withColumn("page", F.xxhash64("host", "text"))
 
     def subtrees(batches):
-        for _, texts, hosts in batches:
+        for _, texts, hosts, keys in batches:
             found = []
-            for text, host in zip(texts, hosts, strict=True):
+            for text, host, key in zip(texts, hosts, keys, strict=True):
                 page = Page(text.decode("utf-8", "replace"))
                 content = xxhash.xxh3_64_intdigest(page.text().encode("utf-8", "replace")) - 2**63
-                found += [(host, value, content) for value in {0, *page.subtree_hashes().values()}]
-            yield {name: [row[i] for row in found] for i, name in enumerate(("host", "subtree", "content"))}
+                found += [(host, value, content, key) for value in set(page.subtree_hashes().values())]
+            yield {name: [row[i] for row in found] for i, name in enumerate(("host", "subtree", "content", "page"))}
 
+    found = stored(map_texts(pages, "host string, subtree long, content long, page long", subtrees, "host", "page"), "subtrees")
     # Copies of a page count once, or else what they hold would pass for template.
-    # Subtree 0 stands for the page itself, and so counts the pages of the host.
-    counts = map_texts(pages, "host string, subtree long, content long", subtrees, "host").distinct().groupBy("host", "subtree").count()
-    counts = counts.where(f"count >= {TEMPLATE_PAGES}").groupBy("host").agg(
-        F.max(F.when(F.col("subtree") == 0, F.col("count"))).alias("pages"),
-        # Each of these stands on several pages, so a host has fewer of them than it has elements on its pages.
-        F.collect_list(F.struct("subtree", "count")).alias("subtrees"),
-    )
-    often = F.filter("subtrees", lambda s: (s["subtree"] != 0) & (s["count"] >= TEMPLATE_SHARE * F.col("pages")))
-    templates = counts.select("host", often["subtree"].alias("template")).where("size(template) > 0")
+    counts = found.select("host", "subtree", "content").distinct().groupBy("host", "subtree").count()
+    often = counts.where(f"count >= {TEMPLATE_PAGES}").select("host", "subtree")
+    # Each page gets only those that it holds: a large host has too many for all its pages.
+    templates = found.join(often, ["host", "subtree"]).groupBy("page").agg(F.collect_set("subtree").alias("template"))
 
     def extract(batches):
         for ids, texts, urls, templates in batches:
             out = [Page(t.decode("utf-8", "replace")).text(frozenset(s or ())) for t, s in zip(texts, templates, strict=True)]
             yield {"page_id": ids, "url": urls, "text": out}
 
-    joined = pages.join(templates, "host", "left")
+    joined = pages.join(templates, "page", "left")
     return map_texts(joined, "page_id long, url string, text string", extract, "url", "template")

@@ -215,6 +215,14 @@ def test_copies_of_a_page_are_no_template(spark):
     assert {r.page_id: r.text for r in got} == {i: "Story" if i < 8 else "Plain" for i in range(16)}
 
 
+def test_templates_of_a_large_host(spark):
+    # Ten sections, each with its own block on a tenth of the pages.
+    page = "<body><article><div><b>Section {}</b></div><p>Story {}</p></article></body>"
+    rows = [(i, f"http://a.org/{i}", page.format(i % 10, i)) for i in range(100)]
+    got = html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"Story {i}" for i in range(100)}
+
+
 @pytest.mark.parametrize("page", [
     '<main class="has-sidebar"><p>Story</p></main>',
     '<article class="post comment-open"><p>Story</p></article>',
