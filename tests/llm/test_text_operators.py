@@ -173,6 +173,17 @@ def test_contaminated_passages(spark):
     assert decontamination.contaminated_passages(docs, items.limit(0)).count() == 0
 
 
+def test_short_and_unspaced_benchmark_items(spark):
+    passage = "床前明月光疑是地上霜举头望明月低头思故乡"
+    docs = table(spark, [
+        "So I asked: Who wrote the  Iliad? Nobody knew.", "Who wrote about the Iliad?", f"他说：{passage}。然后走了", "ใครเขียนอีเลียด", "月光",
+    ])
+    items = [(1, "who wrote the iliad"), (2, passage[:10] + "，" + passage[10:]), (3, "เขียน"), (4, "月光。"), (5, "?!"), (6, "Who wrote the Iliad?")]
+    found = decontamination.contaminated_passages(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    got = {(r.doc_id, r.item_id): (r.start_word, r.n_words, r.n_equal) for r in found}
+    assert got == {(0, 1): (3, 4, 4), (0, 6): (3, 4, 4), (2, 2): (2, 20, 20), (2, 4): (5, 2, 2), (3, 3): (3, 5, 5), (4, 4): (0, 2, 2)}
+
+
 def test_licenses(spark):
     docs = table(spark, [
         "Copyright (c) 2020 A. Person\n" + licenses.MIT.lower().replace(",", ""),
