@@ -194,6 +194,18 @@ def test_licenses(spark):
     assert got == {0: ("MIT", ["MIT"], 0), 1: (None, ["Apache-2.0"], 1), 2: (None, [], 0), 3: (None, [], 0), 4: (None, [], 0)}
 
 
+def test_full_licenses_and_notices(spark):
+    files = {f.stem: f.read_text() for f in sorted(licenses.TEXTS.glob("*.txt"))}
+    docs = table(spark, [
+        *files.values(), "Copyright (c) Jane Doe\n" + licenses.MIT, "Copyright Jane Doe\n" + licenses.MIT, "© Jane Doe. All rights reserved.\n" + licenses.ISC,
+        "Text.\nAll rights reserved.\nMore.", "Text.\nThis software is released under the GNU Affero General Public License v3.",
+    ])
+    got = {r.doc_id: r for r in licenses.scan_licenses(docs).collect()}
+    assert [got[i].whole_license for i in range(len(docs.collect()))] == [*files, "MIT", "MIT", "ISC", None, None]
+    assert [got[len(files) + i].licenses for i in (3, 4)] == [["all-rights-reserved"], ["AGPL-3.0"]]
+    assert licenses.known_digests(spark).groupBy("digest").count().where("count > 1").count() == 0
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("com", "/", "allow"), ("bad.com", "/x/", "block"), ("com", "/x/ok", "allow")], "host string, path string, verdict string")
     urls = ["https://A.Bad.com/x/1?q", "http://bad.com/x", "http://notbad.com/x/", "http://bad.com/x/ok", "http://a.org/", "no url", None, "https://bad.com"]
