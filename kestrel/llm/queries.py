@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import bpe, decontamination, exact_dedup, html_text, language_model, licenses, near_dedup, substrings, toxicity, url_filter
+from kestrel.llm import (
+    bpe, decontamination, embedding_dedup, exact_dedup, html_text, language_model, licenses, near_dedup, source_audit, substrings, toxicity, url_filter,
+)
 from kestrel.llm.text import held_out
 from kestrel.sources.tables import read_table
 
@@ -72,6 +74,16 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_dedup.near_duplicates(read_table(spark, folder, "documents"), similarity=0.85)
 
 
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.9 or more."""
+    return embedding_dedup.near_embeddings(read_table(spark, folder, "embeddings"))
+
+
+def source_word_use(spark: SparkSession, folder: str) -> DataFrame:
+    """How the word use of each source departs from other sources and from its language."""
+    return source_audit.source_divergence(read_table(spark, folder, "documents"))
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article on each web page, and its length."""
     return html_text.main_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
