@@ -18,10 +18,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.llm.text import map_texts, stored
+from kestrel.llm.text import CODES, POWERS, map_texts, mix, stored
 from kestrel.operators.ordered import positions
 
 #: A-Z in lower case; other characters up to 0x7F that are no letters end a term.
@@ -29,7 +30,7 @@ FOLD = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 3
 #: Terms of one transducer, and bytes of transducers that a task holds at once.
 TERMS, HELD = 500_000, 128 << 20
 #: Text that is taken at once, in bytes; counts that a task gathers before it hands them on.
-PIECE, WAITING = 1 << 20, 400_000
+PIECE, WAITING = 1 << 19, 400_000
 
 
 class Transducer:
@@ -99,6 +100,19 @@ def term_places(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return folded, edges[::2], edges[1::2]
 
 
+def distinct_terms(parts: list[bytes], owners: list[int]) -> tuple[np.ndarray, ...]:
+    """The folded texts in one, start and end of one place of each distinct term; then owner, term and number of occurrences."""
+    folded, starts, ends = term_places(b" ".join(parts))
+    POWERS.reach(len(folded) + 1)
+    sums = np.zeros(len(folded) + 1, np.uint64)
+    np.cumsum(CODES[folded] * POWERS.up[: len(folded)], out=sums[1:])
+    hashes = mix((sums[ends] - sums[starts]) * POWERS.down[starts])
+    _, first, term = np.unique(hashes, return_index=True, return_inverse=True)
+    of_part = np.diff(np.searchsorted(starts, np.cumsum([len(part) + 1 for part in parts])), prepend=0)
+    pairs, counts = np.unique(np.repeat(owners, of_part) * max(len(first), 1) + term, return_counts=True)
+    return folded, starts[first], ends[first], *np.divmod(pairs, max(len(first), 1)), counts
+
+
 def document_counts(docs: DataFrame) -> DataFrame:
     """In how many documents of its language each term stands: (lang, term, n)."""
 
@@ -106,17 +120,31 @@ def document_counts(docs: DataFrame) -> DataFrame:
         flat = [(lang, term, n) for lang, own in counts.items() for term, n in own.items()]
         return dict(zip(("lang", "term", "n"), zip(*flat, strict=True), strict=True)) if flat else {"lang": [], "term": [], "n": []}
 
+    def add(own: Counter, parts: list[bytes]) -> None:
+        folded, starts, ends, _, term, _ = distinct_terms(parts, range(len(parts)))
+        letters = folded.tobytes()
+        for start, end, n in zip(starts.tolist(), ends.tolist(), np.bincount(term).tolist(), strict=True):
+            own[letters[start:end]] += n
+
     def work(batches):
         counts = defaultdict(Counter)
         for _, texts, langs in batches:
+            waiting = defaultdict(list)
             for text, lang in zip(texts, langs, strict=True):
-                counts[lang].update(set(text.translate(FOLD).split(b" ")))
+                if len(text) > PIECE:
+                    counts[lang].update(set(text.translate(FOLD).split()))
+                    continue
+                waiting[lang].append(text)
+                if sum(map(len, waiting[lang])) > PIECE:
+                    add(counts[lang], waiting.pop(lang))
+            for lang, parts in waiting.items():
+                add(counts[lang], parts)
             if sum(map(len, counts.values())) > WAITING:
                 yield rows(counts)
                 counts.clear()
         yield rows(counts)
 
-    return map_texts(docs, "lang string, term binary, n long", work, "lang").where("term <> X''").groupBy("lang", "term").agg(F.sum("n").alias("n"))
+    return map_texts(docs, "lang string, term binary, n long", work, "lang").groupBy("lang", "term").agg(F.sum("n").alias("n"))
 
 
 def transducers(vocabulary: DataFrame) -> Iterator[dict[str, list[Transducer]]]:
@@ -153,35 +181,35 @@ def term_counts(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
             return {"lang": names[:, 0], "source": names[:, 1], "number": keys & ((1 << 40) - 1), "n": counts}
 
         def portions(batches):
-            """Texts of one language up to about a piece, each with its group's number."""
+            """Texts of one language up to about a piece, each with its source."""
             for _, texts, langs, sources in batches:
-                waiting = defaultdict(lambda: ([], [], [0]))
+                waiting = defaultdict(lambda: ([], []))
                 for text, lang, source in zip(texts, langs, sources, strict=True):
                     start = 0
                     while lang in sent.value and start < len(text):
                         end = start + PIECE
                         while end < len(text) and FOLD[text[end]] != 32:
                             end += 1
-                        parts, owners, ends = waiting[lang]
+                        parts, owners = waiting[lang]
                         parts.append(text[start:end])
                         owners.append((lang, source))
-                        ends.append(ends[-1] + len(parts[-1]) + 1)
                         start = end
-                        if ends[-1] > PIECE:
+                        if sum(map(len, parts)) > PIECE:
                             yield lang, waiting.pop(lang)
                 yield from waiting.items()
 
         def work(batches):
             groups, keys, counts = {}, [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            for lang, (parts, owners, ends) in portions(batches):
-                folded, starts, stops = term_places(b" ".join(parts))
-                owner = np.array([groups.setdefault(o, len(groups)) for o in owners])
+            for lang, (parts, owners) in portions(batches):
+                folded, starts, ends, owner, term, n = distinct_terms(parts, [groups.setdefault(o, len(groups)) for o in owners])
                 for transducer in sent.value[lang]:
-                    at, numbers = transducer.find(folded, starts, stops)
-                    new, n = np.unique(owner[np.searchsorted(ends, starts[at], "right") - 1] << 40 | numbers, return_counts=True)
-                    keys.append(new)
-                    counts.append(n)
-                if sum(map(len, keys)) > 2 * WAITING:
+                    number = np.full(len(starts), -1)
+                    at, found = transducer.find(folded, starts, ends)
+                    number[at] = found
+                    known = number[term] >= 0
+                    keys.append(owner[known] << 40 | number[term[known]])
+                    counts.append(n[known])
+                if sum(map(len, keys)) > 4 * WAITING:
                     merged = rows(keys, counts)
                     if len(merged[0]) > WAITING:
                         yield named(*merged, groups)
@@ -205,6 +233,46 @@ def share(count: Column | str, total: str, terms: str) -> Column:
     return 1 + F.call_function("div", billions, whole)
 
 
+def source_distances(shares: DataFrame, groups: DataFrame) -> DataFrame:
+    """Differences between the shares of two sources, in parts that add up: (lang, source, item, value).
+
+    `shares` has the shares of terms that stand in a source, `groups` that of all others.
+    A task holds one number for each two sources of a language.
+    """
+    named = defaultdict(list)
+    for row in groups.select("lang", "source", "absent").orderBy("lang", "place").toLocalIterator():
+        named[row.lang].append((row.source, row.absent))
+    sent = shares.sparkSession.sparkContext.broadcast(dict(named))
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for batch in batches:
+            langs = np.array(batch["lang"].to_pylist(), object)
+            sizes = np.asarray(pc.list_value_length(batch["own"])).astype(np.int64)
+            own, term = batch["own"].flatten(), np.repeat(np.arange(len(batch)), sizes)
+            place, p = own.field("place").to_numpy(), own.field("p").to_numpy()
+            for lang in set(langs):
+                absent = np.array([x for _, x in sent.value[lang]])
+                rows = np.flatnonzero(langs == lang)
+                for start in range(0, len(rows), 1000):
+                    some = rows[start : start + 1000]
+                    table, here = np.tile(absent, (len(some), 1)), (term >= some[0]) & (term <= some[-1]) & (langs[term] == lang)
+                    table[np.searchsorted(some, term[here]), place[here]] = p[here]
+                    total = sums.setdefault(lang, np.zeros((len(absent), len(absent)), np.int64))
+                    for i, column in enumerate(table.T):
+                        total[i] += np.abs(table - column[:, None]).sum(axis=0)
+        for lang, total in sums.items():
+            names = np.array([name for name, _ in sent.value[lang]], object)
+            for i, name in enumerate(names):
+                others = np.arange(len(names)) != i
+                n = int(others.sum())
+                yield pa.RecordBatch.from_pydict({"lang": [lang] * n, "source": [name] * n, "item": names[others], "value": total[i, others]})
+
+    terms = shares.groupBy("lang", "number").agg(F.collect_list(F.struct("place", "p")).alias("own")).select("lang", "own")
+    none = groups.select("lang", "source").join(groups.select("lang", F.col("source").alias("item")), "lang").where("source <> item")
+    return terms.mapInArrow(work, "lang string, source string, item string, value long").union(none.withColumn("value", F.lit(0).cast("long")))
+
+
 def source_divergence(docs: DataFrame, least_documents: int = 30, top_terms: int = 50) -> DataFrame:
     """Compare the word use of every source with the other sources of its language and with the language.
 
@@ -229,10 +297,11 @@ def source_divergence(docs: DataFrame, least_documents: int = 30, top_terms: int
 
     sizes = vocabulary.groupBy("lang").agg(F.count("*").alias("terms"))
     groups = docs.select("lang", "source").distinct().join(sizes, "lang", "left")
-    groups = groups.join(counts.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.count("*").alias("own")), ["lang", "source"], "left")
-    groups = groups.na.fill(0, ["terms", "total", "own"]).withColumn("absent", share(0, "total", "terms"))
+    groups = groups.join(counts.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left")
+    groups = groups.na.fill(0, ["terms", "total"]).withColumn("absent", share(0, "total", "terms"))
+    groups = groups.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1)
     groups = stored(groups, "groups")
-    shares = counts.join(groups, ["lang", "source"]).select("lang", "source", "number", share("n", "total", "terms").alias("p"), "absent")
+    shares = counts.join(groups, ["lang", "source"]).select("lang", "source", "number", "place", share("n", "total", "terms").alias("p"))
     shares = stored(shares, "shares")
 
     whole = counts.groupBy("lang", "number").agg(F.sum("n").alias("n"))
@@ -243,18 +312,6 @@ def source_divergence(docs: DataFrame, least_documents: int = 30, top_terms: int
     more = more.withColumn("rank", F.row_number().over(order("number"))).where(F.col("rank") <= top_terms)
     more = more.join(vocabulary, ["lang", "number"]).select("lang", "source", F.lit("term").alias("part"), F.col("term").cast("string").alias("item"), "value", "rank")
 
-    # Of two sources, first as if no term stood in both; then what terms in both change.
-    side = lambda df, name: df.select("lang", *[c for c in ("number",) if c in df.columns], *(F.col(c).alias(f"{name}_{c}") for c in df.columns if c not in ("lang", "number")))
-    gap = lambda a, b: F.abs(F.col(a) - F.col(b))
-    pair = F.least("a_source", "b_source").alias("source"), F.greatest("a_source", "b_source").alias("item")
-    others = side(groups, "b")
-    neither = side(groups, "a").join(others, "lang").where("a_source < b_source")
-    neither = neither.select("lang", *pair, ((F.col("a_terms") - F.col("a_own") - F.col("b_own")) * gap("a_absent", "b_absent")).alias("value"))
-    alike = shares.groupBy("lang", "source", "p").agg(F.count("*").alias("n"))
-    one = side(alike, "a").join(others, "lang").where("a_source <> b_source").select("lang", *pair, (F.col("a_n") * gap("a_p", "b_absent")).alias("value"))
-    both = side(shares, "a").join(side(shares, "b"), ["lang", "number"]).where("a_source < b_source")
-    both = both.select("lang", *pair, (gap("a_p", "b_p") - gap("a_p", "b_absent") - gap("a_absent", "b_p") + gap("a_absent", "b_absent")).alias("value"))
-    apart = stored(neither.union(one).union(both).groupBy("lang", "source", "item").agg(F.sum("value").alias("value")), "source-pairs")
-    apart = apart.union(apart.select("lang", F.col("item").alias("source"), F.col("source").alias("item"), "value"))
+    apart = stored(source_distances(shares, groups).groupBy("lang", "source", "item").agg(F.sum("value").alias("value")), "source-pairs")
     apart = apart.withColumn("rank", F.row_number().over(order("item")))
     return apart.select("lang", "source", F.lit("pair").alias("part"), "item", "value", "rank").union(more)
