@@ -45,18 +45,20 @@ def trainable(features: Sequence[str] = spec.FEATURES, label: str | None = spec.
     return cond
 
 
-def first_fault(features: Sequence[str] = spec.FEATURES, label: str = spec.LABEL) -> tuple[Column, Column]:
+def first_fault(features: Sequence[str] = spec.FEATURES, label: str | None = spec.LABEL) -> tuple[Column, Column]:
     """The first reason a labelled row cannot be trained on, and the column that causes it.
 
     Reasons in order: null (a feature or the label is null or NaN), non_finite,
-    negative_amount, bad_label. Both columns are null for a good row.
+    negative_amount, bad_label. Both columns are null for a good row. Without a
+    label, only the features count.
     """
-    columns = list(features) + [label]
+    columns = list(features) + ([] if label is None else [label])
+    unlabelled = F.lit(False) if label is None else ~label_ok(F.col(label))
     reason = (
         F.when(_any(is_missing(F.col(c)) for c in columns), F.lit("null"))
         .when(_any(is_infinite(F.col(c)) for c in features), F.lit("non_finite"))
         .when(F.col(spec.AMOUNT) < 0, F.lit("negative_amount"))
-        .when(~label_ok(F.col(label)), F.lit("bad_label"))
+        .when(unlabelled, F.lit("bad_label"))
     )
     null_col = _first_match([(is_missing(F.col(c)), c) for c in columns])
     inf_col = _first_match([(is_infinite(F.col(c)), c) for c in features])

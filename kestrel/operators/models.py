@@ -17,6 +17,7 @@ from kestrel.functions.scoring import (
     weight_col,
 )
 from kestrel.operators.joins import checked_broadcast
+from kestrel.operators.selection import gate
 
 # Marks the rows of a model table (a run whose terms exist), whatever the terms hold.
 HAS_TERMS = "_has_terms"
@@ -41,6 +42,25 @@ def default_logistic_run(runs: DataFrame, terms: DataFrame) -> str:
     return row["run_id"]
 
 
+def usable_runs(runs: DataFrame, terms: DataFrame, features: Sequence[str] = spec.FEATURES) -> DataFrame:
+    """Logistic runs that can score: a threshold, an intercept, and center and scale of every feature."""
+    whole = terms.groupBy("run_id").agg(
+        F.max((F.col("term") == "intercept") & F.col("weight").isNotNull()).alias("_intercept"),
+        F.count_if(F.col("term").isin(*features) & F.col("weight").isNotNull() & F.col("center").isNotNull() & F.col("scale").isNotNull()).alias("_n"),
+    )
+    whole = whole.filter(F.col("_intercept") & (F.col("_n") == len(features)))
+    return runs.filter((F.col("candidate") == spec.LOGISTIC) & F.col("threshold").isNotNull()).join(whole, "run_id", "left_semi")
+
+
+def champion_run(usable: DataFrame, but: str | None = None) -> dict | None:
+    """Of the runs that pass the gates, the one with the highest validation PR-AUC (ties: the latest); never `but`."""
+    passing = usable.filter(gate(F.col("val_recall"), F.col("val_precision")))
+    if but is not None:
+        passing = passing.filter(F.col("run_id") != but)
+    row = passing.orderBy(F.desc_nulls_last("val_pr_auc"), F.desc("ended_at"), F.desc("run_id")).first()
+    return None if row is None else row.asDict()
+
+
 def run_info(runs: DataFrame, run_id: str) -> dict:
     row = runs.filter(F.col("run_id") == run_id).first()
     if row is None:
@@ -96,8 +116,8 @@ def score_batch(
 ) -> DataFrame:
     """Score each distinct key with one model and apply the run's threshold."""
     threshold = run.get("threshold")
-    p = model.probability(features)
-    scored = txns.dropDuplicates([key]).select(key, p.alias("fraud_probability"))
+    # Repeated keys are equal rows: scoring first leaves two columns to shuffle instead of all features.
+    scored = txns.select(key, model.probability(features).alias("fraud_probability")).dropDuplicates([key])
     return scored.select(
         key,
         "fraud_probability",

@@ -64,7 +64,8 @@ def score_requests(requests: DataFrame, runs: DataFrame, terms: DataFrame) -> Da
         .when(F.col("status") == spec.ERROR, F.col("fault"))
         .alias("reason"),
         p.alias("fraud_probability"),
-        F.when(ok, alert(p, F.col("threshold"))).alias("predicted_class"),
+        # Without a score there is no alert.
+        F.when(ok, F.coalesce(alert(p, F.col("threshold")), F.lit(0))).alias("predicted_class"),
         F.when(ok, F.col("threshold")).alias("threshold"),
         F.when(ok, F.col("served_run_id")).alias("model_version"),
         F.when(ok, F.col("candidate")).alias("model_type"),

@@ -125,6 +125,22 @@ def terms_frame(spark: SparkSession, terms: LogisticTerms, features: Sequence[st
     return spark.createDataFrame(terms.rows(features), "term string, center double, scale double, weight double")
 
 
+def fit_classifier(
+    rows: DataFrame, estimator, features: Sequence[str] = spec.FEATURES, label: str = spec.LABEL
+) -> PipelineModel:
+    """Fit an MLlib classifier on unscaled features with balanced class weights; returns a pipeline model.
+
+    The estimator's feature, label and weight columns are set here.
+    """
+    counts = class_counts(rows, label)
+    _check_classes(counts)
+    x = _weighted(rows, balanced_weights(counts), label).select(*features, WEIGHT, "_label").cache()
+    estimator = estimator.setFeaturesCol(VECTOR).setLabelCol("_label").setWeightCol(WEIGHT)
+    model = Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol=VECTOR), estimator]).fit(x)
+    x.unpersist()
+    return model
+
+
 def fit_forest(
     rows: DataFrame,
     features: Sequence[str] = spec.FEATURES,
@@ -134,28 +150,9 @@ def fit_forest(
     features_per_split: str = "5",
     seed: int = spec.SEED,
 ) -> PipelineModel:
-    """Fit the class-weighted random forest on unscaled features; returns a pipeline model."""
-    counts = class_counts(rows, label)
-    _check_classes(counts)
-    weights = balanced_weights(counts)
-    x = _weighted(rows, weights, label).select(*features, WEIGHT, "_label").cache()
-    pipe = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=list(features), outputCol=VECTOR),
-            RandomForestClassifier(
-                featuresCol=VECTOR,
-                labelCol="_label",
-                weightCol=WEIGHT,
-                numTrees=num_trees,
-                maxDepth=max_depth,
-                featureSubsetStrategy=features_per_split,
-                seed=seed,
-            ),
-        ]
-    )
-    model = pipe.fit(x)
-    x.unpersist()
-    return model
+    """Fit the class-weighted random forest."""
+    forest = RandomForestClassifier(numTrees=num_trees, maxDepth=max_depth, featureSubsetStrategy=features_per_split, seed=seed)
+    return fit_classifier(rows, forest, features, label)
 
 
 def forest_probability(model: PipelineModel, rows: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -47,9 +47,9 @@ def _any(conds):
     return out
 
 
-def _row_checks(features: Sequence[str], label: str, present: set[str], others: Sequence[str] = ()) -> dict[str, F.Column]:
+def _row_checks(features: Sequence[str], label: str | None, present: set[str], others: Sequence[str] = ()) -> dict[str, F.Column]:
     """Per-row predicates of checks 2, 4, 5 and 6 over the columns that exist; `others` are those of other types."""
-    cols = [c for c in list(features) + [label] if c in present]
+    cols = [c for c in [*features, label] if c in present]
     feats = [c for c in features if c in present]
     return {
         "nulls": _any([*(is_missing(F.col(c)) for c in cols), *(F.col(c).isNull() for c in others)]),
@@ -70,15 +70,17 @@ def validate_dataset(
     spark: SparkSession,
     df: DataFrame,
     features: Sequence[str] = spec.FEATURES,
-    label: str = spec.LABEL,
+    label: str | None = spec.LABEL,
     report_only: bool = False,
 ) -> DataFrame:
     """Six ordered checks with their counts; raise on the first failure unless report_only.
 
+    Without a label (None), as in data to be scored, only the features are checked.
+
     1 missing_columns, 2 nulls, 3 non_numeric, 4 non_finite, 5 negative_amount,
     6 bad_label. Counts of checks 2, 4, 5, 6 are rows, computed in one scan.
     """
-    expected = list(features) + [label]
+    expected = list(features) + ([] if label is None else [label])
     fields = {f.name: f.dataType for f in df.schema.fields}
     missing = [c for c in expected if c not in fields]
     non_numeric = [c for c in expected if c in fields and not isinstance(fields[c], T.NumericType)]
@@ -132,9 +134,9 @@ def validate_by_snapshot(
 
 
 def quarantine(
-    df: DataFrame, key: str = "txn_id", features: Sequence[str] = spec.FEATURES, label: str = spec.LABEL
+    df: DataFrame, key: str = "txn_id", features: Sequence[str] = spec.FEATURES, label: str | None = spec.LABEL
 ) -> tuple[DataFrame, DataFrame]:
-    """(trainable rows, rejected rows with reason and column), each key once."""
+    """(usable rows, rejected rows with reason and column), each key once; without a label (None), any or none will do."""
     reason, column = first_fault(features, label)
     tagged = df.withColumn("reason", reason).withColumn("column", column)
     good = tagged.filter(F.col("reason").isNull()).drop("reason", "column").dropDuplicates([key])

@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel import spec
-from kestrel.functions.columns import utc_hour
+from kestrel.functions.columns import first_fault, utc_hour
 from kestrel.operators import drift, validation
 from kestrel.operators.fingerprint import snapshot_fingerprints
 from kestrel.operators.joins import checked_broadcast
+from kestrel.operators.ordered import positions
+from kestrel.session import ensure_checkpoint_dir, work_dir
 from kestrel.sources import uploads
 from kestrel.sources.payloads import message_outcome
 from kestrel.sources.records import publish, to_messages
-from kestrel.sources.tables import Tables
+from kestrel.sources.tables import CARD_TXNS, Tables, table_path
 
 BACKFILL_PREFIX = "backfill/"
 
@@ -69,6 +71,33 @@ def csv_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     return uploads.csv_bad_lines(Tables(spark, folder).upload_lines)
 
 
+def upload_to_snapshot(spark: SparkSession, folder: str, snapshot: str = "uploads", out: str | None = None) -> DataFrame:
+    """Turn uploaded CSV files into one labelled snapshot that can be trained on.
+
+    Writes under `out`: card_txns.parquet (the accepted lines; `retrain_champion` takes
+    the folder as `uploads`), quarantined/ (every other data line, with the reason),
+    fingerprint/ and summary/. An accepted line's txn_id follows from its file's place among
+    the file names and its number, so it does not depend on the order of the input.
+    """
+    out, lines = out or work_dir(spark, "snapshot"), Tables(spark, folder).upload_lines
+    ensure_checkpoint_dir(spark)
+    reason, _ = first_fault()
+    rows = uploads.csv_ingest(lines).withColumn("reason", reason).checkpoint()
+    files = positions(lines.select("file_name").distinct(), [], "file_name", [], name="file_no")
+    longest = lines.agg(F.coalesce(F.max("line_no"), F.lit(0))).first()[0] + 1
+    accepted = rows.filter(F.col("reason").isNull()).join(files, "file_name").select(
+        F.lit(snapshot).alias("snapshot"), (F.col("file_no") * longest + F.col("line_no")).cast("long").alias("txn_id"),
+        "file_name", "line_no", *spec.LABELLED_COLUMNS,
+    )
+    accepted.write.parquet(table_path(out, CARD_TXNS))
+    bad = uploads.csv_bad_lines(lines).select("file_name", "line_no", "reason")
+    bad.union(rows.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")).write.parquet(f"{out}/quarantined")
+    written = Tables(spark, out).card_txns
+    snapshot_fingerprints(written).write.parquet(f"{out}/fingerprint")
+    validation.dataset_summary(written).write.parquet(f"{out}/summary")
+    return written
+
+
 def upload_headers(spark: SparkSession, folder: str) -> DataFrame:
     return uploads.upload_headers(Tables(spark, folder).upload_lines)
 

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel import spec
-from kestrel.operators import drift, models, monitoring
+from kestrel.operators import drift, models, monitoring, thresholds
+from kestrel.operators.ordered import positions
 from kestrel.session import work_dir
+from kestrel.sources.records import feature_json
 from kestrel.sources.tables import API_REQUESTS, TXN_MESSAGES, Tables
 from kestrel.streaming import monitor, scorer
 
@@ -58,6 +60,48 @@ def prediction_display(spark: SparkSession, folder: str, run_id: str | None = No
     return scorer.display_columns(stream_fraud_scoring(spark, folder, run_id))
 
 
+def replay_evaluation(spark: SparkSession, folder: str, run_id: str | None = None, out: str | None = None) -> DataFrame:
+    """Send labelled transactions through the topic and the stream scorer, and measure its alerts per extract.
+
+    Every row becomes one message of the features alone. Its key carries txn_id and snapshot,
+    so that outcomes meet the labels after the stream. The topic, predictions, dead letters
+    and checkpoints are kept under `out`; a call with the same folder takes up where an
+    interrupted one ended. The run defaults to the latest one that can score.
+    """
+    t = Tables(spark, folder)
+    if run_id is None:
+        latest = models.usable_runs(t.model_runs, t.model_terms).orderBy(F.desc("started_at"), F.desc("run_id")).first()
+        if latest is None:
+            raise models.ModelError("no stored run can score")
+        run_id = latest["run_id"]
+    out = out or work_dir(spark, "replay")
+    rows = t.card_txns.select("txn_id", F.to_json(F.struct("txn_id", "snapshot")).alias("key"), feature_json().alias("value"))
+    messages = positions(rows, [], "txn_id", [], name="offset").select(
+        F.lit("replay").alias("topic"), F.lit(0).alias("partition"), F.col("offset").cast("long").alias("offset"),
+        F.current_timestamp().alias("msg_ts"), F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+    )
+    messages.write.mode("ignore").parquet(f"{out}/topic")
+    run_scorer(spark, folder, run_id, out, source_path=f"{out}/topic")
+
+    key = F.from_json(F.col("key").cast("string"), "txn_id bigint, snapshot string")
+    sent = spark.read.parquet(f"{out}/topic").select("offset", key.alias("key")).select("offset", "key.txn_id", "key.snapshot")
+    scored = _read_json(spark, f"{out}/predictions", scorer.PREDICTION_SCHEMA).select("offset", "predicted_class", F.lit(True).alias("scored"))
+    dead = _read_json(spark, f"{out}/dead_letters", scorer.DEAD_LETTER_SCHEMA)
+    seen = sent.join(scored.union(dead.select("offset", F.lit(None).cast("int"), F.lit(False))), "offset")
+    # A transaction sent twice was scored alike both times.
+    txns = seen.groupBy("snapshot", "txn_id").agg(
+        F.count("*").alias("messages"), F.count_if("scored").alias("scored"), F.max("predicted_class").alias("predicted_class")
+    )
+    labels = t.card_txns.select("txn_id", spec.LABEL).dropDuplicates(["txn_id"])
+    txns, flagged = txns.join(labels, "txn_id", "left"), F.coalesce(F.col("predicted_class") == 1, F.lit(False))
+    cell = lambda label, hit: F.count_if((F.col("scored") > 0) & (F.col(spec.LABEL) == label) & (flagged if hit else ~flagged))
+    found = txns.groupBy("snapshot").agg(
+        F.sum("messages").alias("messages"), F.sum("scored").alias("scored"), F.sum(F.col("messages") - F.col("scored")).alias("dead_letters"),
+        cell(0, False).alias("_tn"), cell(0, True).alias("_fp"), cell(1, False).alias("_fn"), cell(1, True).alias("_tp"),
+    )
+    return found.select("snapshot", "messages", "scored", "dead_letters", *thresholds._metrics(*map(F.col, ("_tn", "_fp", "_fn", "_tp"))))
+
+
 def _requests_stream(
     spark: SparkSession, folder: str, source_path: str | None, max_files: int | None, delay: str | None = None
 ) -> DataFrame:

@@ -3,14 +3,15 @@ promotion, bundles and the full retraining job."""
 
 from __future__ import annotations
 
-import json
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel import spec
-from kestrel.operators import bundle, curves, drift, models, selection, split, thresholds, training, validation
+from kestrel.functions.scoring import LogisticTerms
+from kestrel.operators import bundle, candidates, drift, models, selection, split, thresholds, training, validation
 from kestrel.operators.fingerprint import snapshot_fingerprints
 from kestrel.plans.data_jobs import backfill_snapshot
 from kestrel.session import work_dir
@@ -121,153 +122,210 @@ def model_bundle_roundtrip(spark: SparkSession, folder: str, run_id: str | None
     return loaded.score(t.card_txns.dropDuplicates(["txn_id"]))
 
 
-def _evaluate(scored: DataFrame, threshold: float) -> dict[str, dict]:
-    """Per split: rows, positives, confusion metrics at the threshold, ROC-AUC and AP."""
-    cells = thresholds.confusion_metrics(scored, threshold, groups=["split"]).collect()
-    ranks = {r["split"]: r for r in curves.ranking_metrics(scored, ["split"]).collect()}
-    out = {}
-    for c in cells:
-        r = ranks.get(c["split"])
-        out[c["split"]] = {
-            **{k: c[k] for k in thresholds.METRIC_COLUMNS},
-            "rows": c["tn"] + c["fp"] + c["fn"] + c["tp"],
-            "positives": c["fn"] + c["tp"],
-            "roc_auc": None if r is None else r["roc_auc"],
-            "pr_auc": None if r is None else r["average_precision"],
-        }
-    return out
-
-
-def retrain_champion(
+def _retrain(
     spark: SparkSession,
-    folder: str,
-    snapshot: str | None = None,
-    out: str | None = None,
+    raw: DataFrame,
+    out: str,
+    name: str,
+    competitors: DataFrame | None = None,
+    options: Sequence[candidates.Candidate] | None = None,
     seed: int = spec.SEED,
     min_recall: float = spec.MIN_RECALL,
     min_precision: float = spec.MIN_PRECISION,
-    num_trees: int = 200,
-    max_depth: int = 12,
     now: datetime | None = None,
-) -> DataFrame:
-    """Validate, split, fit both candidates, tune, evaluate, select, register, promote, refresh the baseline.
+) -> tuple[list[candidates.Trial], dict]:
+    """One retraining run over the raw rows; returns the trials and the report.
 
-    The snapshot defaults to the backfill extract.
-    Writes under `out`: splits/ (partitioned by split), runs/ (a record per
-    candidate), bundles/ (the winner), registry/, baselines/ and report/.
-    Returns one row per (candidate, split) of validation and test metrics.
+    The winner gets the next version in the registry under `out` and is promoted if it
+    passes the gates and is at least as good as every version promoted before, there and
+    among `competitors` (version, val_pr_auc, promoted). See `retrain_champion` for what is written.
     """
-    t = Tables(spark, folder)
-    snapshot = snapshot or backfill_snapshot(t.card_txns)
     now = now or datetime.now(timezone.utc).replace(tzinfo=None)
-    job_id = f"retrain-{now.strftime('%Y%m%dT%H%M%S')}"
-    out = out or work_dir(spark, "retrain")
-    raw = t.card_txns.filter(F.col("snapshot") == snapshot)
+    job_id = f"retrain-{now.strftime('%Y%m%dT%H%M%S%f')}"
     checks = {r["check"]: r["count"] for r in validation.validate_dataset(spark, raw, report_only=True).collect()}
     for check in ("missing_columns", "non_numeric"):
         if checks[check]:
             raise validation.DatasetValidationError(check, checks[check])
-    rows = _trainable(t, snapshot)
-    counts = training.class_counts(rows)
-    training._check_classes(counts)
-    fingerprint = snapshot_fingerprints(rows).first()["fingerprint"]
-
+    rows, rejected = validation.quarantine(raw)
+    training._check_classes(training.class_counts(rows))
+    rejected.write.mode("errorifexists").parquet(f"{out}/quarantined/job={job_id}")
+    fingerprint = snapshot_fingerprints(rows.withColumn("snapshot", F.lit(name))).first()["fingerprint"]
     parts = _persisted_split(spark, rows, f"{out}/splits/job={job_id}", seed)
-    train = parts.filter(F.col("split") == "train")
-    held = parts.filter(F.col("split") != "train")
-
-    terms = training.fit_logistic(train)
-    forest = training.fit_forest(train, num_trees=num_trees, max_depth=max_depth, seed=seed)
-    scored = {
-        spec.LOGISTIC: held.select("txn_id", spec.LABEL, "split", terms.probability().alias("fraud_probability")),
-        spec.FOREST: training.forest_probability(forest, held, ["txn_id", spec.LABEL, "split"]),
-    }
-    params = {spec.LOGISTIC: spec.LOGISTIC_PARAMS, spec.FOREST: {**spec.FOREST_PARAMS, "n_estimators": num_trees, "max_depth": max_depth}}
-
-    results, run_rows = {}, []
-    for order, cand in enumerate(spec.CANDIDATES, start=1):
-        s = scored[cand].cache()
-        val = s.filter(F.col("split") == "validation")
-        sweep = thresholds.threshold_sweep(val, min_recall=min_recall, min_precision=min_precision)
-        best = thresholds.choose_threshold(sweep).first()
-        th = float(best["threshold"])
-        ev = _evaluate(s, th)
-        results[cand] = (th, ev, order)
-        run_id = f"{job_id}-{cand}"
-        v, te = ev.get("validation", {}), ev.get("test", {})
-        run_rows.append(
-            (run_id, job_id, cand, order, now, datetime.now(timezone.utc).replace(tzinfo=None), snapshot, json.dumps(params[cand]), th)
-            + tuple(v.get(m) for m in selection.METRICS)
-            + tuple(te.get(m) for m in selection.METRICS)
-        )
-        s.unpersist()
-
-    run_schema = (
-        "run_id string, job_id string, candidate string, candidate_order int, started_at timestamp, ended_at timestamp, "
-        "snapshot string, params string, threshold double, "
-        + ", ".join(f"val_{m} double" for m in selection.METRICS)
-        + ", "
-        + ", ".join(f"test_{m} double" for m in selection.METRICS)
-    )
-    new_runs = spark.createDataFrame(run_rows, run_schema)
-    new_runs.write.mode("append").parquet(f"{out}/runs")
 
-    winner = selection.select_candidate(new_runs).first()
-    win_cand = winner["winner_candidate"]
-    if win_cand is None:
+    options = options or [candidates.logistic_regression(), candidates.random_forest(seed=seed)]
+    gates = {"min_recall": min_recall, "min_precision": min_precision}
+    trials = [candidates.try_candidate(c, i, parts, **gates) for i, c in enumerate(options, start=1)]
+    runs = candidates.run_records(spark, trials, job_id, name, now)
+    runs.write.mode("append").parquet(f"{out}/runs")
+    winner = selection.select_candidate(runs, **gates).first()
+    if winner is None or winner["winner_candidate"] is None:
         raise training.TrainingError("no candidate was selected")
-    th_win = results[win_cand][0]
-    bundle.save_bundle(
-        spark,
-        out,
-        version=winner["winner_run_id"],
-        model_type=win_cand,
-        threshold=th_win,
-        job_id=job_id,
-        run_id=winner["winner_run_id"],
-        trained_at=now,
-        fingerprint=fingerprint,
-        terms=terms if win_cand == spec.LOGISTIC else None,
-        pipeline=forest if win_cand == spec.FOREST else None,
-    )
-    # Register after the bundle is saved; the winner competes with the stored runs and with what earlier retraining left in the registry.
+    best = next(t for t in trials if t.candidate.name == winner["winner_candidate"])
+    _save_trial(spark, out, best, job_id, now, fingerprint)
+
+    # Register after the bundle is saved.
     columns = "version", "val_pr_auc", "promoted"
-    earlier = selection.champion_promotion(selection.select_candidate(t.model_runs)).select(*columns)
-    earlier = earlier.union(bundle.registered(spark, out).select(*columns))
-    earlier = earlier.agg(F.max("version"), F.max(F.when(F.col("promoted"), F.col("val_pr_auc")))).first()
-    version, best = (earlier[0] or 0) + 1, -1.0 if earlier[1] is None else earlier[1]
-    promoted = bool(winner["eligible"]) and winner["val_pr_auc"] is not None and winner["val_pr_auc"] >= best
-    row = (version, winner["winner_run_id"], job_id, winner["val_pr_auc"], bool(winner["eligible"]), promoted, now)
-    bundle.register(spark, out, [row])
-    base = drift.baseline_stats(train)
-    drift.write_baseline(base, job_id, f"{out}/baselines")
-    if spark.read.parquet(f"{out}/baselines").filter(F.col("job_id") == job_id).count() == 0:
+    earlier = bundle.registered(spark, out).select(*columns)
+    earlier = earlier if competitors is None else earlier.union(competitors.select(*columns))
+    highest, champion = earlier.agg(F.max("version"), F.max(F.when(F.col("promoted"), F.col("val_pr_auc")))).first()
+    version, score = (highest or 0) + 1, winner["val_pr_auc"]
+    promoted = bool(winner["eligible"]) and score is not None and (champion is None or score >= champion)
+    bundle.register(spark, out, [(version, winner["winner_run_id"], job_id, score, bool(winner["eligible"]), promoted, now)])
+    drift.write_baseline(drift.baseline_stats(parts.filter(F.col("split") == "train")), job_id, f"{out}/baselines")
+    if spark.read.parquet(f"{out}/baselines").filter(F.col("job_id") == job_id).isEmpty():
         raise training.TrainingError("no drift baseline was written")
-    report = [
-        (job_id, win_cand, winner["winner_run_id"], winner["reason"], bool(winner["eligible"]), version,
-         promoted, fingerprint, now, checks)
-    ]
+    report = {
+        "job_id": job_id, "winner": best.candidate.name, "winner_run_id": winner["winner_run_id"], "reason": winner["reason"],
+        "eligible": bool(winner["eligible"]), "version": version, "promoted": promoted, "fingerprint": fingerprint,
+        "trained_at": now, "checks": checks,
+    }
     spark.createDataFrame(
-        report,
+        [tuple(report.values())],
         "job_id string, winner string, winner_run_id string, reason string, eligible boolean, version int, "
         "promoted boolean, fingerprint string, trained_at timestamp, checks map<string,bigint>",
     ).write.mode("append").parquet(f"{out}/report")
+    return trials, report | {"val_pr_auc": score}
+
+
+def _save_trial(spark: SparkSession, out: str, trial: candidates.Trial, job_id: str, now: datetime, fingerprint: str | None) -> str:
+    """Save a trial's model as a bundle; returns its version name."""
+    run_id = f"{job_id}-{trial.candidate.name}"
+    logistic = isinstance(trial.model, LogisticTerms)
+    bundle.save_bundle(
+        spark, out, version=run_id, model_type=trial.candidate.name, threshold=trial.threshold, job_id=job_id, run_id=run_id,
+        trained_at=now, fingerprint=fingerprint, terms=trial.model if logistic else None, pipeline=None if logistic else trial.model,
+    )
+    return run_id
+
+
+def retrain_champion(
+    spark: SparkSession,
+    folder: str,
+    snapshot: str | None = None,
+    out: str | None = None,
+    seed: int = spec.SEED,
+    min_recall: float = spec.MIN_RECALL,
+    min_precision: float = spec.MIN_PRECISION,
+    num_trees: int = 200,
+    max_depth: int = 12,
+    now: datetime | None = None,
+    uploads: str | None = None,
+) -> DataFrame:
+    """Validate, split, fit both candidates, tune, evaluate, select, register, promote, refresh the baseline.
 
-    out_rows = []
-    for cand in spec.CANDIDATES:
-        th, ev, _ = results[cand]
-        v = ev.get("validation", {})
-        eligible = bool(v) and v["recall"] >= min_recall and v["precision"] >= min_precision
-        for sp in ("validation", "test"):
-            e = ev.get(sp, {})
-            out_rows.append(
-                (cand, sp, e.get("rows", 0), e.get("positives", 0), th)
-                + tuple(e.get(k) for k in thresholds.METRIC_COLUMNS)
-                + (e.get("roc_auc"), e.get("pr_auc"), eligible, cand == win_cand)
+    The snapshot defaults to the backfill extract. With `uploads`, a folder that
+    `upload_to_snapshot` wrote, it is one of the snapshots there.
+    Writes under `out`: quarantined/ (faulty rows with their reason), splits/
+    (partitioned by split), runs/ (a record per candidate), bundles/ (the winner),
+    registry/, baselines/ and report/. The winner competes with the stored runs and
+    with what earlier retraining left in the registry.
+    Returns one row per (candidate, split) of validation and test metrics.
+    """
+    t = Tables(spark, folder)
+    txns = t.card_txns if uploads is None else Tables(spark, uploads).card_txns
+    snapshot = snapshot or backfill_snapshot(txns)
+    out = out or work_dir(spark, "retrain")
+    trials, report = _retrain(
+        spark, txns.filter(F.col("snapshot") == snapshot), out, snapshot,
+        competitors=selection.champion_promotion(selection.select_candidate(t.model_runs)),
+        options=[candidates.logistic_regression(), candidates.random_forest(num_trees, max_depth, seed)],
+        seed=seed, min_recall=min_recall, min_precision=min_precision, now=now,
+    )
+    rows = []
+    for trial in trials:
+        for part in ("validation", "test"):
+            found = trial.metrics.get(part, {})
+            rows.append(
+                (trial.candidate.name, part, found.get("rows", 0), found.get("positives", 0), trial.threshold)
+                + tuple(found.get(k) for k in (*thresholds.METRIC_COLUMNS, "roc_auc", "pr_auc"))
+                + (trial.passes(min_recall, min_precision), trial.candidate.name == report["winner"])
             )
     return spark.createDataFrame(
-        out_rows,
+        rows,
         "candidate string, split string, rows bigint, positives bigint, threshold double, tn bigint, fp bigint, "
         "fn bigint, tp bigint, precision double, recall double, f1 double, roc_auc double, pr_auc double, "
         "eligible boolean, selected boolean",
     )
+
+
+def scheduled_retraining(
+    spark: SparkSession,
+    folder: str,
+    cutoffs: Sequence[float | None] = (15 * 86_400, None),
+    registry: str | None = None,
+    options: Sequence[candidates.Candidate] | None = None,
+) -> DataFrame:
+    """Retrain once per cutoff on all rows with an earlier `Time`, in one registry that lasts.
+
+    A cutoff of None takes all rows. Each run does what `retrain_champion` does and writes the
+    same tables under `registry` (a new folder by default); a later call with the same folder
+    goes on with its versions and its champion. A run whose splits would lack a class
+    registers nothing. Returns one row per run.
+    """
+    txns, registry = Tables(spark, folder).card_txns, registry or work_dir(spark, "registry")
+    out = []
+    for number, cutoff in enumerate(cutoffs, start=1):
+        raw = txns if cutoff is None else txns.filter(F.col("Time") < cutoff)
+        counts = training.class_counts(validation.trainable_rows(raw))
+        rows, positives = sum(counts.values()), counts.get(1, 0)
+        made = (None, None, None, None, False)
+        if all(0 < fraud < size for size, fraud in split.split_plan(rows, positives).values()):
+            _, report = _retrain(spark, raw, registry, "all" if cutoff is None else f"Time < {cutoff}", options=options)
+            made = tuple(report[k] for k in ("version", "winner", "val_pr_auc", "eligible", "promoted"))
+        champion = bundle.registered(spark, registry).filter("promoted").agg(F.max("version")).first()[0]
+        out.append((number, rows, positives, *made, champion))
+    return spark.createDataFrame(
+        out,
+        "run int, rows bigint, positives bigint, version int, candidate string, val_pr_auc double, eligible boolean, "
+        "promoted boolean, champion_version int",
+    )
+
+
+def candidate_search(
+    spark: SparkSession,
+    folder: str,
+    options: Sequence[candidates.Candidate] | None = None,
+    out: str | None = None,
+    min_recall: float = spec.MIN_RECALL,
+    min_precision: float = spec.MIN_PRECISION,
+) -> DataFrame:
+    """Fit several classifiers on the same rows, rank them on validation, and test only the best.
+
+    Ranks follow `select_candidate`: passing ones first, then PR-AUC, F1, recall and the
+    order given. Writes under `out`: splits/, runs/ (a record per candidate) and bundles/
+    (the best, which scores the same when it is loaded again).
+    """
+    options = options or [candidates.logistic_regression(), candidates.random_forest(), candidates.boosted_trees()]
+    if len({c.name for c in options}) < len(options):
+        raise ValueError("candidates need different names")
+    out, now = out or work_dir(spark, "candidate-search"), datetime.now(timezone.utc).replace(tzinfo=None)
+    job_id = f"search-{now.strftime('%Y%m%dT%H%M%S%f')}"
+    parts = _persisted_split(spark, _trainable(Tables(spark, folder)), f"{out}/splits/job={job_id}")
+    gates = {"min_recall": min_recall, "min_precision": min_precision}
+    trials = [candidates.try_candidate(c, i, parts, ["validation"], **gates) for i, c in enumerate(options, start=1)]
+
+    def standing(trial: candidates.Trial) -> tuple:
+        found = trial.metrics["validation"]
+        values = [-1.0 if found[m] is None else found[m] for m in ("pr_auc", "f1", "recall")]
+        return not trial.passes(**gates), *[-v for v in values], trial.order
+
+    ranked = sorted(trials, key=standing)
+    best = ranked[0]
+    held = parts.filter(F.col("split") == "test")
+    best.metrics |= candidates.measured(candidates.score_with(best.model, held), best.threshold)
+    candidates.run_records(spark, trials, job_id, "all", now).write.mode("append").parquet(f"{out}/runs")
+    _save_trial(spark, out, best, job_id, now, None)
+    rows = []
+    for trial in trials:
+        found, test = trial.metrics["validation"], trial.metrics.get("test", {})
+        rows.append(
+            (trial.candidate.name, trial.order, trial.threshold)
+            + tuple(found[m] for m in ("precision", "recall", "f1", "roc_auc", "pr_auc"))
+            + (trial.passes(**gates), ranked.index(trial) + 1, trial is best)
+            + tuple(test.get(m) for m in ("precision", "recall", "pr_auc"))
+        )
+    return spark.createDataFrame(
+        rows,
+        "candidate string, candidate_order int, threshold double, precision double, recall double, f1 double, roc_auc double, "
+        "pr_auc double, passes boolean, rank int, selected boolean, test_precision double, test_recall double, test_pr_auc double",
+    )

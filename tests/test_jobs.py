@@ -28,13 +28,15 @@ def test_retrain_writes_every_output(spark, data_root, scratch):
     }
     assert sum(r["selected"] for r in rows) == 2
     assert len({r["threshold"] for r in rows if r["candidate"] == "logistic_regression"}) == 1
+    bad = spark.read.parquet(f"{scratch}/quarantined")
+    assert bad.count() > 0 and bad.filter("reason is null").isEmpty()
     for sub in ("splits", "runs", "bundles", "registry", "baselines", "report"):
         assert os.path.isdir(os.path.join(scratch, sub)), sub
     splits = spark.read.parquet(f"{scratch}/splits")
     assert set(r["split"] for r in splits.select("split").distinct().collect()) == {"train", "validation", "test"}
     assert splits.count() == splits.select("txn_id").distinct().count()
     report = spark.read.parquet(f"{scratch}/report").first()
-    assert report["job_id"] == "retrain-20260401T120000"
+    assert report["job_id"] == "retrain-20260401T120000000000"
     base = spark.read.parquet(f"{scratch}/baselines").filter(F.col("job_id") == report["job_id"])
     assert base.count() == 6
     reg = spark.read.parquet(f"{scratch}/registry").first()

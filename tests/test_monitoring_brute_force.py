@@ -173,9 +173,8 @@ def test_counters_and_histograms_match_python(spark, folder):
     want_errors = log[log["status"] != "success"]["status"].map(types).value_counts().to_dict()
     got_errors = {r["type"]: r["errors"] for r in monitoring_jobs.error_counts(spark, folder).collect()}
     assert got_errors == want_errors
-    want_classes = ok["predicted_class"].dropna().astype(int).astype(str).value_counts().to_dict()
-    if ok["predicted_class"].isna().any():
-        want_classes[None] = int(ok["predicted_class"].isna().sum())
+    # A success without a score is no alert.
+    want_classes = (ok["fraud_probability"] >= ok["threshold"]).astype(int).astype(str).value_counts().to_dict()
     got_classes = {r["predicted_class"]: r["predictions"] for r in monitoring_jobs.predictions_by_class(spark, folder).collect()}
     assert got_classes == want_classes
     for job, column, bounds in (
