@@ -1,11 +1,10 @@
-"""Feature scaling, class weights and the two candidate models, fitted with MLlib.
+"""Feature scaling, class weights and the two candidate models.
 
 * ``scale_features``: Time and Amount centred on their mean and scaled by the
   population deviation (1 when that is 0); V1..V28 pass through.
 * ``class_weights``: balanced weights n / (2 × class rows).
-* ``fit_logistic``: weighted L2 logistic regression. The objective
-  Σ wᵢ·loss + ½‖β‖² (intercept free) equals MLlib's
-  (1/Σw)·Σ wᵢ·loss + (λ/2)‖β‖² with λ = 1/Σw and standardization off.
+* ``fit_logistic``: weighted L2 logistic regression, which minimises
+  Σ wᵢ·loss + ½‖β‖² (intercept free) by Newton's method.
 * ``fit_forest``: class-weighted random forest (200 trees, depth 12, 5
   features tried per split, seeded).
 """
@@ -14,8 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from kestrel import spec
 from kestrel.functions.scoring import LogisticTerms
+from kestrel.operators import newton
 
 SCALED = ["Time", "Amount"]
 VECTOR = "_features"
@@ -81,43 +83,26 @@ def _check_classes(counts: dict[int, int]) -> None:
         raise TrainingError("both classes must be present to train")
 
 
-def fit_logistic(
-    rows: DataFrame,
-    features: Sequence[str] = spec.FEATURES,
-    label: str = spec.LABEL,
-    max_iter: int = 1000,
-    tol: float = 1e-12,
-) -> LogisticTerms:
+def fit_logistic(rows: DataFrame, features: Sequence[str] = spec.FEATURES, label: str = spec.LABEL) -> LogisticTerms:
     """Fit the weighted L2 logistic regression and return its terms (centers, scales, weights)."""
     counts = class_counts(rows, label)
     _check_classes(counts)
-    weights = balanced_weights(counts)
-    sc = scaling(rows, features)
-    total_weight = sum(weights[c] * counts[c] for c in weights)
+    sc, width = scaling(rows, features), len(features)
     cols = [((F.col(f) - F.lit(sc[f][0])) / F.lit(sc[f][1])).alias(f) for f in features]
-    x = _weighted(rows, weights, label).select(*cols, WEIGHT, "_label")
-    # The optimiser passes over the data once per iteration: keep the vectors in memory.
-    assembled = VectorAssembler(inputCols=list(features), outputCol=VECTOR).transform(x).select(VECTOR, WEIGHT, "_label").cache()
-    lr = LogisticRegression(
-        featuresCol=VECTOR,
-        labelCol="_label",
-        weightCol=WEIGHT,
-        regParam=1.0 / total_weight,
-        elasticNetParam=0.0,
-        standardization=False,
-        fitIntercept=True,
-        maxIter=max_iter,
-        tol=tol,
-        family="binomial",
-    )
-    model = lr.fit(assembled)
-    assembled.unpersist()
-    coef = model.coefficients.toArray()
+    # One pass over the rows for each step: keep them in memory.
+    x = _weighted(rows, balanced_weights(counts), label).select(*cols, "_label", WEIGHT).cache()
+
+    def design(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        values = np.column_stack([np.asarray(column) for column in batch.columns])
+        return values[:, :width], values[:, width], values[:, width + 1]
+
+    weights = newton.fit_logistic(x, design, width, np.diag([1.0] * width + [0.0]))
+    x.unpersist()
     return LogisticTerms(
-        intercept=float(model.intercept),
+        intercept=float(weights[width]),
         center={f: sc[f][0] for f in features},
         scale={f: sc[f][1] for f in features},
-        weight={f: float(coef[i]) for i, f in enumerate(features)},
+        weight={f: float(weights[i]) for i, f in enumerate(features)},
     )
 
 

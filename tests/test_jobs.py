@@ -29,7 +29,8 @@ def test_retrain_writes_every_output(spark, data_root, scratch):
     assert sum(r["selected"] for r in rows) == 2
     assert len({r["threshold"] for r in rows if r["candidate"] == "logistic_regression"}) == 1
     bad = spark.read.parquet(f"{scratch}/quarantined")
-    assert bad.count() > 0 and bad.filter("reason is null").isEmpty()
+    known = training_jobs.validation.row_quarantine(spark.read.parquet(f"{folder}/card_txns.parquet")).filter("snapshot like 'backfill/%'")
+    assert bad.count() == known.count()
     for sub in ("splits", "runs", "bundles", "registry", "baselines", "report"):
         assert os.path.isdir(os.path.join(scratch, sub)), sub
     splits = spark.read.parquet(f"{scratch}/splits")

@@ -154,6 +154,8 @@ def test_retraining_goes_on_in_one_registry(spark, folder, scratch):
     assert first[1].version == 1 and first[1].promoted == first[1].eligible
     later = training_jobs.scheduled_retraining(spark, folder, [None], scratch, quick()).first()
     assert later.version == 2 and later.rows > first[1].rows
+    rejected = spark.read.parquet(f"{scratch}/quarantined")
+    assert rejected.count() and rejected.filter("reason is null").isEmpty()
     scores = [r.val_pr_auc for r in (first[1], later) if r.promoted]
     assert scores == sorted(scores)
     versions = bundle.registered(spark, scratch).filter("promoted").orderBy("version").collect()
