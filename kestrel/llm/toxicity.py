@@ -6,25 +6,30 @@ that names a group is written again with another group of the same kind, and the
 squared change of the score is penalised. What separates toxic from clean texts
 can then no longer be the mere mention of a group.
 
-Learning uses a bounded sample of the labelled rows; scoring reads every text.
+Learning uses a bounded sample of the labelled rows, whose sums are taken in Spark;
+scoring reads every text.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.text import map_texts
+from kestrel.llm.text import map_texts, stored
+from kestrel.operators.newton import fit_logistic, summed
 
-#: Labelled documents to learn from, and features of the model, at most.
-SAMPLE = 8_000
+#: Labelled documents to learn from, and features of the model, at most, unless asked otherwise.
+SAMPLE = 20_000
 FEATURES = 512
+#: Price of large weights, and of one unit of squared score change when the group in a sentence is swapped.
+RIDGE, FAIRNESS = 1.0, 100.0
 BEGINNINGS = (3, 4, 5, 6, 7)
 WORD = re.compile(r"[^\W\d_]+")
 SENTENCE = re.compile(r"[^.!?\n]+")
@@ -98,34 +103,7 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(total, -50, 50))))
 
 
-def fit_weights(
-    rows: np.ndarray, labels: np.ndarray, changes: np.ndarray, ridge: float = 1.0, fairness: float = 100.0
-) -> tuple[np.ndarray, float]:
-    """Weights and bias by Newton's method.
-
-    `changes` holds the difference of features for each counterfactual pair;
-    `fairness` is the price of one unit of squared score change.
-    """
-    n, width = rows.shape
-    design = np.hstack([rows, np.ones((n, 1), np.float32)])
-    penalty = np.zeros((width + 1, width + 1))
-    penalty[:width, :width] = ridge * np.eye(width)
-    if len(changes):
-        penalty[:width, :width] += fairness * (changes.T.astype(np.float64) @ changes)
-    penalty[width, width] = 1e-6
-    weights = np.zeros(width + 1)
-    for _ in range(30):
-        chance = 1 / (1 + np.exp(-np.clip(design @ weights.astype(np.float32), -30, 30)))
-        slope = design.T @ (chance - labels) + penalty @ weights
-        curve = (design * (chance * (1 - chance))[:, None]).T @ design + penalty
-        step = np.linalg.solve(curve, slope)
-        weights -= step
-        if np.abs(step).max() < 1e-6:
-            break
-    return weights[:width], float(weights[width])
-
-
-def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
+def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, width: int = FEATURES) -> ToxicityModel:
     """Fit the classifier on labelled documents.
 
     `labels` has doc_id and toxic (0 or 1; rows with a null are left out). At
@@ -163,29 +141,36 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityM
     # Twice the log-likelihood ratio of "depends on the label" against "does not", over documents with the feature.
     term = lambda n, share: F.when(F.col(n) > 0, F.col(n) * F.log(F.col(n) / ((F.col("t") + F.col("c")) * share))).otherwise(0.0)
     ranked = counts.withColumn("gain", term("t", share) + term("c", 1 - share)).orderBy(F.desc("gain"), "feature")
-    model = ToxicityModel([r.feature for r in ranked.limit(FEATURES).collect()], np.zeros(FEATURES), 0.0)
-    if model.constant:
+    names = [r.feature for r in ranked.limit(width).collect()]
+    if not names:
         return constant
+    model, width = ToxicityModel(names, np.zeros(len(names)), 0.0), len(names)
 
     def vectors(batches):
         for _, texts, marks in batches:
-            out = {"label": [], "values": []}
-            for text, mark in zip(texts, marks, strict=True):
-                text = text.decode("utf-8", "replace").lower()
-                out["label"].append(int(mark))
-                out["values"].append(model.row(WORD.findall(text)))
-                for named, others in counterfactual_pairs(text):
-                    change = model.row(named) - model.row(others)
-                    if change.any():
-                        out["label"].append(-1)
-                        out["values"].append(change)
-            yield out
-
-    data = map_texts(rows, "label int, values array<float>", vectors, "toxic").toArrow()
-    values = data["values"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(data.num_rows, -1)
-    marks = data["label"].to_numpy()
-    weights, bias = fit_weights(values[marks >= 0], marks[marks >= 0], values[marks < 0])
-    return ToxicityModel(model.names, weights, bias)
+            found = (model.row(WORD.findall(text.decode("utf-8", "replace").lower())) for text in texts)
+            yield {"label": marks, "features": [row.tobytes() for row in found]}
+
+    def changes(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        """What swapping groups does to the features: its products, added up."""
+        total, waiting = np.zeros((width, width)), []
+        for text in (text for batch in batches for text in batch["text"].to_pylist()):
+            for named, others in counterfactual_pairs((text or "").lower()):
+                change = model.row(named) - model.row(others)
+                if change.any():
+                    waiting.append(change)
+                if len(waiting) >= 1000:
+                    total, waiting = total + np.array(waiting, float).T @ np.array(waiting, float), []
+        return total + (np.array(waiting, float).T @ np.array(waiting, float) if waiting else 0)
+
+    def design(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        values = np.frombuffer(b"".join(batch["features"].to_pylist()), np.float32).reshape(len(batch), width)
+        return values, np.asarray(batch["label"]), np.ones(len(batch))
+
+    penalty = np.diag([RIDGE] * width + [1e-6])
+    penalty[:width, :width] += FAIRNESS * summed(rows.select("text"), changes, width, width)
+    weights = fit_logistic(stored(map_texts(rows, "label int, features binary", vectors, "toxic"), "toxicity-features"), design, width, penalty, tolerance=1e-6)
+    return ToxicityModel(names, weights[:width], float(weights[width]))
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
