@@ -6,8 +6,9 @@ pages with the same text count once.
 The second pass deletes the subtrees that recur there, and with them what its
 name declares to be furniture: menus, headers, footers, sidebars, notices,
 adverts, forms and reader comments. Of the rest, the article is kept, or the
-whole body where none is marked. Headings and paragraphs inside the article stay
-even if other pages repeat them: quoted or reprinted text is still its text.
+whole body where none is marked. Single headings, paragraphs, list items and cells
+stay even if other pages repeat them, and so does any block inside the article that is
+not mostly links: quoted or reprinted text is still the page's text.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ BLOCKS = frozenset(
 )
 #: Blocks that are the text itself rather than its frame.
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd blockquote pre table thead tbody tfoot tr td th figure figcaption".split())
+LISTS = frozenset("ul ol dl table".split())
 #: Elements that end an open element of the same group.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 FURNITURE_TAGS = frozenset("nav footer aside form dialog head button select menu".split())
@@ -149,13 +151,32 @@ class Page:
             if tag in BLOCKS and tag not in PROSE and not tags & (BLOCKS - PROSE):
                 return  # a paragraph or list item is not closed from within another section
 
+    def link_lists(self) -> list[bool]:
+        """Whether most of each element's text is that of links."""
+        link = [False]
+        for i in range(1, len(self.tags)):
+            link.append(link[self.parents[i]] or self.tags[i] == "a")
+        text, linked = [0] * len(link), [0] * len(link)
+        for element, run in self.runs:
+            size = len(run.strip()) if run else 0
+            text[element] += size
+            linked[element] += size * link[element]
+        for i in range(len(link) - 1, 0, -1):
+            text[self.parents[i]] += text[i]
+            linked[self.parents[i]] += linked[i]
+        return [2 * a > b for a, b in zip(linked, text, strict=True)]
+
     def subtree_hashes(self) -> dict[int, int]:
-        """Hash of the markup of each element that could be template: frames anywhere, and prose outside articles."""
-        article, out = [False], {}
+        """Hash of the markup of each element that is template if it recurs: frames outside articles, and link lists anywhere.
+
+        A heading, paragraph, list item or cell never is: other pages may have the same one.
+        """
+        article, out, links = [False], {}, self.link_lists()
         for i in range(1, len(self.tags)):
             tag = self.tags[i]
             article.append(article[self.parents[i]] or tag in ("article", "main"))
-            if tag in BLOCKS and tag not in ("html", "body", "article", "main") and not (article[i] and tag in PROSE):
+            frame = tag in BLOCKS - PROSE and tag not in ("html", "body", "article", "main")
+            if (frame and not article[i]) or (links[i] and (frame or tag in LISTS)):
                 out[i] = xxhash.xxh3_64_intdigest(self.source[self.starts[i] : self.ends[i]].encode("utf-8", "replace")) - 2**63
         return out
 

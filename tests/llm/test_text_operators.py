@@ -239,13 +239,39 @@ def test_copies_of_a_page_are_no_template(spark):
 
 
 def test_templates_of_a_large_host(spark):
-    # Ten sections, each with its own block on a tenth of the pages.
-    page = "<body><article><div><b>Section {}</b></div><p>Story {}</p></article></body>"
+    # Ten sections, each with its own links on a tenth of the pages.
+    page = "<body><article><div><a href='/s'>Section {}</a></div><p>Story {}</p></article></body>"
     rows = [(i, f"http://a.org/{i}", page.format(i % 10, i)) for i in range(100)]
     got = html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r.page_id: r.text for r in got} == {i: f"Story {i}" for i in range(100)}
 
 
+def page_texts(spark, pages):
+    rows = [(i, f"http://a.org/{i}", page) for i, page in enumerate(pages)]
+    return {r.page_id: r.text for r in html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+
+
+def test_what_pages_share_with_each_other_is_still_their_text(spark):
+    menu = "<div><ul><li><a href='/'>Home</a></li><li><a href='/all'>All of them</a></li></ul></div>"
+    recipe = menu + "<h1>Cake {0}</h1><h2>Ingredients</h2><table><tr><td>Eggs</td><td>{0}</td></tr></table><h2>Method</h2><p>Bake {0}.</p>"
+    court = menu + "<article><h1>Case {0}</h1><div>The court finds as follows.</div><p>Reason {0}.</p><section><p>So ordered.</p></section></article>"
+    got = page_texts(spark, [f"<body>{page.format(i)}</body>" for page in (recipe, court) for i in range(6)])
+    cakes = {i: f"Cake {i}\n\nIngredients\n\nEggs\n\n{i}\n\nMethod\n\nBake {i}." for i in range(6)}
+    cases = {6 + i: f"Case {i}\n\nThe court finds as follows.\n\nReason {i}.\n\nSo ordered." for i in range(6)}
+    assert got == cakes | cases
+
+
+def test_template_is_what_stands_on_five_pages(spark):
+    # Made-up pages of frames; each frame that five different pages hold has to go.
+    draw = random.Random(8)
+    pages = [[draw.randrange(1, 40) for _ in range(4)] for _ in range(50)] + [[41]] * 9
+    different = {tuple(page) for page in pages}
+    gone = {frame for page in different for frame in page if sum(frame in other for other in different) >= html_text.TEMPLATE_PAGES}
+    got = page_texts(spark, ["<body>" + "".join(f"<div>Frame {frame}</div>" for frame in page) + "</body>" for page in pages])
+    assert got == {i: "\n\n".join(f"Frame {frame}" for frame in page if frame not in gone) for i, page in enumerate(pages)}
+    assert gone and 41 not in gone
+
+
 @pytest.mark.parametrize("page", [
     '<main class="has-sidebar"><p>Story</p></main>',
     '<article class="post comment-open"><p>Story</p></article>',
