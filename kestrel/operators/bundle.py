@@ -94,7 +94,7 @@ def register(spark: SparkSession, folder: str, rows: list[tuple]) -> None:
     spark.createDataFrame(rows, REGISTRY_SCHEMA).write.mode("append").parquet(f"{folder.rstrip('/')}/registry")
 
 
-def _read_if_any(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_if_any(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The table in `path`, or an empty one if nothing has been written there."""
     try:
         return spark.read.schema(schema).parquet(path)
@@ -106,12 +106,12 @@ def _read_if_any(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def registered(spark: SparkSession, folder: str) -> DataFrame:
     """All version rows of the registry."""
-    return _read_if_any(spark, f"{folder.rstrip('/')}/registry", REGISTRY_SCHEMA)
+    return read_if_any(spark, f"{folder.rstrip('/')}/registry", REGISTRY_SCHEMA)
 
 
 def saved_versions(spark: SparkSession, folder: str) -> DataFrame:
     """run_id of every bundle in the folder that is complete."""
-    return _read_if_any(spark, f"{folder.rstrip('/')}/bundles/version=*/metadata", META_SCHEMA).select("run_id").distinct()
+    return read_if_any(spark, f"{folder.rstrip('/')}/bundles/version=*/metadata", META_SCHEMA).select("run_id").distinct()
 
 
 def champion_version(spark: SparkSession, folder: str) -> str:

@@ -9,6 +9,7 @@ quantiles and per-model daily traffic.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -29,13 +30,21 @@ SLIDE_SECONDS = 15
 
 
 def prediction_requests(requests: DataFrame) -> DataFrame:
-    """Rows of the prediction endpoint, each request_id once (repeated log rows are copies)."""
-    return requests.filter(F.col("endpoint") == spec.PREDICT_ENDPOINT).dropDuplicates(["request_id"])
+    """Rows of the prediction endpoint; a repeated log row is a copy."""
+    return requests.filter(F.col("endpoint") == spec.PREDICT_ENDPOINT)
 
 
 def score_requests(requests: DataFrame, runs: DataFrame, terms: DataFrame) -> DataFrame:
     """One row per distinct prediction request: status, reason, features and score.
 
+    Copies go after scoring, so that no request body is shuffled.
+    """
+    return score_log_rows(requests, runs, terms).dropDuplicates(["request_id"])
+
+
+def score_log_rows(requests: DataFrame, runs: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each log row of the prediction endpoint, copies included, with its status, reason, features and score.
+
     Status, first match wins: model_missing (no served model, or one without
     terms), validation_error (the body fails the request rule), error (an
     internal fault was logged), else success. Score columns are set for
@@ -146,38 +155,62 @@ def latency_histogram(scored: DataFrame, bounds: Sequence[float] = spec.LATENCY_
     return cumulative_histogram(successes(scored), "latency_seconds", bounds)
 
 
-def _windows(ts: str, range_seconds: int, slide_seconds: int) -> Column:
-    return F.window(ts, f"{range_seconds} seconds", f"{slide_seconds} seconds")
+def sliding_counts(
+    rows: DataFrame, groups: Sequence[str], counts: dict[str, Column], range_seconds: int, slide_seconds: int, ts: str = "received_at"
+) -> DataFrame:
+    """Counts over sliding windows [window_start, window_end): `counts` maps names to count aggregates.
+
+    Rows are counted once, in panes that every window is made of; only the panes' counts
+    are spread over the windows that hold them.
+    """
+    pane, slide, length = (1_000_000 * x for x in (math.gcd(range_seconds, slide_seconds), slide_seconds, range_seconds))
+    start = F.unix_micros(ts)
+    panes = rows.groupBy((start - F.pmod(start, F.lit(pane))).alias("_pane"), *groups).agg(*(c.alias(name) for name, c in counts.items()))
+    latest = F.col("_pane") - F.pmod(F.col("_pane"), F.lit(slide))
+    first = F.explode(F.sequence(latest, latest - (length - 1) // slide * slide, F.lit(-slide).cast("long")))
+    spread = panes.select("*", first.alias("_start")).filter(F.col("_start") > F.col("_pane") - length)
+    out = spread.groupBy("_start", *groups).agg(*(F.sum(name).alias(name) for name in counts))
+    return out.select(
+        F.timestamp_micros("_start").alias("window_start"), F.timestamp_micros(F.col("_start") + length).alias("window_end"), *groups, *counts
+    )
 
 
 def request_rate(scored: DataFrame, range_seconds: int = 60, slide_seconds: int = SLIDE_SECONDS) -> DataFrame:
     """Requests per second by endpoint and status over sliding windows [start, start + range)."""
-    agg = scored.groupBy(_windows("received_at", range_seconds, slide_seconds).alias("w"), "endpoint", "status").agg(
-        F.count("*").alias("requests")
-    )
-    return agg.select(
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
-        "endpoint",
-        "status",
-        "requests",
-        (F.col("requests") / F.lit(float(range_seconds))).alias("rate"),
-    )
+    counts = sliding_counts(scored, ["endpoint", "status"], {"requests": F.count("*")}, range_seconds, slide_seconds)
+    return counts.withColumn("rate", F.col("requests") / F.lit(float(range_seconds)))
 
 
 def error_rate(scored: DataFrame, range_seconds: int = 300, slide_seconds: int = SLIDE_SECONDS) -> DataFrame:
     """Failed requests per second by error type over sliding windows."""
     failed = scored.filter(F.col("status") != spec.SUCCESS).withColumn("type", error_type(F.col("status")))
-    agg = failed.groupBy(_windows("received_at", range_seconds, slide_seconds).alias("w"), "type").agg(
-        F.count("*").alias("errors")
-    )
-    return agg.select(
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
-        "type",
-        "errors",
-        (F.col("errors") / F.lit(float(range_seconds))).alias("rate"),
+    counts = sliding_counts(failed, ["type"], {"errors": F.count("*")}, range_seconds, slide_seconds)
+    return counts.withColumn("rate", F.col("errors") / F.lit(float(range_seconds)))
+
+
+def request_counters(scored: DataFrame) -> DataFrame:
+    """All counters of the service from one aggregate: (counter, labels, value).
+
+    outcomes by endpoint and status, errors by type, predictions by class, and traffic
+    by served model and status.
+    """
+    sets = {"outcomes": ["endpoint", "status"], "errors": ["type"], "predictions": ["class"], "traffic": ["served_run_id", "status"]}
+    ok = F.col("status") == spec.SUCCESS
+    labels = scored.select(
+        "endpoint", "status", "served_run_id", F.when(~ok, error_type(F.col("status"))).alias("type"),
+        F.when(ok, F.col("predicted_class").cast("string")).alias("class"),
     )
+    # Bits of the grouping number, first column highest, say which columns a row leaves out.
+    columns = ["endpoint", "status", "served_run_id", "type", "class"]
+    left_out = {name: sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in own) for name, own in sets.items()}
+    found = labels.groupingSets([[F.col(c) for c in own] for own in sets.values()], *columns).agg(F.grouping_id().alias("_set"), F.count("*").alias("value"))
+    counter = F.create_map(*(F.lit(x) for name, number in left_out.items() for x in (number, name)))[F.col("_set").cast("int")]
+    named = F.map_from_arrays(F.array(*map(F.lit, columns)), F.array(*columns))
+    own = F.create_map(*(x for name, c in sets.items() for x in (F.lit(name), F.array(*map(F.lit, c)))))
+    out = found.select(counter.alias("counter"), named.alias("labels"), "value")
+    # Other rows have no error type or no class.
+    out = out.filter(~F.col("counter").isin("errors", "predictions") | F.col("labels")["type"].isNotNull() | F.col("labels")["class"].isNotNull())
+    return out.select("counter", F.map_filter("labels", lambda k, v: F.array_contains(own[F.col("counter")], k)).alias("labels"), "value")
 
 
 def bucket_quantile(cumulative: Column, n: Column, q: float, bounds: Sequence[float]) -> Column:
@@ -207,17 +240,10 @@ def latency_quantile(
     """Per sliding window: the q-quantile of latency interpolated from histogram buckets, and n."""
     ok = successes(scored).filter(F.col("latency_seconds").isNotNull())
     x = F.col("latency_seconds")
-    agg = ok.groupBy(_windows("received_at", range_seconds, slide_seconds).alias("w")).agg(
-        *[F.count_if(x <= F.lit(float(b))).alias(f"_c{i}") for i, b in enumerate(bounds)],
-        F.count("*").alias("n"),
-    )
-    cum = F.array(*[F.col(f"_c{i}") for i in range(len(bounds))], F.col("n"))
-    return agg.select(
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
-        bucket_quantile(cum, F.col("n"), q, bounds).alias("latency_seconds"),
-        "n",
-    )
+    counts = {f"_c{i}": F.count_if(x <= F.lit(float(b))) for i, b in enumerate(bounds)} | {"n": F.count("*")}
+    agg = sliding_counts(ok, [], counts, range_seconds, slide_seconds)
+    cum = F.array(*[F.col(name) for name in counts])
+    return agg.select("window_start", "window_end", bucket_quantile(cum, F.col("n"), q, bounds).alias("latency_seconds"), "n")
 
 
 def version_traffic(scored: DataFrame) -> DataFrame:

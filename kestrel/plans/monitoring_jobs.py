@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from kestrel import spec
 from kestrel.functions.columns import utc_day
-from kestrel.operators import drift, monitoring
+from kestrel.operators import daily_summaries, drift, monitoring
+from kestrel.session import work_dir
 from kestrel.sources.payloads import request_check
 from kestrel.sources.tables import Tables
 
@@ -40,6 +41,23 @@ def error_counts(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.error_counts(scored_requests(spark, folder))
 
 
+def request_counters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every counter of the service in one table, from one scan of the log."""
+    return monitoring.request_counters(scored_requests(spark, folder))
+
+
+def service_report(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """The weekly report per served model, from daily summaries of the request log.
+
+    The folder's log is one load of the summaries in `store` (a new folder by default): a
+    request that an earlier load had counts once, and only days with new requests change.
+    The report reads the summaries alone.
+    """
+    store = store or work_dir(spark, "service-summaries")
+    daily_summaries.add_load(scored_requests(spark, folder), store)
+    return daily_summaries.weekly_report(daily_summaries.summaries(spark, store))
+
+
 def predictions_by_class(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.predictions_by_class(scored_requests(spark, folder))
 
@@ -225,4 +243,4 @@ def validate_records(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct prediction request body checked as the service does: validity, first fault, columns."""
     t = Tables(spark, folder)
     checked = request_check(monitoring.prediction_requests(t.api_requests))
-    return checked.select("request_id", "valid", "reason", "columns")
+    return checked.select("request_id", "valid", "reason", "columns").dropDuplicates(["request_id"])

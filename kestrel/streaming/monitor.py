@@ -48,7 +48,7 @@ def scored_stream(requests: DataFrame, runs: DataFrame, terms: DataFrame, delay:
         once = requests.dropDuplicates(["request_id"])
     else:
         once = requests.withWatermark("received_at", delay).dropDuplicates(["request_id", "received_at"])
-    return monitoring.score_requests(once, runs, terms)
+    return monitoring.score_log_rows(once, runs, terms)
 
 
 # The windowed aggregates below use the watermark that ``scored_stream`` sets
