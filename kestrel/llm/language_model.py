@@ -1,218 +1,174 @@
-"""Log-probabilities of texts under a backoff n-gram model, held as a weighted automaton.
-
-Every word of the training texts counts in the lowest order, which is smoothed
-by adding one. Every pair and triple of words that stands there twice or more is
-an arc of the automaton, with a discounted probability. A state is a history; its
-failure arc leads to the history without its first word and costs what the
-discounts left over.
-
-The automaton grows with the corpus and stays distributed. Its weights are moved
-along the arcs so that each n-gram has one value, whatever state the walk is in:
-a text's score is the sum over the words, pairs and triples in it, and those meet
-their values in a join. Only the most frequent ones, whose rows would pile up in
-one task, are sent to the executors; there are at most 2^20 words that each make
-up a 2^20th of the corpus, and likewise for n-grams.
+"""Log-probabilities of texts under a smoothed n-gram model, walked as a weighted automaton.
+
+Every word, pair and triple of words of the training texts counts. A state is the history
+of a text's last words, as far as the training texts know it; each n-gram is an arc from
+its history, and a failure arc leads from a history to the one without its first word. A
+text is walked once from left to right, with a state and the sum of the weights.
+
+The automaton grows with the corpus and is never in one place. Texts are dealt into chunks.
+Each chunk sends the hashes of its distinct n-grams, sorted and packed to three or four
+bytes each, to where all chunks' counts of a range of hashes are added up, and
+gets the totals back in the same order. With them it has all the arcs that its texts can take.
+
+The weights smooth each history with the shorter one as prior: after a history seen n
+times, a word seen c times there has the chance (c + PRIOR * shorter) / (n + PRIOR).
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.text import POWERS, map_texts, mix, stored, word_hashes
-
-#: Shares of the training tokens from which on words and n-grams are sent to all tasks.
-SENT_SHARE = 2**-20
-SENT_NGRAM_SHARE = 2**-18
-#: How often an n-gram must stand in the training texts to become an arc.
-LEAST_COUNT = 2
-DISCOUNT = 0.75
-#: The end of a text, as a word; no real word contains a space.
-END = b" "
-END_HASH = 1
-#: N-grams that a task gathers before it hands on their counts.
-WAITING = 3_000_000
-
-
-def word_counts(docs: DataFrame) -> DataFrame:
-    """How often each word stands in `docs`, and how often a text ends: (word, n)."""
-
-    def work(batches):
-        counts = Counter()
-        for _, texts in batches:
-            for text in texts:
-                counts.update(text.lower().split())
-                counts[END] += 1
-                if len(counts) > 400_000:
-                    yield {"word": list(counts), "n": list(counts.values())}
-                    counts.clear()
-        yield {"word": list(counts), "n": list(counts.values())}
-
-    return map_texts(docs, "word binary, n long", work).groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def ngrams_of(text: bytes) -> np.ndarray:
-    """The words, pairs and triples of a text and its end: three rows of word hashes, 0 after the last word."""
-    words = word_hashes(text, lower=True).view(np.int64)
-    n, ended = len(words), np.append(words, END_HASH)
-    out = np.zeros((3, len(ended) + n + max(n - 1, 0)), np.int64)
-    out[0] = np.concatenate([ended, words, words[:-1]])
-    out[1, n + 1 :] = np.concatenate([ended[1:], ended[1:-1]])
-    out[2, 2 * n + 1 :] = ended[2:]
-    return out
-
-
-def codes(ngrams: np.ndarray) -> np.ndarray:
-    """One number for each n-gram."""
-    a, b, c = ngrams.view(np.uint64)
-    base = np.uint64(POWERS.base)
-    return mix((a * base + b) * base + c)
-
-
-def ngram_counts(docs: DataFrame) -> DataFrame:
-    """Words, pairs and triples that stand in `docs` often enough: (a, b, c, n), 0 after the last word."""
-
-    def summed(parts: list[np.ndarray]) -> dict:
-        ngrams = np.concatenate(parts, axis=1)
-        _, at, counts = np.unique(codes(ngrams), return_index=True, return_counts=True)
-        return dict(zip("abc", ngrams[:, at], strict=True)) | {"n": counts}
-
-    def work(batches):
-        parts, waiting = [np.zeros((3, 0), np.int64)], 0
-        for _, texts in batches:
-            for text in texts:
-                parts.append(ngrams_of(text))
-                waiting += parts[-1].shape[1]
-                if waiting > WAITING:
-                    yield summed(parts)
-                    parts, waiting = [np.zeros((3, 0), np.int64)], 0
-        yield summed(parts)
-
-    counts = map_texts(docs, "a long, b long, c long, n long", work).groupBy("a", "b", "c").agg(F.sum("n").alias("n"))
-    return counts.where(F.col("n") >= LEAST_COUNT)
-
-
-def ngram_values(counts: DataFrame, tokens: int) -> DataFrame:
-    """What each n-gram adds to the log10-probability of a text it stands in: (a, b, c, n, value).
-
-    Relative to the lowest order. `tokens` is what the lowest order divides by.
-    A word or pair brings the cost of its failure arc, as if the next word were
-    not known after it; the longer n-gram takes that back where it is.
-    """
+from kestrel.llm.text import POWERS, mix, stored, word_hashes
+
+#: What a shorter history weighs, in occurrences.
+PRIOR = 3.0
+#: The end of a text, as the hash of a word.
+END = np.uint64(1)
+#: Text in a chunk, and text whose n-grams make one range of hashes, in bytes.
+CHUNK, RANGE = 8 << 20, 4 << 20
+#: Bits of an n-gram's hash beyond those that number all bytes of text: one in some hundred thousand unseen ones passes for another.
+SPARE_BITS = 18
+WORDS, LONGER = 0, 1
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """Numbers by place value of their bytes, so that high bytes compress to nothing."""
+    return pa.compress(numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpack(packed: bytes, n: int, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(packed, n * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(size, n).T).view(kind).ravel()
+
+
+class Chunk:
+    """The tokens of some texts, and their distinct n-grams in order of their hashes."""
+
+    def __init__(self, texts: list[bytes], bits: int):
+        tokens = [np.append(word_hashes(text, lower=True), END) for text in texts]
+        self.sizes = np.array([len(t) for t in tokens])
+        word, base = np.concatenate(tokens), np.uint64(POWERS.base)
+        #: Place of each token in its text.
+        self.place = np.arange(len(word)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
+        longer = np.zeros((2, len(word)), np.uint64)
+        longer[0, 1:] = word[:-1] * base + word[1:]
+        longer[1, 2:] = longer[0, 1:-1] * base + word[2:]
+        # Zero stands for the n-grams that would start before the text.
+        longer = np.where(self.place >= [[1], [2]], mix(longer) >> np.uint64(64 - bits), np.uint64(0))
+        self.distinct, self.which = zip(*(np.unique(x, return_inverse=True) for x in (word, longer.ravel())), strict=True)
+
+    def counts(self, training: np.ndarray) -> list[np.ndarray]:
+        """How often each distinct n-gram stands in the texts that are learnt from."""
+        weights = np.repeat(training, self.sizes).astype(float)
+        return [np.bincount(which, np.tile(weights, len(which) // len(weights)), len(own)).astype(np.uint32) for own, which in zip(self.distinct, self.which, strict=True)]
+
+    def totals(self, totals: list[np.ndarray]) -> np.ndarray:
+        """How often each token's word, pair and triple stand in all training texts; three rows."""
+        word, longer = (t[which].astype(float) for t, which in zip(totals, self.which, strict=True))
+        return np.stack([word, *(longer.reshape(2, -1) * (self.place >= [[1], [2]]))])
+
+
+def walk(arcs: np.ndarray, weights: np.ndarray, failures: np.ndarray) -> float:
+    """The sum of weights along a text; a state is the number of words of history that are known.
 
-    def left_over(chance: str, shorter: str) -> Column:
-        """The weight of a failure arc: what the arcs of a state leave, over what they would have in the shorter one."""
-        rest = lambda name: F.greatest(1 - F.sum(name), F.lit(1e-9))
-        return F.log10(rest(chance) / rest(shorter)).alias("failure")
-
-    words = counts.where("b = 0").select("a", "n")
-    pairs = counts.where("b <> 0 and c = 0").join(words.withColumnRenamed("n", "seen"), "a")
-    pairs = pairs.join(words.select(F.col("a").alias("b"), F.col("n").alias("own")), "b")
-    pairs = pairs.select("a", "b", "n", ((F.col("n") - DISCOUNT) / F.col("seen")).alias("chance"), ((F.col("own") + 1) / tokens).alias("shorter"))
-    pairs = stored(pairs, "pairs")
-    triples = counts.where("c <> 0").join(pairs.select("a", "b", F.col("n").alias("seen")), ["a", "b"])
-    triples = triples.join(pairs.select(F.col("a").alias("b"), F.col("b").alias("c"), F.col("chance").alias("shorter")), ["b", "c"])
-    triples = stored(triples.select("a", "b", "c", "n", ((F.col("n") - DISCOUNT) / F.col("seen")).alias("chance"), "shorter"), "triples")
-
-    after_word = stored(pairs.groupBy("a").agg(left_over("chance", "shorter")), "word-failures")
-    after_pair = stored(triples.groupBy("a", "b").agg(left_over("chance", "shorter")), "pair-failures")
-    gain, none = F.log10(F.col("chance") / F.col("shorter")), F.lit(0).cast("long")
-    of_words = words.join(after_word, "a").select("a", none.alias("b"), none.alias("c"), "n", F.col("failure").alias("value"))
-    of_pairs = pairs.join(after_word, "a").join(after_pair.withColumnRenamed("failure", "next"), ["a", "b"], "left")
-    of_pairs = of_pairs.select("a", "b", none.alias("c"), "n", (gain - F.col("failure") + F.coalesce("next", F.lit(0.0))).alias("value"))
-    of_triples = triples.join(after_pair, ["a", "b"]).select("a", "b", "c", "n", (gain - F.col("failure")).alias("value"))
-    return of_words.union(of_pairs).union(of_triples)
-
-
-def ngram_gains(docs: DataFrame, values: DataFrame, often: float) -> DataFrame:
-    """What the n-grams of each text add to its log-probability, in parts: (doc_id, gain).
-
-    Values of n-grams seen at least `often` times are sent to all tasks.
+    For each token: how many of its word, pair and triple have an arc, the weights of
+    these, and what it costs to give up a history of one and of two words.
     """
-    common = values.where(F.col("n") >= often).toArrow()
-    keys = codes(np.array([common[name].to_numpy() for name in "abc"], np.int64))
-    order = np.argsort(keys)
-    sent = docs.sparkSession.sparkContext.broadcast((keys[order], common["value"].to_numpy()[order]))
-
-    def work(batches):
-        keys, values = sent.value
-        for ids, texts in batches:
-            parts = [ngrams_of(text) for text in texts]
-            ngrams, sizes = np.concatenate(parts, axis=1), [part.shape[1] for part in parts]
-            own, text = codes(ngrams), np.repeat(np.arange(len(ids)), sizes)
-            at = np.minimum(np.searchsorted(keys, own), max(len(keys) - 1, 0))
-            hit = keys[at] == own if len(keys) else np.zeros(len(own), bool)
-            gains = np.bincount(text[hit], values[at[hit]], len(ids))
-            # The first row of each text has what is known here; no n-gram starts with 0.
-            rest = np.concatenate([np.zeros((3, len(ids)), np.int64), ngrams[:, ~hit]], axis=1)
-            docs = np.array(ids, object)
-            yield dict(zip("abc", rest, strict=True)) | {
-                "doc_id": np.concatenate([docs, docs[text[~hit]]]),
-                "gain": np.concatenate([gains, np.zeros(rest.shape[1] - len(ids))]),
-            }
-
-    ngram = F.xxhash64("a", "b", "c")
-    parts = map_texts(docs, "doc_id long, a long, b long, c long, gain double", work)
-    # The first rows find nothing; the document's number spreads them over the partitions.
-    parts = parts.select("doc_id", F.when(F.col("a") == 0, F.xxhash64("doc_id")).otherwise(ngram).alias("key"), "gain")
-    rare = values.where(F.col("n") < often).select(ngram.alias("key"), "value")
-    return parts.join(rare, "key", "left").select("doc_id", (F.col("gain") + F.coalesce("value", F.lit(0.0))).alias("gain"))
+    state, total = 0, 0.0
+    for known, word, pair, triple, fail_one, fail_two in zip(arcs.tolist(), *weights.tolist(), *failures.tolist(), strict=True):
+        if state == 2:
+            if known == 3:
+                total += triple
+                continue
+            total, state = total + fail_two, 1
+        if state == 1:
+            if known >= 2:
+                total, state = total + pair, 2
+                continue
+            total += fail_one
+        total, state = total + word, min(known, 1)
+    return total
+
+
+def text_scores(chunk: Chunk, totals: np.ndarray, tokens: int, words: int) -> tuple[np.ndarray, np.ndarray, list[float]]:
+    """Known tokens, score word by word, and score of the automaton for each text."""
+    once, pair, triple = totals
+    # Counts of the history: the word before a token, and the pair before it.
+    before = np.zeros((2, len(once)))
+    before[0, 1:], before[1, 1:] = once[:-1], pair[:-1]
+    before *= chunk.place >= [[1], [2]]
+    chance = (once + 1) / (tokens + words + 1)
+    weights = [chance]
+    for count, history in zip((pair, triple), before, strict=True):
+        weights.append((count + PRIOR * weights[-1]) / (history + PRIOR))
+    weights, failures = np.log10(weights), np.log10(PRIOR / (before + PRIOR))
+    # An n-gram has an arc if its shorter endings have theirs.
+    arcs = np.cumprod(totals > 0, axis=0).sum(axis=0)
+    ends = np.cumsum(chunk.sizes)
+    starts = ends - chunk.sizes
+    scores = [walk(arcs[a:b], weights[:, a:b], failures[:, a:b]) for a, b in zip(starts, ends, strict=True)]
+    return np.add.reduceat((once > 0).astype(np.int64), starts), np.add.reduceat(weights[0], starts), scores
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     """Score every whole text with a model of those for which `training` holds.
 
     A-Z are lower-cased; a text's tokens are its words and one end. Returns one
-    row per doc_id: n_tokens, n_known (tokens seen in training), train_tokens,
-    base_score (log10 probability if each token counts for itself, one added to
-    each count) and score (that of the automaton). Null counts as empty, which
-    has only its end. Rows that repeat a doc_id are added up; other columns are
-    ignored. Without training texts every token has the probability one.
+    row per row of `docs`: doc_id, n_tokens, n_known (tokens seen in training),
+    train_tokens, base_score (log10 probability if each token counts for itself, one
+    added to each count) and score (that of the automaton). Null counts as empty, which
+    has only its end. Other columns are ignored. Without training texts every token has
+    the probability one.
     """
-    spark = docs.sparkSession
-    learned = docs.where(training)
-    counts = stored(word_counts(learned), "word-counts")
-    total, words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    tokens, often = float(total + words + 1), max(1.0, total * SENT_SHARE)
-    common = counts.where(F.col("n") >= often).toArrow()
-    chances = np.log10((common["n"].to_numpy() + 1) / tokens)
-    sent = spark.sparkContext.broadcast(dict(zip(common["word"].to_pylist(), chances.tolist(), strict=True)))
-    values = stored(ngram_values(stored(ngram_counts(learned), "ngram-counts"), tokens), "ngram-values")
-
-    def work(batches):
-        own = sent.value
-        for ids, texts in batches:
-            out = {name: [] for name in ("doc_id", "word", "n", "known", "base")}
-            for doc, text in zip(ids, texts, strict=True):
-                found = [(word, own.get(word)) for word in [*text.lower().split(), END]]
-                known = [chance for _, chance in found if chance is not None]
-                rare = Counter(word for word, chance in found if chance is None)
-                # The first row has what is known here; its key is unlike any word, and spreads over the partitions.
-                out["doc_id"] += [doc] * (len(rare) + 1)
-                out["word"] += [b" %d" % (doc or 0), *rare]
-                out["n"] += [len(known), *rare.values()]
-                out["known"] += [len(known), *[None] * len(rare)]
-                out["base"] += [sum(known), *[None] * len(rare)]
-            yield out
-
-    parts = map_texts(docs, "doc_id long, word binary, n long, known long, base double", work)
-    rare = counts.where(F.col("n") < often).withColumnRenamed("n", "seen")
-    alone = F.col("n") * F.log10((F.coalesce("seen", F.lit(0)) + 1) / F.lit(tokens))
-    parts = parts.join(rare, "word", "left").select(
-        "doc_id", "n",
-        F.coalesce("known", F.when(F.col("seen") > 0, F.col("n")), F.lit(0)).alias("known"),
-        F.coalesce("base", alone).alias("base"), F.lit(0.0).alias("gain"),
-    )
-    none = F.lit(0).cast("long")
-    gains = ngram_gains(docs, values, max(LEAST_COUNT, total * SENT_NGRAM_SHARE))
-    gains = gains.select("doc_id", none.alias("n"), none.alias("known"), F.lit(0.0).alias("base"), "gain")
-    return parts.union(gains).groupBy("doc_id").agg(
-        F.sum("n").alias("n_tokens"),
-        F.sum("known").alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        F.sum("base").alias("base_score"),
-        F.sum(F.col("base") + F.col("gain")).alias("score"),
-    )
+    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    docs = docs.select("doc_id", text.alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
+    size = docs.agg(F.coalesce(F.sum(F.length("text").cast("long")), F.lit(0))).first()[0]
+    bits = min(64, size.bit_length() + SPARE_BITS)
+    range_bits = max(0, math.ceil(math.log2((size + 1) / RANGE)))
+    docs = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(size // CHUNK + 1)))
+    widths = {WORDS: 64, LONGER: bits}
+
+    def count(table: pa.Table) -> pa.Table:
+        chunk = Chunk(table["text"].to_pylist(), bits)
+        rows = []
+        for (kind, width), own, counts in zip(widths.items(), chunk.distinct, chunk.counts(np.asarray(table["training"])), strict=True):
+            ranges = own >> np.uint64(width - range_bits) if range_bits else np.zeros(len(own), np.uint64)
+            starts = np.flatnonzero(np.append(True, ranges[1:] != ranges[:-1]))
+            for start, end in zip(starts, np.append(starts[1:], len(own)), strict=True):
+                gaps = np.diff(own[start:end], prepend=np.uint64(0))
+                rows.append((table["chunk"][0].as_py(), kind, int(ranges[start]), end - start, pack(gaps), pack(counts[start:end])))
+        return pa.table(dict(zip(("chunk", "kind", "range", "n", "ngrams", "counts"), map(list, zip(*rows, strict=True)), strict=True)))
+
+    def add_up(table: pa.Table) -> pa.Table:
+        sizes = table["n"].to_pylist()
+        ngrams = np.concatenate([np.cumsum(unpack(x, n, np.uint64)) for x, n in zip(table["ngrams"].to_pylist(), sizes, strict=True)])
+        counts = np.concatenate([unpack(x, n, np.uint32) for x, n in zip(table["counts"].to_pylist(), sizes, strict=True)])
+        distinct, which = np.unique(ngrams, return_inverse=True)
+        totals = np.bincount(which, counts, len(distinct)).astype(np.uint64)
+        back = [pack(part) for part in np.split(totals[which], np.cumsum(sizes)[:-1])]
+        # The sums of a range stand in its first row.
+        sums = {name: [int(value), *[0] * (len(sizes) - 1)] for name, value in (("words", (totals > 0).sum()), ("tokens", totals.sum()))}
+        return table.select(["chunk", "kind", "range", "n"]).append_column("totals", pa.array(back, pa.binary())) \
+            .append_column("words", pa.array(sums["words"])).append_column("tokens", pa.array(sums["tokens"]))
+
+    counted = docs.groupBy("chunk").applyInArrow(count, "chunk long, kind long, range long, n long, ngrams binary, counts binary")
+    totals = counted.groupBy("kind", "range").applyInArrow(add_up, "chunk long, kind long, range long, n long, totals binary, words long, tokens long")
+    totals = stored(totals, "ngram-totals")
+    words, tokens = totals.where(F.col("kind") == WORDS).agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("words", "tokens"))).first()
+
+    def score(table: pa.Table, totals: pa.Table) -> pa.Table:
+        chunk, known = Chunk(table["text"].to_pylist(), bits), {WORDS: [], LONGER: []}
+        for row in totals.sort_by([("kind", "ascending"), ("range", "ascending")]).to_pylist():
+            known[row["kind"]].append(unpack(row["totals"], row["n"], np.uint64))
+        n_known, base, scores = text_scores(chunk, chunk.totals([np.concatenate(x) for x in known.values()]), tokens, words)
+        return pa.table({"doc_id": table["doc_id"], "n_tokens": chunk.sizes, "n_known": n_known, "base_score": base, "score": scores})
+
+    scored = docs.groupBy("chunk").cogroup(totals.select("chunk", "kind", "range", "n", "totals").groupBy("chunk"))
+    scored = scored.applyInArrow(score, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    return scored.select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -7,7 +7,6 @@ import random
 import re
 import struct
 from collections import Counter
-from functools import cache
 
 import pytest
 from pyspark.sql import functions as F
@@ -109,41 +108,34 @@ def test_language_model(spark, texts):
     assert {r.base_score for r in none} == {0.0}
 
 
-def backoff_chances(trained):
+def smoothed_chances(trained):
     """The chance of a word after a history, read from lists of training tokens."""
     seen = Counter(tuple(t[i : i + n]) for t in trained for n in (1, 2, 3) for i in range(len(t) - n + 1))
     total = sum(map(len, trained))
     vocabulary = sorted({w for t in trained for w in t}, key=str)
-    after = {}
-    for gram, n in seen.items():
-        if len(gram) > 1 and n >= 2:
-            after.setdefault(gram[:-1], {})[gram[-1]] = (n - 0.75) / seen[gram[:-1]]
-
-    @cache
-    def left_over(history):
-        return (1 - sum(after[history].values())) / (1 - sum(chance(history[1:], w) for w in after[history]))
 
     def chance(history, word):
         if not history:
             return (seen[(word,)] + 1) / (total + len(vocabulary) + 1)
-        if history not in after:
-            return chance(history[1:], word)
-        return after[history].get(word) or left_over(history) * chance(history[1:], word)
+        prior = language_model.PRIOR
+        return (seen[(*history, word)] + prior * chance(history[1:], word)) / (seen[history] + prior)
 
     return chance, vocabulary
 
 
-@pytest.mark.parametrize("sent_share", [2**-18, 0.02, 2])
-def test_every_repeated_ngram_counts(spark, sent_share, monkeypatch):
-    monkeypatch.setattr(language_model, "SENT_NGRAM_SHARE", sent_share)
-    # Among many other words, a phrase that stands there only twice.
+@pytest.mark.parametrize("size", [2_000, 8 << 20])
+def test_every_ngram_counts(spark, size, monkeypatch):
+    monkeypatch.setattr(language_model, "CHUNK", size)
+    monkeypatch.setattr(language_model, "RANGE", size // 2)
+    # Among many other words, a phrase that stands there only once.
     rare = "Anna met seven quiet otters"
-    texts = [*(prose(i, 300) for i in range(300)), rare, rare, f"{rare} and anna met", "otters quiet seven met anna", "", None]
+    texts = [*(prose(i, 300) for i in range(300)), rare, f"{rare} and anna met", "otters quiet seven met anna", "", None]
     tokens = [(t or "").lower().split() + [None] for t in texts]
-    chance, vocabulary = backoff_chances(tokens[:302])
+    chance, vocabulary = smoothed_chances(tokens[:301])
     for history in [("anna",), ("anna", "met"), ("red", "blue"), ("quiet", "otters")]:
         assert sum(chance(history, w) for w in [*vocabulary, "unseen"]) == pytest.approx(1)
-    got = {r.doc_id: r.score for r in language_model.score_texts(table(spark, texts), F.col("doc_id") < 302).collect()}
+    got = {r.doc_id: r.score for r in language_model.score_texts(table(spark, texts), F.col("doc_id") < 301).collect()}
+    assert len(got) == len(texts)
     for i, t in enumerate(tokens):
         assert got[i] == pytest.approx(sum(math.log10(chance(tuple(t[max(0, k - 2) : k]), w)) for k, w in enumerate(t)))
 
