@@ -13,7 +13,7 @@ from kestrel.operators.ordered import positions
 from kestrel.session import work_dir
 from kestrel.sources.records import feature_json
 from kestrel.sources.tables import API_REQUESTS, TXN_MESSAGES, Tables
-from kestrel.streaming import monitor, scorer
+from kestrel.streaming import monitor, recovery, scorer
 
 
 def run_scorer(
@@ -60,6 +60,40 @@ def prediction_display(spark: SparkSession, folder: str, run_id: str | None = No
     return scorer.display_columns(stream_fraud_scoring(spark, folder, run_id))
 
 
+def prediction_output(spark: SparkSession, out: str) -> DataFrame:
+    """All predictions under `out`: the stream scorer's and those recovered from its dead letters."""
+    return _read_json(spark, f"{out}/predictions", scorer.PREDICTION_SCHEMA).unionByName(
+        _read_json(spark, f"{out}/recovered", scorer.PREDICTION_SCHEMA)
+    )
+
+
+def dead_letter_recovery(spark: SparkSession, folder: str, run_id: str | None = None, out: str | None = None) -> DataFrame:
+    """Score the dead letters that the service's more tolerant rules can read; name the exact fault of the rest.
+
+    `out` is a folder of `run_scorer`, which first takes up new messages (a fresh one by default).
+    Recovered predictions go to recovered/, which `prediction_output` reads together with the
+    scorer's own: a stream's output folder takes no files from others. The rest goes to unrecovered/.
+    A letter is worked off once, by the model of that run. Returns one row per dead letter so far.
+    """
+    t = Tables(spark, folder)
+    run_id = run_id or models.default_logistic_run(t.model_runs, t.model_terms)
+    out = run_scorer(spark, folder, run_id, out)
+    threshold, model = models.run_info(t.model_runs, run_id)["threshold"], models.load_terms(t.model_terms, run_id)
+    checked = recovery.read_letters(spark, f"{out}/dead_letters")
+    outputs = {"recovered": recovery.recovered(checked, model, run_id, threshold), "unrecovered": recovery.unrecovered(checked)}
+    for q in [scorer.start_json_sink(rows, f"{out}/{name}", f"{out}/_checkpoints/{name}") for name, rows in outputs.items()]:
+        q.awaitTermination()
+    scored = _read_json(spark, f"{out}/recovered", scorer.PREDICTION_SCHEMA)
+    rest = _read_json(spark, f"{out}/unrecovered", recovery.UNRECOVERED_SCHEMA)
+    none = F.array().cast("array<string>")
+    return scored.select(
+        *scorer.MESSAGE_KEYS, F.lit(True).alias("recovered"), F.lit(None).cast("string").alias("reason"), none.alias("columns"),
+        "fraud_probability", "predicted_class", "model_version",
+    ).unionByName(
+        rest.select(*scorer.MESSAGE_KEYS, F.lit(False).alias("recovered"), "reason", "columns"), allowMissingColumns=True
+    )
+
+
 def replay_evaluation(spark: SparkSession, folder: str, run_id: str | None = None, out: str | None = None) -> DataFrame:
     """Send labelled transactions through the topic and the stream scorer, and measure its alerts per extract.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kestrel import spec
 from kestrel.functions.scoring import LogisticTerms
-from kestrel.operators import bundle, candidates, drift, models, selection, split, thresholds, training, validation
+from kestrel.operators import bundle, candidates, curves, drift, explanations, models, selection, split, thresholds, training, validation
 from kestrel.operators.fingerprint import snapshot_fingerprints
 from kestrel.plans.data_jobs import backfill_snapshot
 from kestrel.session import work_dir
@@ -77,6 +77,25 @@ def fit_forest(
     return training.forest_probability(loaded, held, ["txn_id", spec.LABEL, "split"])
 
 
+def alert_explanations(
+    spark: SparkSession, folder: str, out: str | None = None, num_trees: int = 200, max_depth: int = 12
+) -> DataFrame:
+    """How much each feature raised or lowered the forest's score of each alert among the test rows.
+
+    The forest is fitted and saved as `fit_forest` does, and its threshold tuned on the validation rows.
+    """
+    out = out or work_dir(spark, "explanations")
+    fit_forest(spark, folder, out=out, num_trees=num_trees, max_depth=max_depth)
+    held = spark.read.parquet(f"{out}/splits").filter(F.col("split") != "train")
+    model = training.PipelineModel.load(f"{out}/forest")
+    scored = training.forest_probability(model, held, ["txn_id", *spec.FEATURES, spec.LABEL, "split"])
+    tuned = thresholds.choose_threshold(thresholds.threshold_sweep(scored.filter(F.col("split") == "validation"))).first()
+    if tuned is None:
+        raise training.TrainingError("no validation rows to tune the threshold on")
+    alerts = scored.filter((F.col("split") == "test") & (F.col("fraud_probability") >= tuned["threshold"]))
+    return explanations.explain(alerts, explanations.forest_leaves(spark, f"{out}/forest"))
+
+
 def select_candidate(spark: SparkSession, folder: str) -> DataFrame:
     return selection.select_candidate(Tables(spark, folder).model_runs).drop("_ended_at")
 
@@ -329,3 +348,56 @@ def candidate_search(
         "candidate string, candidate_order int, threshold double, precision double, recall double, f1 double, roc_auc double, "
         "pr_auc double, passes boolean, rank int, selected boolean, test_precision double, test_recall double, test_pr_auc double",
     )
+
+
+def retraining_backtest(
+    spark: SparkSession,
+    folder: str,
+    days: int = 7,
+    options: Sequence[candidates.Candidate] | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    """How a model ages: refit as of each period of `days` days and tested on every later one.
+
+    For each period that can tune, the candidates are fitted on all earlier periods, and thresholds
+    and winner are chosen on the period itself; later rows have no part in it. The rows are
+    stored under `out` by period, so that a fit or a test reads only its own periods.
+    Returns one row per tuned and tested period; `age` is the distance between them.
+    """
+    out = out or work_dir(spark, "backtest")
+    period = F.floor(F.col("Time") / (86_400 * days)).cast("long")
+    valid = _trainable(Tables(spark, folder)).select("txn_id", *spec.FEATURES, spec.LABEL, period.alias("period"))
+    valid.write.partitionBy("period").parquet(f"{out}/rows")
+    rows = spark.read.schema(valid.schema).parquet(f"{out}/rows")
+    counts = rows.groupBy("period").agg(F.count("*").alias("rows"), F.sum(spec.LABEL).alias("positives")).orderBy("period").collect()
+    options = options or [candidates.logistic_regression(), candidates.random_forest()]
+
+    tested, train_rows, train_positives = [], 0, 0
+    for place, current in enumerate(counts):
+        number = current["period"]
+        both = all(0 < fraud < size for size, fraud in ((train_rows, train_positives), (current["rows"], current["positives"])))
+        # The last period has no later one to test on.
+        if both and place + 1 < len(counts):
+            part = F.when(F.col("period") < number, "train").otherwise("validation")
+            parts = rows.filter(F.col("period") <= number).withColumn("split", part)
+            trials = [candidates.try_candidate(c, i, parts, ["validation"]) for i, c in enumerate(options, start=1)]
+            now = datetime.now(timezone.utc).replace(tzinfo=None)
+            runs = candidates.run_records(spark, trials, f"as-of-{number}", "all", now)
+            name = selection.select_candidate(runs).first()["winner_candidate"]
+            best = next(t for t in trials if t.candidate.name == name)
+            later = candidates.score_with(best.model, rows.filter(F.col("period") > number), ["period", spec.LABEL]).cache()
+            ranking = {r["period"]: r["average_precision"] for r in curves.ranking_metrics(later, ["period"]).collect()}
+            for cells in thresholds.confusion_metrics(later, best.threshold, ["period"]).collect():
+                found, positives = [cells[m] for m in thresholds.METRIC_COLUMNS], cells["fn"] + cells["tp"]
+                tested.append(
+                    (number, cells["period"], cells["period"] - number, train_rows, train_positives, cells["tn"] + cells["fp"] + positives,
+                     positives, name, best.threshold, *found, ranking[cells["period"]])
+                )
+            later.unpersist()
+        train_rows, train_positives = train_rows + current["rows"], train_positives + current["positives"]
+    return spark.createDataFrame(
+        tested,
+        "tuned_period bigint, period bigint, age bigint, train_rows bigint, train_positives bigint, rows bigint, positives bigint, "
+        "candidate string, threshold double, tn bigint, fp bigint, fn bigint, tp bigint, precision double, recall double, f1 double, "
+        "average_precision double",
+    )

@@ -67,11 +67,13 @@ def predictions(checked: DataFrame, model: LogisticTerms, run_id: str, threshold
 
 
 def dead_letters(checked: DataFrame) -> DataFrame:
+    """Rejected messages; ``valid_text`` is false if the payload was not UTF-8 and its text is a replacement."""
     return checked.filter(F.col("outcome") != "valid").select(
         *MESSAGE_KEYS,
         "source_payload",
         F.lit(spec.SCHEMA_FAILED).alias("reason"),
         F.current_timestamp().alias("processed_at"),
+        F.coalesce(F.is_valid_utf8(F.col("value").cast("string")), F.lit(True)).alias("valid_text"),
     )
 
 
