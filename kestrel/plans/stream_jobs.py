@@ -31,11 +31,11 @@ def run_scorer(
     model = models.load_terms(t.model_terms, run_id)  # fails at start when the run has no terms
     out = out or work_dir(spark, "stream_scoring")
     src = scorer.read_topic(spark, "parquet", source_path or t.stream_path(TXN_MESSAGES), max_files_per_trigger=max_files_per_trigger)
-    checked = scorer.checked_messages(src)
+    valid, rejected = scorer.checked_messages(src)
     q1 = scorer.start_json_sink(
-        scorer.predictions(checked, model, run_id, info["threshold"]), f"{out}/predictions", f"{out}/_checkpoints/predictions"
+        scorer.predictions(valid, model, run_id, info["threshold"]), f"{out}/predictions", f"{out}/_checkpoints/predictions"
     )
-    q2 = scorer.start_json_sink(scorer.dead_letters(checked), f"{out}/dead_letters", f"{out}/_checkpoints/dead_letters")
+    q2 = scorer.start_json_sink(scorer.dead_letters(rejected), f"{out}/dead_letters", f"{out}/_checkpoints/dead_letters")
     for q in (q1, q2):
         q.awaitTermination()
     return out
@@ -109,10 +109,12 @@ def replay_evaluation(spark: SparkSession, folder: str, run_id: str | None = Non
             raise models.ModelError("no stored run can score")
         run_id = latest["run_id"]
     out = out or work_dir(spark, "replay")
-    rows = t.card_txns.select("txn_id", F.to_json(F.struct("txn_id", "snapshot")).alias("key"), feature_json().alias("value"))
-    messages = positions(rows, [], "txn_id", [], name="offset").select(
+    # Numbered as columns, which are far smaller than the messages.
+    rows = positions(t.card_txns.select("txn_id", "snapshot", *spec.FEATURES), [], "txn_id", [], name="offset")
+    messages = rows.select(
         F.lit("replay").alias("topic"), F.lit(0).alias("partition"), F.col("offset").cast("long").alias("offset"),
-        F.current_timestamp().alias("msg_ts"), F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+        F.current_timestamp().alias("msg_ts"), F.to_json(F.struct("txn_id", "snapshot")).cast("binary").alias("key"),
+        feature_json().cast("binary").alias("value"),
     )
     messages.write.mode("ignore").parquet(f"{out}/topic")
     run_scorer(spark, folder, run_id, out, source_path=f"{out}/topic")

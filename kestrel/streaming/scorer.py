@@ -1,7 +1,7 @@
 """Stream scoring of the transaction topic.
 
-read topic → drop redelivered messages (same topic, partition, offset), however
-late either delivery comes → type and check each message → score the valid ones with a
+read topic → type and check each message → drop redelivered messages (same topic,
+partition, offset), however late either delivery comes → score the valid ones with a
 logistic model compiled into one expression → append predictions; send the
 rest to a dead-letter output. Each output has its own checkpoint, so a
 restart resumes without lost or repeated rows (file sinks commit per batch).
@@ -45,13 +45,19 @@ def read_topic(
     return reader.schema(MESSAGE_SCHEMA).load(path)
 
 
-def checked_messages(messages: DataFrame) -> DataFrame:
-    """Each message once, typed and checked.
+def checked_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each message once, typed and checked: the valid ones, and the rejected ones with their text.
 
-    The keys seen so far are kept for good: a watermark would bound them, but
-    also lose first deliveries that come late. Use the RocksDB state store.
+    Deliveries of one message are equal, so they are checked first, and only what an
+    output needs is shuffled and remembered. The keys seen so far are kept for good: a
+    watermark would bound them, but also lose first deliveries that come late. Use the
+    RocksDB state store.
     """
-    return message_outcome(messages.dropDuplicates(MESSAGE_KEYS))
+    checked, valid = message_outcome(messages), F.col("outcome") == "valid"
+    return (
+        checked.filter(valid).select(*MESSAGE_KEYS, "outcome", *spec.FEATURES).dropDuplicates(MESSAGE_KEYS),
+        checked.filter(~valid).select(*MESSAGE_KEYS, "outcome", "source_payload", "value").dropDuplicates(MESSAGE_KEYS),
+    )
 
 
 def predictions(checked: DataFrame, model: LogisticTerms, run_id: str, threshold: float) -> DataFrame:

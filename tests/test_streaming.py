@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kestrel import spec
 from kestrel.plans import monitoring_jobs, stream_jobs
+from kestrel.streaming import scorer
 
 
 def split_table(spark, source, parts, order, newest_first=False):
@@ -125,3 +126,11 @@ def test_drift_carries_each_models_last_requests(spark, scratch):
     got = {(r.served_run_id, r.checkpoint): (r.window_rows, r.current_mean) for r in rows}
     expect = {("run", k): (min(k, 4), sum(amounts[max(0, k - 4) : k]) / min(k, 4)) for k in (2, 4, 6, 8)}
     assert len(rows) == 6 and got == expect | {("other", 2): (2, 7.0), ("other", 4): (4, 7.0)}
+
+
+def test_checked_messages_carry_only_what_their_output_needs(spark):
+    # Made-up deliveries: one message that cannot be read, sent twice.
+    sent = spark.createDataFrame([("t", 0, 1, None, None, b"{}")] * 2, scorer.MESSAGE_SCHEMA)
+    valid, rejected = scorer.checked_messages(sent)
+    assert "value" not in valid.columns and "Amount" not in rejected.columns
+    assert (valid.count(), rejected.count()) == (0, 1)
