@@ -136,7 +136,10 @@ def fit_forest(
     seed: int = spec.SEED,
 ) -> PipelineModel:
     """Fit the class-weighted random forest."""
-    forest = RandomForestClassifier(numTrees=num_trees, maxDepth=max_depth, featureSubsetStrategy=features_per_split, seed=seed)
+    # Rows remember their node in each tree. Else each level would send them from the root down again.
+    forest = RandomForestClassifier(
+        numTrees=num_trees, maxDepth=max_depth, featureSubsetStrategy=features_per_split, seed=seed, cacheNodeIds=True, checkpointInterval=-1
+    )
     return fit_classifier(rows, forest, features, label)
 
 

@@ -78,3 +78,8 @@ def test_no_alerts_and_a_forest_that_never_sees_fraud(spark):
     got = explanations.explain(rows, leaves, features=["V1"]).collect()
     assert [(r.base_value, r.contribution, r["rank"]) for r in got] == [(0.0, 0.0, 1)]
     assert explanations.explain(rows.limit(0), leaves, features=["V1"]).count() == 0
+
+
+def test_rows_remember_their_place_in_each_tree(spark, table):
+    model = training.fit_forest(spark.createDataFrame(table), FEATURES, num_trees=2, max_depth=2, features_per_split="2")
+    assert model.stages[-1].getCacheNodeIds()
