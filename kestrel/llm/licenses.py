@@ -11,7 +11,8 @@ found where it is the whole document. The full texts are the files of
 from __future__ import annotations
 
 import re
-from functools import reduce
+from collections.abc import Sequence
+from itertools import groupby
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,8 +24,18 @@ from kestrel.operators.joins import checked_broadcast
 #: Pairs of equivalent spellings, as whole words of the canonical form: (found, kept).
 SPELLINGS = (
     ("licence", "license"), ("licences", "licenses"), ("licenced", "licensed"), ("sublicence", "sublicense"),
-    ("v2", "version 2"), ("v3", "version 3"), ("ver", "version"), ("non commercial", "noncommercial"),
-    ("https", "http"), ("favour", "favor"), ("programme", "program"), ("whilst", "while"),
+    ("v2", "version 2"), ("v3", "version 3"), ("ver", "version"), ("https", "http"),
+    ("acknowledgement", "acknowledgment"), ("analogue", "analog"), ("analyse", "analyze"), ("artefact", "artifact"),
+    ("authorisation", "authorization"), ("authorised", "authorized"), ("calibre", "caliber"), ("cancelled", "canceled"),
+    ("capitalisations", "capitalizations"), ("catalogue", "catalog"), ("categorise", "categorize"), ("centre", "center"),
+    ("emphasised", "emphasized"), ("favour", "favor"), ("favourite", "favorite"), ("fulfil", "fulfill"),
+    ("fulfilment", "fulfillment"), ("initialise", "initialize"), ("judgement", "judgment"), ("labelling", "labeling"),
+    ("labour", "labor"), ("maximise", "maximize"), ("modelled", "modeled"), ("modelling", "modeling"), ("offence", "offense"),
+    ("optimise", "optimize"), ("organisation", "organization"), ("organisations", "organizations"), ("organise", "organize"), ("practise", "practice"),
+    ("programme", "program"), ("programmes", "programs"), ("realise", "realize"), ("recognise", "recognize"), ("signalling", "signaling"),
+    ("utilisation", "utilization"), ("whilst", "while"), ("wilful", "willful"),
+    ("non commercial", "noncommercial"), ("sub license", "sublicense"), ("sub licence", "sublicense"), ("per cent", "percent"),
+    ("copyright owner", "copyright holder"),
 )
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -147,6 +158,19 @@ OWNED = (
 )
 
 
+def respelled(text: Column, pairs: Sequence[tuple[str, str]]) -> Column:
+    """Plain text with the second spelling of each pair in place of the first."""
+    by_letter = groupby(sorted(found for found, _ in pairs), lambda found: found[0])
+    any_found = "|".join(f"{letter}(?:{'|'.join(found[1:] for found in group)})" for letter, group in by_letter)
+    # Each word has its own spaces here, so that neighbours are both found.
+    wide = lambda words: F.replace(words, F.lit(" "), F.lit("  "))
+    spaced = F.concat(F.lit(" "), wide(text), F.lit(" "))
+    for found, kept in pairs:
+        spaced = F.replace(spaced, F.lit(f" {found.replace(' ', '  ')} "), F.lit(f" {kept.replace(' ', '  ')} "))
+    # One look finds the few texts that have any of them.
+    return F.when(text.rlike(f"(?:^| )(?:{any_found})(?: |$)"), F.trim(F.replace(spaced, F.lit("  "), F.lit(" ")))).otherwise(text)
+
+
 def canonical_lines(text: Column) -> Column:
     """Each line in one form for all ways to write it; of a copyright line only reserved rights stay."""
 
@@ -154,15 +178,8 @@ def canonical_lines(text: Column) -> Column:
         return F.trim(F.regexp_replace(F.replace(line, F.lit("©"), F.lit("copyright (c)")), r"[^\p{L}\p{N}]+", " "))
 
     def canonical(line: Column) -> Column:
-        spelled = reduce(
-            lambda t, pair: F.replace(t, F.lit(f" {pair[0]} "), F.lit(f" {pair[1]} ")),
-            SPELLINGS,
-            F.concat(F.lit(" "), line, F.lit(" ")),
-        )
-        telling = reduce(Column.__or__, (F.contains(line, F.lit(w)) for w in ("licen", "copy", "software")))
-        owned = line.rlike(OWNED)
-        # Only lines that speak of licences pay for the replacements.
-        return F.when(owned, F.when(F.contains(line, F.lit(RESERVED)), RESERVED).otherwise("")).when(telling, F.trim(spelled)).otherwise(line)
+        reserved = F.when(F.contains(line, F.lit(RESERVED)), RESERVED).otherwise("")
+        return F.when(line.rlike(OWNED), reserved).otherwise(respelled(line, SPELLINGS))
 
     # Two steps, so that the plain form is computed once for all its uses.
     return F.transform(F.transform(F.split(lower_latin(text), "\n"), plain), canonical)

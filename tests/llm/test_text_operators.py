@@ -186,6 +186,17 @@ def test_licenses(spark):
     assert got == {0: ("MIT", ["MIT"], 0), 1: (None, ["Apache-2.0"], 1), 2: (None, [], 0), 3: (None, [], 0), 4: (None, [], 0)}
 
 
+def test_spellings_count_in_every_line_of_a_license(spark):
+    gpl = (licenses.TEXTS / "GPL-3.0.txt").read_text()
+    british = re.sub(r"\b(organi)z(ation)", r"\1s\2", re.sub(r"\b(program)\b", r"\1me", gpl, flags=re.I))
+    assert "programme" in british and "organisation" in british
+    ours, theirs = "favor favor while noncommercial use", "favour favour\nwhilst non-commercial use"
+    known = licenses.known_digests(spark, (("GPL-3.0", gpl), ("made-up", ours)))
+    docs = spark.createDataFrame(list(enumerate([british, ours, theirs])), "doc_id long, text string")
+    got = {r.doc_id: r.whole_license for r in licenses.scan_licenses(docs, known).collect()}
+    assert got == {0: "GPL-3.0", 1: "made-up", 2: "made-up"}
+
+
 def test_full_licenses_and_notices(spark):
     files = {f.stem: f.read_text() for f in sorted(licenses.TEXTS.glob("*.txt"))}
     docs = table(spark, [
