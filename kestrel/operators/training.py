@@ -6,11 +6,12 @@
 * ``fit_logistic``: weighted L2 logistic regression, which minimises
   Σ wᵢ·loss + ½‖β‖² (intercept free) by Newton's method.
 * ``fit_forest``: class-weighted random forest (200 trees, depth 12, 5
-  features tried per split, seeded).
+  features tried per split, seeded), grown by ``forest`` and returned as an MLlib model.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -24,7 +25,8 @@ from pyspark.sql import functions as F
 
 from kestrel import spec
 from kestrel.functions.scoring import LogisticTerms
-from kestrel.operators import newton
+from kestrel.operators import forest, newton
+from kestrel.session import work_dir
 
 SCALED = ["Time", "Amount"]
 VECTOR = "_features"
@@ -135,12 +137,51 @@ def fit_forest(
     features_per_split: str = "5",
     seed: int = spec.SEED,
 ) -> PipelineModel:
-    """Fit the class-weighted random forest."""
-    # Rows remember their node in each tree. Else each level would send them from the root down again.
-    forest = RandomForestClassifier(
+    """Fit the class-weighted random forest; returns a pipeline with MLlib's forest model."""
+    counts = class_counts(rows, label)
+    _check_classes(counts)
+    weights, tries = balanced_weights(counts), _tries(features_per_split, len(features))
+    nodes = forest.grow(rows, features, label, counts, weights, num_trees, max_depth, tries, seed)
+    estimator = RandomForestClassifier(
         numTrees=num_trees, maxDepth=max_depth, featureSubsetStrategy=features_per_split, seed=seed, cacheNodeIds=True, checkpointInterval=-1
     )
-    return fit_classifier(rows, forest, features, label)
+    return _forest_model(rows.sparkSession, nodes, weights, estimator, features)
+
+
+def _tries(features_per_split: str, width: int) -> int:
+    """Features tried per split: a number, a share, or one of MLlib's names for them."""
+    named = {"all": width, "auto": width**0.5, "sqrt": width**0.5, "log2": max(1, math.log2(width)), "onethird": width / 3}
+    if features_per_split in named:
+        return math.ceil(named[features_per_split])
+    return min(width, int(features_per_split)) if features_per_split.isdigit() else math.ceil(float(features_per_split) * width)
+
+
+def _forest_model(
+    spark: SparkSession, nodes: pa.Table, weights: dict[int, float], estimator: RandomForestClassifier, features: Sequence[str]
+) -> PipelineModel:
+    """The trees as an MLlib model: a forest of two rows is saved, gets these nodes for its own, and is loaded."""
+    estimator = estimator.setFeaturesCol(VECTOR).setLabelCol("_label").setWeightCol(WEIGHT)
+    columns = ", ".join(f"`{f}` double" for f in [*features, "_label", WEIGHT])
+    two = spark.createDataFrame([(x,) * (len(features) + 1) + (1.0,) for x in (0.0, 1.0)], columns).coalesce(1)
+    model = Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol=VECTOR), estimator]).fit(two)
+    path = work_dir(spark, "forest")
+    model.write().save(path)
+    negative, positive = F.col("negatives") * F.lit(weights[0]), F.col("positives") * F.lit(weights[1])
+    share, inner = positive / (negative + positive), F.col("left") >= 0
+    split = F.struct(
+        F.col("feature").alias("featureIndex"),
+        F.when(inner, F.array("threshold")).otherwise(F.array().cast("array<double>")).alias("leftCategoriesOrThreshold"),
+        F.lit(-1).alias("numCategories"),
+    )
+    node = F.struct(
+        "id", (share > 0.5).cast("double").alias("prediction"), (2 * share * (1 - share)).alias("impurity"),
+        F.array(negative, positive).alias("impurityStats"), (F.col("negatives") + F.col("positives")).alias("rawCount"), "gain",
+        F.col("left").alias("leftChild"), F.col("right").alias("rightChild"), split.alias("split"),
+    )
+    # A reader takes the nodes of a tree in the order of the file.
+    table = spark.createDataFrame(nodes.sort_by([("tree", "ascending"), ("id", "ascending")])).coalesce(1).select(F.col("tree").alias("treeID"), node.alias("nodeData"))
+    table.write.mode("overwrite").parquet(f"{path}/stages/1_{model.stages[1].uid}/data")
+    return PipelineModel.load(path)
 
 
 def forest_probability(model: PipelineModel, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
