@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel import spec
+from kestrel.operators import forest
 
 LEAF_SCHEMA = "value double, feature array<int>, low array<double>, high array<double>, share array<double>"
 #: Leaves that a task works on at a time; bounds its memory whatever the forest's size.
@@ -48,13 +49,7 @@ def _tree_leaves(nodes: pd.DataFrame) -> pd.DataFrame:
 
 def forest_leaves(spark: SparkSession, path: str) -> DataFrame:
     """The leaves of a forest saved as the last stage of a pipeline at `path`; values add up to the fraud share."""
-    nodes = spark.read.parquet(f"{path}/stages/*RandomForestClassifier*/data").select("treeID", "nodeData.*")
-    nodes = nodes.select(
-        "treeID", "id", F.col("leftChild").alias("left"), F.col("rightChild").alias("right"),
-        F.col("split.featureIndex").alias("feature"), F.get("split.leftCategoriesOrThreshold", F.lit(0)).alias("threshold"),
-        F.get("impurityStats", F.lit(1)).alias("positive"),
-        F.aggregate("impurityStats", F.lit(0.0), lambda a, b: a + b).alias("weight"),
-    )
+    nodes = forest.stored_nodes(spark, path)
     trees = nodes.agg(F.count_distinct("treeID")).first()[0]
     leaves = nodes.groupBy("treeID").applyInPandas(_tree_leaves, LEAF_SCHEMA)
     return leaves.withColumn("value", F.col("value") / trees)

@@ -16,9 +16,10 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BINS = 32
@@ -29,6 +30,9 @@ QUANTILE_ROWS = 50_000
 #: Nodes whose counts a task holds at a time, and rows times trees that are kept at a time.
 NODES, PLACES = 100_000, 10**9
 
+#: Places are stored after so many levels; moving rows once more costs less than storing them at each level.
+STORED = 3
+
 #: Draws with replacement come close to a Poisson distribution of mean 1: the number of draws for each 16-bit random number.
 _CHANCES = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)])
 DRAWS = np.searchsorted(_CHANCES, (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.uint8)
@@ -183,14 +187,15 @@ def _grow(
 
     share = blocks.context.broadcast
     ids, size = {t: np.zeros(1, int) for t in trees}, dict.fromkeys(trees, 1)
-    places, above = blocks.map(lambda block: _drawn(block, trees, seed)).persist(StorageLevel.MEMORY_AND_DISK), None
+    places, stored = blocks.map(lambda block: _drawn(block, trees, seed)), []
     for depth in range(max_depth):
         tried = share({t: chosen(t, depth, len(nodes)) for t, nodes in ids.items()})
         counts = places.mapPartitions(lambda part, tried=tried: _counted(part, tried.value))
         counts = counts.reduceByKey(np.add, min(len(ids), places.getNumPartitions()))
         found = dict(counts.map(lambda c, tried=tried: (c[0], _best(c[1], tried.value[c[0]], weights))).collect())
-        if above is not None:
-            above.unpersist()
+        # The newest stored places now exist; older ones are no longer read.
+        while len(stored) > 1:
+            stored.pop(0).unpersist()
         splits, children, below = {}, {}, {}
         for tree, nodes in ids.items():
             if tree not in found:
@@ -216,9 +221,51 @@ def _grow(
                 splits[tree], children[tree], below[tree] = best, ways, kids[on]
         if not below:
             break
-        ids, plan, above = below, share((splits, children)), places
-        places = above.map(lambda block, plan=plan: _moved(block, *plan.value)).persist(StorageLevel.MEMORY_AND_DISK)
-    places.unpersist()
+        ids, plan = below, share((splits, children))
+        places = places.map(lambda block, plan=plan: _moved(block, *plan.value))
+        if depth % STORED == STORED - 1:
+            stored.append(places.persist(StorageLevel.MEMORY_AND_DISK))
+    for old in stored:
+        old.unpersist()
+
+
+def stored_nodes(spark: SparkSession, path: str) -> DataFrame:
+    """The nodes of a forest saved as the last stage of a pipeline at `path`; `weight` and `positive` are sums of the training weight."""
+    nodes = spark.read.parquet(f"{path}/stages/*RandomForestClassifier*/data").select("treeID", "nodeData.*")
+    return nodes.select(
+        "treeID", "id", F.col("leftChild").alias("left"), F.col("rightChild").alias("right"),
+        F.col("split.featureIndex").alias("feature"), F.get("split.leftCategoriesOrThreshold", F.lit(0)).alias("threshold"),
+        F.get("impurityStats", F.lit(1)).alias("positive"),
+        F.aggregate("impurityStats", F.lit(0.0), lambda a, b: a + b).alias("weight"),
+    )
+
+
+class Trees:
+    """A forest as arrays, to score many rows at a time. A leaf is its own child, so that all rows take equally many steps."""
+
+    def __init__(self, nodes: pd.DataFrame):
+        self.trees = []
+        for _, tree in nodes.sort_values(["treeID", "id"]).groupby("treeID"):
+            own, ways = np.arange(len(tree)), tree[["left", "right"]].to_numpy()
+            leaf = ways[:, 0] < 0
+            children = np.where(leaf[:, None], own[:, None], ways)
+            depth, level = 0, children[:1][~leaf[:1]].ravel()
+            while len(level):
+                depth, level = depth + 1, children[level][~leaf[level]].ravel()
+            feature, threshold = np.where(leaf, 0, tree["feature"]), np.where(leaf, 0.0, tree["threshold"])
+            share = (tree["positive"] / tree["weight"]).to_numpy()
+            self.trees.append((depth, feature, threshold, children.ravel(), share))
+
+    def scores(self, values: np.ndarray) -> np.ndarray:
+        """The mean fraud share of the leaves that each row falls in; `values` has a row per feature."""
+        size, flat = values.shape[1], values.ravel()
+        total, rows = np.zeros(size), np.arange(size)
+        for depth, feature, threshold, children, share in self.trees:
+            start, at = feature * size, np.zeros(size, np.int64)
+            for _ in range(depth):
+                at = children[2 * at + (flat[start[at] + rows] > threshold[at])]
+            total += share[at]
+        return total / len(self.trees)
 
 
 def grow(

@@ -11,6 +11,8 @@ no window ever holds a whole class in one task.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -63,9 +65,9 @@ def stratified_split(rows: DataFrame, key: str = "txn_id", label: str = spec.LAB
 
     Each class is ordered by (seeded hash, key). The hash's top bits cut that
     order into equal buckets, and the buckets' counts tell in which of them the
-    class's two cutoffs lie. All other buckets are assigned by comparing their
-    number; only the rows of those (at most four) are ranked one by one. Most
-    rows are never shuffled.
+    class's two cutoffs lie. Only the keys of those (at most four) are ranked one
+    by one, to find the last row before each cutoff. All rows are then assigned by
+    comparing them with these, without a shuffle.
     """
     n, p = class_counts(rows, label)
     plan = split_plan(n, p)
@@ -95,17 +97,25 @@ def stratified_split(rows: DataFrame, key: str = "txn_id", label: str = spec.LAB
 
     b = F.col("_b")
     on_edge = (b == bucket("test")) | (b == bucket("validation"))
-    by_bucket = F.when(b < bucket("test"), "test").when(b < bucket("validation"), "validation").otherwise("train")
-    direct = hashed.filter(~on_edge).withColumn("split", by_bucket)
-
     first = {c: F.lit(0) for c in (0, 1)}
     for (c, _), (at, start) in places.items():
         first[c] = F.when(b == at, F.lit(start)).otherwise(first[c])
     rank = per_class(first) + F.row_number().over(Window.partitionBy(label, "_b").orderBy("_h", key))
-    last = {part: per_class({c: F.lit(cutoffs.get((c, part), 0)) for c in (0, 1)}) for part in ("test", "validation")}
-    by_rank = F.when(F.col("_rank") <= last["test"], "test").when(F.col("_rank") <= last["validation"], "validation").otherwise("train")
-    edge = hashed.filter(on_edge).withColumn("_rank", rank).withColumn("split", by_rank).drop("_rank")
-    return direct.unionByName(edge).drop("_h", "_b")
+    ranked = hashed.filter(on_edge).select(label, "_h", key, rank.alias("_rank"))
+    is_last = [(F.col(label) == c) & (F.col("_rank") == cut) for (c, _), cut in cutoffs.items()]
+    last = {(r[label], r["_rank"]): (r["_h"], r[key]) for r in ranked.filter(reduce(or_, is_last, F.lit(False))).collect()}
+
+    def up_to(part: str) -> Column:
+        """The row is not behind the last one that its class deals to `part` or before."""
+        found = {c: last.get((c, cutoffs.get((c, part)))) for c in (0, 1)}
+        kind = rows.schema[key].dataType
+        return per_class({
+            c: F.lit(False) if at is None else F.struct("_h", key) <= F.struct(F.lit(at[0]).cast("long").alias("_h"), F.lit(at[1]).cast(kind).alias(key))
+            for c, at in found.items()
+        })
+
+    dealt = F.when(up_to("test"), "test").when(up_to("validation"), "validation").otherwise("train")
+    return hashed.withColumn("split", dealt).drop("_h", "_b")
 
 
 def write_splits(split_rows: DataFrame, path: str, fmt: str = "parquet") -> None:

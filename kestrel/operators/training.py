@@ -12,16 +12,17 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kestrel import spec
 from kestrel.functions.scoring import LogisticTerms
@@ -185,6 +186,25 @@ def _forest_model(
 
 
 def forest_probability(model: PipelineModel, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Rows with ``fraud_probability``, the forest's estimate of the fraud share."""
-    out = model.transform(rows)
-    return out.select(*keep, vector_to_array(F.col("probability"))[1].alias("fraud_probability"))
+    """Rows with ``fraud_probability``, the model's estimate of the fraud share.
+
+    A random forest scores a batch of rows tree by tree. Rows are scored before any later
+    filter: filter them first. Missing features are an error.
+    """
+    if not isinstance(model.stages[-1], RandomForestClassificationModel):
+        return model.transform(rows).select(*keep, vector_to_array(F.col("probability"))[1].alias("fraud_probability"))
+    spark, features, kept = rows.sparkSession, model.stages[0].getInputCols(), list(keep)
+    path = work_dir(spark, "scored-forest")
+    model.write().save(path)
+    trees = spark.sparkContext.broadcast(forest.Trees(forest.stored_nodes(spark, path).toPandas()))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = np.stack([column.to_numpy(zero_copy_only=False) for column in batch["_values"].flatten()])
+            if np.isnan(values).any():
+                raise ValueError("a row to be scored lacks a feature")
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(trees.value.scores(values))], [*kept, "fraud_probability"])
+
+    values = F.struct(*[F.col(f).cast("double").alias(f) for f in features])
+    given = rows.select(*kept, values.alias("_values"))
+    return given.mapInArrow(score, T.StructType([*(given.schema[k] for k in kept), T.StructField("fraud_probability", T.DoubleType())]))

@@ -86,13 +86,13 @@ def alert_explanations(
     """
     out = out or work_dir(spark, "explanations")
     fit_forest(spark, folder, out=out, num_trees=num_trees, max_depth=max_depth)
-    held = spark.read.parquet(f"{out}/splits").filter(F.col("split") != "train")
-    model = training.PipelineModel.load(f"{out}/forest")
-    scored = training.forest_probability(model, held, ["txn_id", *spec.FEATURES, spec.LABEL, "split"])
-    tuned = thresholds.choose_threshold(thresholds.threshold_sweep(scored.filter(F.col("split") == "validation"))).first()
+    parts, model = spark.read.parquet(f"{out}/splits"), training.PipelineModel.load(f"{out}/forest")
+    known = training.forest_probability(model, parts.filter(F.col("split") == "validation"), [spec.LABEL])
+    tuned = thresholds.choose_threshold(thresholds.threshold_sweep(known)).first()
     if tuned is None:
         raise training.TrainingError("no validation rows to tune the threshold on")
-    alerts = scored.filter((F.col("split") == "test") & (F.col("fraud_probability") >= tuned["threshold"]))
+    scored = training.forest_probability(model, parts.filter(F.col("split") == "test"), ["txn_id", *spec.FEATURES])
+    alerts = scored.filter(F.col("fraud_probability") >= tuned["threshold"])
     return explanations.explain(alerts, explanations.forest_leaves(spark, f"{out}/forest"))
 
 
@@ -168,8 +168,10 @@ def _retrain(
     rows, rejected = validation.quarantine(raw)
     training._check_classes(training.class_counts(rows))
     rejected.write.mode("errorifexists").parquet(f"{out}/quarantined/job={job_id}")
-    fingerprint = snapshot_fingerprints(rows.withColumn("snapshot", F.lit(name))).first()["fingerprint"]
     parts = _persisted_split(spark, rows, f"{out}/splits/job={job_id}", seed)
+    # The stored rows are the same and need no more checks.
+    stored = parts.select(*rows.columns).withColumn("snapshot", F.lit(name))
+    fingerprint = snapshot_fingerprints(stored).select("fingerprint").first()[0]
 
     options = options or [candidates.logistic_regression(), candidates.random_forest(seed=seed)]
     gates = {"min_recall": min_recall, "min_precision": min_precision}

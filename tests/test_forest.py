@@ -47,3 +47,22 @@ def test_nodes_hold_the_drawn_rows_that_reach_them(spark, table, monkeypatch):
                 low = here[FEATURES[node.feature]] <= node.threshold
                 reached |= {node.left: here[low], node.right: here[~low]}
         assert len(reached) == len(tree) > 7
+
+
+def test_scores_are_those_of_the_mllib_model(spark, table):
+    rows = spark.createDataFrame(table)
+    model = training.fit_forest(rows, FEATURES, num_trees=7, max_depth=6, features_per_split="2")
+    scored = training.forest_probability(model, rows.repartition(5), ["txn_id", "V1"])
+    # No row goes through the model's own transform, which walks all trees once per row.
+    assert "UDF" not in scored._jdf.queryExecution().toString().replace("mapInArrow", "")
+    own = model.transform(rows).select("txn_id", "probability").toPandas().set_index("txn_id").sort_index()
+    found = scored.toPandas().set_index("txn_id").sort_index()
+    assert found.V1.equals(table.set_index("txn_id").V1)
+    np.testing.assert_allclose(found.fraud_probability, [p[1] for p in own.probability], atol=1e-12)
+
+
+def test_rows_without_a_feature_are_not_scored(spark, table):
+    model = training.fit_forest(spark.createDataFrame(table), FEATURES, num_trees=2, max_depth=2)
+    lacking = spark.createDataFrame([(1, 0.5, None, 0.5)], "txn_id long, V1 double, V2 double, V3 double")
+    with pytest.raises(Exception, match="lacks a feature"):
+        training.forest_probability(model, lacking, ["txn_id"]).collect()

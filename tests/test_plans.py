@@ -22,6 +22,12 @@ def test_scoring_has_no_python_udf(spark, folder):
         assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
+def test_split_ranks_no_whole_rows(spark):
+    rows = spark.range(500).selectExpr("id AS txn_id", "CAST(id % 9 = 0 AS int) AS Class", "rand(1) AS V1")
+    plan = split_op.stratified_split(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and "Union" not in plan
+
+
 def test_split_never_gathers_a_class(spark, folder):
     rows = trainable_rows(spark.read.parquet(f"{folder}/card_txns.parquet"))
     plan = physical(split_op.stratified_split(rows))
