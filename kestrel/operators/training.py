@@ -196,7 +196,7 @@ def forest_probability(model: PipelineModel, rows: DataFrame, keep: Sequence[str
     spark, features, kept = rows.sparkSession, model.stages[0].getInputCols(), list(keep)
     path = work_dir(spark, "scored-forest")
     model.write().save(path)
-    trees = spark.sparkContext.broadcast(forest.Trees(forest.stored_nodes(spark, path).toPandas()))
+    trees = spark.sparkContext.broadcast(forest.Trees(forest.stored_nodes(spark, path).toArrow().to_pandas()))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -87,8 +87,9 @@ def alert_explanations(
     out = out or work_dir(spark, "explanations")
     fit_forest(spark, folder, out=out, num_trees=num_trees, max_depth=max_depth)
     parts, model = spark.read.parquet(f"{out}/splits"), training.PipelineModel.load(f"{out}/forest")
-    known = training.forest_probability(model, parts.filter(F.col("split") == "validation"), [spec.LABEL])
+    known = training.forest_probability(model, parts.filter(F.col("split") == "validation"), [spec.LABEL]).cache()
     tuned = thresholds.choose_threshold(thresholds.threshold_sweep(known)).first()
+    known.unpersist()
     if tuned is None:
         raise training.TrainingError("no validation rows to tune the threshold on")
     scored = training.forest_probability(model, parts.filter(F.col("split") == "test"), ["txn_id", *spec.FEATURES])

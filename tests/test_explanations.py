@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from kestrel.operators import explanations, training
+from kestrel.operators import explanations, forest, training
 
 FEATURES = ["V1", "V2", "V3", "V4"]
 
@@ -72,6 +72,15 @@ def test_contributions_are_shapley_values(spark, scratch, table, block, monkeypa
         assert list(rows.sort_values("rank")["feature"]) == [FEATURES[f] for f in order]
 
 
+def test_leaves_share_the_steps_of_their_paths(spark, scratch, table):
+    training.fit_forest(spark.createDataFrame(table), FEATURES, num_trees=3, max_depth=6, features_per_split="2").write().save(f"{scratch}/forest")
+    steps = explanations.forest_leaves(spark, f"{scratch}/forest")
+    nodes = forest.stored_nodes(spark, f"{scratch}/forest").filter("positive > 0")
+    # One step to each node below the root, however many leaves lie behind it, and no list that grows with the depth.
+    assert steps.count() == nodes.count() - 3
+    assert not any(kind.startswith("array") for _, kind in steps.dtypes)
+
+
 def test_no_alerts_and_a_forest_that_never_sees_fraud(spark):
     leaves = spark.createDataFrame([], explanations.LEAF_SCHEMA)
     rows = spark.createDataFrame([(1, 0.0, 2.0)], "txn_id long, fraud_probability double, V1 double")
