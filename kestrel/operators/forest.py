@@ -29,6 +29,8 @@ BLOCK = 1 << 16
 QUANTILE_ROWS = 50_000
 #: Nodes whose counts a task holds at a time, and rows times trees that are kept at a time.
 NODES, PLACES = 100_000, 10**9
+#: Least and most rows of a partition of blocks; between them, each core gets two partitions.
+LEAST, MOST = 5_000, 1_000_000
 
 #: Places are stored after so many levels; moving rows once more costs less than storing them at each level.
 STORED = 3
@@ -68,15 +70,25 @@ def thresholds(rows: DataFrame, features: Sequence[str], sizes: tuple[int, int])
     thin = [max(1, size // QUANTILE_ROWS) for size in sizes]
     chosen = F.pmod("_draw", F.when(F.col("_positive"), thin[1]).otherwise(thin[0])) == 0
     shares = F.array(*[F.lit((i + 0.5) / (BINS // 2)) for i in range(BINS // 2)])
-    found = rows.filter(chosen).groupBy("_positive").agg(*[F.percentile(f, shares).alias(f) for f in features]).collect()
+    # Grouped by feature too, so that several tasks share the work.
+    values = rows.filter(chosen).select("_positive", F.posexplode(F.array(*features)).alias("feature", "value"))
+    found = values.groupBy("feature", "_positive").agg(F.percentile("value", shares).alias("borders")).collect()
     # One fewer than there are bins.
-    return [np.unique(np.concatenate([r[f][: BINS // 2 - r["_positive"]] for r in found])) for f in features]
+    return [np.unique([b for r in found if r["feature"] == i for b in r["borders"][: BINS // 2 - r["_positive"]]]) for i in range(len(features))]
 
 
-def _blocks(rows: DataFrame, features: Sequence[str], borders: list[np.ndarray]) -> RDD:
+def _binned(values: np.ndarray, borders: np.ndarray) -> np.ndarray:
+    """How many borders lie below each value; with so few of them, comparing with all is faster than a search."""
+    bins = np.zeros(len(values), np.uint8)
+    for border in borders:
+        bins += values > border
+    return bins
+
+
+def _blocks(rows: DataFrame, features: Sequence[str], borders: list[np.ndarray], size: int) -> RDD:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bins = [np.searchsorted(b, np.asarray(batch[f])).astype(np.uint8) for f, b in zip(features, borders, strict=True)]
+            bins = [_binned(np.asarray(batch[f]), b) for f, b in zip(features, borders, strict=True)]
             positive = batch["_positive"].to_numpy(zero_copy_only=False)
             parts = np.column_stack(bins), positive, np.asarray(batch["_draw"]).view(np.uint64)
             yield pa.RecordBatch.from_pydict({str(i): pa.array([part.tobytes()], pa.binary()) for i, part in enumerate(parts)})
@@ -97,7 +109,10 @@ def _blocks(rows: DataFrame, features: Sequence[str], borders: list[np.ndarray])
         if held:
             yield join(held)
 
-    return rows.select(*features, "_positive", "_draw").mapInArrow(pack, "`0` binary, `1` binary, `2` binary").rdd.mapPartitions(gather)
+    # However the rows were stored, all cores get equally many: each level ends with its slowest task.
+    parts = max(1, min(2 * rows.sparkSession.sparkContext.defaultParallelism, size // LEAST), size // MOST)
+    packed = rows.select(*features, "_positive", "_draw").mapInArrow(pack, "`0` binary, `1` binary, `2` binary")
+    return packed.repartition(parts).rdd.mapPartitions(gather)
 
 
 def _drawn(block: Block, trees: Sequence[int], seed: int, draws: np.ndarray = DRAWS) -> Block:
@@ -281,13 +296,16 @@ def grow(
     rows = rows.select(*[F.col(f).cast("double").alias(f) for f in features], (F.col(label) == 1).alias("_positive"),
                        F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in sorted(rows.columns)]).alias("_draw"))
     borders = thresholds(rows, features, sizes)
-    blocks = _blocks(rows, features, borders).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = _blocks(rows, features, borders, sum(sizes)).persist(StorageLevel.MEMORY_AND_DISK)
     # A node that can be split holds at least one row of the rarer class.
     widest = min(1 << max(max_depth - 1, 0), min(sizes))
-    at_once = max(1, min(NODES // widest, PLACES // sum(sizes)))
-    parts = []
-    for start in range(0, num_trees, at_once):
+    parts, start = [], 0
+    while start < num_trees:
+        at_once = max(1, min(NODES // widest, PLACES // sum(sizes)))
         trees = range(start, min(start + at_once, num_trees))
-        parts += _grow(blocks, trees, borders, sizes, (weights[0], weights[1]), tries, max_depth, seed)
+        grown = list(_grow(blocks, trees, borders, sizes, (weights[0], weights[1]), tries, max_depth, seed))
+        # Levels are mostly far narrower than they could be: the next trees will hardly be twice as wide as these.
+        widest = min(widest, 2 * max(table.num_rows for table in grown))
+        parts, start = parts + grown, trees.stop
     blocks.unpersist()
     return pa.concat_tables(parts)

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from kestrel import spec
 
 SPLITS = ["train", "validation", "test"]
+#: Leading bits of the hash that number a class's buckets.
+BITS = 12
 
 
 def _half_up(num: int, den: int) -> int:
@@ -55,39 +57,28 @@ def split_sizes(spark: SparkSession, rows: DataFrame, label: str = spec.LABEL) -
     return spark.createDataFrame(data, "split string, rows bigint, positives bigint, negatives bigint")
 
 
-def _bucket_bits(n: int, rows_per_bucket: int = 1 << 20) -> int:
-    """Hash buckets per class: enough that a bucket holds about `rows_per_bucket` rows."""
-    return max(4, math.ceil(math.log2(max(n, 1) / rows_per_bucket)))
-
-
 def stratified_split(rows: DataFrame, key: str = "txn_id", label: str = spec.LABEL, seed: int = spec.SEED) -> DataFrame:
     """Add ``split`` to every row (rows are trainable, one per key, labels 0 or 1).
 
     Each class is ordered by (seeded hash, key). The hash's top bits cut that
-    order into equal buckets, and the buckets' counts tell in which of them the
-    class's two cutoffs lie. Only the keys of those (at most four) are ranked one
+    order into equal buckets, and the buckets' counts tell how many rows there are and
+    in which buckets the class's two cutoffs lie. Only the keys of those (at most four) are ranked one
     by one, to find the last row before each cutoff. All rows are then assigned by
     comparing them with these, without a shuffle.
     """
-    n, p = class_counts(rows, label)
-    plan = split_plan(n, p)
-    test = {1: plan["test"][1], 0: plan["test"][0] - plan["test"][1]}
-    val = {1: plan["validation"][1], 0: plan["validation"][0] - plan["validation"][1]}
-    bits = _bucket_bits(n)
     h = F.xxhash64(F.lit(seed), F.col(key))
     # Arithmetic shift keeps the order of the signed hash; the offset makes buckets non-negative.
-    hashed = rows.withColumn("_h", h).withColumn("_b", F.shiftright(F.col("_h"), 64 - bits) + (1 << (bits - 1)))
-    counts = hashed.groupBy(label, "_b").agg(F.count("*").alias("_n"))
-    before = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(label, "_b", "_n", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    hashed = rows.withColumn("_h", h).withColumn("_b", F.shiftright(F.col("_h"), 64 - BITS) + (1 << (BITS - 1)))
+    counts = sorted((r[label], r["_b"], r["_n"]) for r in hashed.groupBy(label, "_b").agg(F.count("*").alias("_n")).collect())
+    plan = split_plan(sum(size for *_, size in counts), sum(size for c, _, size in counts if c == 1))
+    test = {1: plan["test"][1], 0: plan["test"][0] - plan["test"][1]}
+    val = {1: plan["validation"][1], 0: plan["validation"][0] - plan["validation"][1]}
     # The bucket that holds each cutoff's last row, and the rows before that bucket.
     cutoffs = {(c, part): cut for c in (0, 1) for part, cut in (("test", test[c]), ("validation", test[c] + val[c])) if cut}
-    holds = [
-        F.when((F.col(label) == c) & (F.col("_start") < cut) & (cut <= F.col("_start") + F.col("_n")), F.lit(part))
-        for (c, part), cut in cutoffs.items()
-    ]
-    found = starts.select(label, "_b", "_start", F.explode(F.array(F.lit(None).cast("string"), *holds)).alias("part"))
-    places = {(r[label], r["part"]): (r["_b"], r["_start"]) for r in found.filter("part is not null").collect()}
+    places, start = {}, {0: 0, 1: 0}
+    for c, b, size in counts:
+        places |= {(k, part): (b, start[c]) for (k, part), cut in cutoffs.items() if k == c and start[c] < cut <= start[c] + size}
+        start[c] += size
 
     def per_class(values: dict[int, Column]) -> Column:
         return F.when(F.col(label) == 1, values[1]).otherwise(values[0])
@@ -101,7 +92,9 @@ def stratified_split(rows: DataFrame, key: str = "txn_id", label: str = spec.LAB
     for (c, _), (at, start) in places.items():
         first[c] = F.when(b == at, F.lit(start)).otherwise(first[c])
     rank = per_class(first) + F.row_number().over(Window.partitionBy(label, "_b").orderBy("_h", key))
-    ranked = hashed.filter(on_edge).select(label, "_h", key, rank.alias("_rank"))
+    # Buckets depend on the key alone, so other buckets' rows are left out before repeated keys are looked for.
+    near = F.col("_b").isin(sorted({b for b, _ in places.values()}))
+    ranked = hashed.filter(near & on_edge).select(label, "_h", key, rank.alias("_rank"))
     is_last = [(F.col(label) == c) & (F.col("_rank") == cut) for (c, _), cut in cutoffs.items()]
     last = {(r[label], r["_rank"]): (r["_h"], r[key]) for r in ranked.filter(reduce(or_, is_last, F.lit(False))).collect()}
 

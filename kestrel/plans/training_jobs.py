@@ -333,8 +333,9 @@ def candidate_search(
 
     ranked = sorted(trials, key=standing)
     best = ranked[0]
-    held = parts.filter(F.col("split") == "test")
-    best.metrics |= candidates.measured(candidates.score_with(best.model, held), best.threshold)
+    held = candidates.score_with(best.model, parts.filter(F.col("split") == "test")).cache()
+    best.metrics |= candidates.measured(held, best.threshold)
+    held.unpersist()
     candidates.run_records(spark, trials, job_id, "all", now).write.mode("append").parquet(f"{out}/runs")
     _save_trial(spark, out, best, job_id, now, None)
     rows = []

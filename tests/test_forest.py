@@ -66,3 +66,12 @@ def test_rows_without_a_feature_are_not_scored(spark, table):
     lacking = spark.createDataFrame([(1, 0.5, None, 0.5)], "txn_id long, V1 double, V2 double, V3 double")
     with pytest.raises(Exception, match="lacks a feature"):
         training.forest_probability(model, lacking, ["txn_id"]).collect()
+
+
+def test_rows_of_one_file_are_spread_over_all_cores(spark):
+    rows = spark.range(40_000).coalesce(1).selectExpr("double(id) AS V1", "id % 9 = 0 AS _positive", "id AS _draw")
+    blocks = forest._blocks(rows, ["V1"], [np.array([9_999.0, 19_999.0])], 40_000)
+    sizes = [size for size in blocks.mapPartitions(lambda part: [sum(len(block.positive) for block in part)]).collect() if size]
+    assert len(sizes) == 4 and set(sizes) == {10_000}
+    bins = np.concatenate(blocks.map(lambda block: block.bins).collect())
+    assert np.bincount(bins).tolist() == [10_000, 10_000, 20_000]

@@ -34,6 +34,14 @@ def test_split_is_stratified_complete_and_stable(spark):
     assert {r["split"]: (r["n"], r["p"]) for r in rows} == plan
 
 
+def test_number_of_buckets_changes_no_split(spark, monkeypatch):
+    df, found = keyed(spark, 900, 40), []
+    for bits in (1, split.BITS):
+        monkeypatch.setattr(split, "BITS", bits)
+        found.append({r["txn_id"]: r["split"] for r in split.stratified_split(df).collect()})
+    assert found[0] == found[1]
+
+
 def test_scaling_uses_population_deviation_and_constant_columns(spark):
     cols = ", ".join(f"{f} double" for f in spec.FEATURES)
     rows = [tuple([float(i)] + [0.0] * 28 + [5.0]) for i in range(4)]
